@@ -14,12 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subledger.plans import bronze as B
+from subledger.plans import dims as D
+from subledger.plans import profiling as P
+from subledger.plans import quality as Q
 from subledger.plans import report as R
 from subledger.plans.lakehouse import (
     BRONZE_A, BRONZE_B, BRONZE_EVENTS, BRONZE_RATES, Lakehouse, SOURCES,
 )
-from subledger.schemas import SOURCE_A, SOURCE_B, SOURCE_RATES
+from subledger.schemas import FEED_A_KEYS, SOURCE_A, SOURCE_B, SOURCE_RATES
 from subledger.session import configure_session, new_work_dir
+from subledger.sources import feed_a
 
 PAYLOADS, RECORDS, RATE_ROWS = "feed_a_payloads", "feed_b_records", "fx_rate_rows"
 
@@ -206,3 +210,231 @@ def mrr_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: bronze rows vs reported, unconverted and NULL-currency pairs; MRR."""
     lay = layers(spark, tables_dir, label="reconcile")
     return R.mrr_reconciliation(lay.events, lay.rates)
+
+
+def _stored(lh: Lakehouse, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` below the lakehouse's gold folder and read it back."""
+    path = f"{lh.root}/gold/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return lh.spark.read.parquet(path)
+
+
+# ---- profiling of the landed sources ---------------------------------------
+
+def _landed_frames(lay: Layers) -> dict[str, DataFrame]:
+    return {s: lay.landed(s) for s in SOURCES}
+
+
+def repeated_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids delivered more than once per platform."""
+    lay = layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "repeated-ids")
+    return P.repeated_event_ids(lay.landed(SOURCE_A), lay.landed(SOURCE_B))
+
+
+def repeated_session_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platform A session ids shared by several delivered rows."""
+    return P.repeated_session_ids(layers(spark, tables_dir, (SOURCE_A,), "repeated-sessions").landed(SOURCE_A))
+
+
+def repeated_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platform A customers with more than two delivered rows."""
+    return P.repeated_customers(layers(spark, tables_dir, (SOURCE_A,), "repeated-customers").landed(SOURCE_A))
+
+
+def rows_with_repeated_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct platform A rows whose event id repeats."""
+    return P.rows_with_repeated_event_id(layers(spark, tables_dir, (SOURCE_A,), "repeated-rows").landed(SOURCE_A))
+
+
+def duplicate_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus exact copies per landed source."""
+    return P.duplicate_row_count(_landed_frames(layers(spark, tables_dir, label="copies")))
+
+
+def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platform B landed records without exact copies."""
+    return P.distinct_rows(layers(spark, tables_dir, (SOURCE_B,), "distinct").landed(SOURCE_B))
+
+
+def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct non-NULL values per column of each landed source."""
+    return P.column_cardinality(_landed_frames(layers(spark, tables_dir, label="cardinality")))
+
+
+def approx_column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based distinct counts per column of each landed source."""
+    return P.column_cardinality(_landed_frames(layers(spark, tables_dir, label="approx-card")), approximate=True)
+
+
+def value_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values and row counts of the report's category columns."""
+    return P.value_domain(_landed_frames(layers(spark, tables_dir, label="domain")))
+
+
+def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptive statistics of numeric and time columns."""
+    return P.summary(_landed_frames(layers(spark, tables_dir, label="summary")))
+
+
+def column_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, non-NULL count and row count of every landed column."""
+    return P.column_completeness(_landed_frames(layers(spark, tables_dir, label="completeness")))
+
+
+def rows_with_value(spark: SparkSession, tables_dir: str, value: str = "GBP") -> DataFrame:
+    """Platform A rows in a suspect currency (GBP by default)."""
+    from subledger.operators.profile import rows_with_value as pick
+    return pick(layers(spark, tables_dir, (SOURCE_A,), "rows-with-value").landed(SOURCE_A), "currency", value)
+
+
+def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per field of both raw feeds, before typing: rows, missing, blank, distinct, longest."""
+    elements = feed_a.envelope_elements(read_table(spark, tables_dir, PAYLOADS))
+    return P.feed_profile(elements, read_table(spark, tables_dir, RECORDS))
+
+
+def feed_a_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platform A keys that are missing, unexpected or of the wrong JSON kind."""
+    elements = feed_a.element_variants(read_table(spark, tables_dir, PAYLOADS))
+    return Q.schema_drift(elements, FEED_A_KEYS, feed_a.NUMERIC_KEYS)
+
+
+def envelope_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelopes whose declared count is missing, not an integer, or wrong."""
+    return Q.envelope_count_check(read_table(spark, tables_dir, PAYLOADS))
+
+
+def ingest_validation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine table of every delivered value strict landing would reject."""
+    lh = new_lakehouse(spark, "quarantine")
+    elements = feed_a.envelope_elements(read_table(spark, tables_dir, PAYLOADS))
+    bad = Q.ingest_validation_failures(elements, read_table(spark, tables_dir, RECORDS),
+                                       read_table(spark, tables_dir, RATE_ROWS))
+    return _stored(lh, bad, "ingest_validation_failures")
+
+
+def timezone_month_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone: platform B records whose month changes when converted to UTC."""
+    landed_lakehouse(spark, tables_dir, (SOURCE_B,), "tz-shift")
+    return Q.timezone_month_shift(read_table(spark, tables_dir, RECORDS))
+
+
+def late_event_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platform A events delivered after their month closed, per event month."""
+    landed_lakehouse(spark, tables_dir, (SOURCE_A,), "late")
+    delivered = feed_a.land_feed_a_with_delivery(read_table(spark, tables_dir, PAYLOADS))
+    return Q.late_event_restatements(delivered)
+
+
+def batch_delivery_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per platform B batch: records, exact copies, re-sent and late rows."""
+    return Q.batch_delivery_profile(layers(spark, tables_dir, (SOURCE_B,), "batches").landed(SOURCE_B))
+
+
+def event_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events delivered in several versions, first and kept amounts."""
+    lay = layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "revisions")
+    return Q.event_revision_history(lay.landed(SOURCE_A), lay.landed(SOURCE_B), lay.bronze_a, lay.bronze_b)
+
+
+# ---- checks over bronze ----------------------------------------------------
+
+def fx_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency-months with events but no usable rate."""
+    lay = layers(spark, tables_dir, label="fx-gaps")
+    return Q.fx_coverage_gaps(lay.events, lay.rates)
+
+
+def rate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency-months whose delivered rates are ambiguous."""
+    return Q.rate_conflicts(layers(spark, tables_dir, (SOURCE_RATES,), "rate-conflicts").landed(SOURCE_RATES))
+
+
+def excluded_event_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, share of bronze events the report excludes."""
+    lay = layers(spark, tables_dir, label="excluded")
+    return Q.excluded_event_share(lay.events, lay.rates)
+
+
+def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest event and delivery per platform."""
+    lay = layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "freshness")
+    return Q.data_freshness(lay.events, read_table(spark, tables_dir, PAYLOADS),
+                            read_table(spark, tables_dir, RECORDS))
+
+
+def cross_platform_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids used by both platforms."""
+    lay = layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "collisions")
+    return Q.cross_platform_id_collisions(lay.bronze_a, lay.bronze_b)
+
+
+def unique_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze keys are unique."""
+    lh = _built(spark, tables_dir, "unique")
+    return Q.unique_key_check(lh.bronze(BRONZE_EVENTS), lh.bronze(BRONZE_RATES))
+
+
+def not_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the bronze columns the report depends on."""
+    return Q.not_null_check(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "not-null").events)
+
+
+def accepted_values_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze values outside the accepted domains."""
+    return Q.accepted_values_check(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "accepted").events)
+
+
+def currency_relationship_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event currencies absent from the rate table."""
+    lay = layers(spark, tables_dir, label="currency-rel")
+    return Q.currency_relationship_check(lay.events, lay.rates)
+
+
+# ---- star schema -----------------------------------------------------------
+
+def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension, stored."""
+    lay = layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "dim-customer")
+    return _stored(lay.lh, D.dim_customer(lay.events), "dim_customer")
+
+
+def dim_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan dimension, stored."""
+    lay = layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "dim-plan")
+    return _stored(lay.lh, D.dim_plan(lay.events), "dim_plan")
+
+
+def dim_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country dimension, stored."""
+    lay = layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "dim-country")
+    return _stored(lay.lh, D.dim_country(lay.events), "dim_country")
+
+
+def dim_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency dimension with rate coverage, stored."""
+    lay = layers(spark, tables_dir, label="dim-currency")
+    return _stored(lay.lh, D.dim_currency(lay.events, lay.rates), "dim_currency")
+
+
+def fact_exchange_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate evolution fact, stored."""
+    lay = layers(spark, tables_dir, (SOURCE_RATES,), "fact-rates")
+    return _stored(lay.lh, D.fact_exchange_rates(lay.rates), "fact_exchange_rates")
+
+
+# ---- approximate profiles --------------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-estimated distinct customers per month and platform."""
+    return P.approx_distinct_customers(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "approx-cust").events)
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate amount quantiles per platform and currency."""
+    return P.approx_amount_quantiles(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "approx-q").events)
+
+
+def heavy_hitter_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers holding at least 1% of a platform's events."""
+    return P.heavy_hitter_customers(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "heavy").events)

@@ -43,7 +43,7 @@ def envelope_elements(payloads: DataFrame) -> DataFrame:
     absent key NULL. A body that is not valid JSON fails the job.
     """
     parsed = spread(payloads).select(
-        "payload_id", "received_at",
+        "payload_id", F.col("received_at").cast("timestamp").alias("received_at"),
         F.from_json("body", ENVELOPE, {"mode": "FAILFAST"}).alias("envelope"),
     )
     return parsed.select(
@@ -94,24 +94,34 @@ def absent_keys(metrics: dict) -> list[str]:
     return [k for k in FEED_A_KEYS if metrics.get(k, 0) == 0]
 
 
-def element_values(payloads: DataFrame) -> DataFrame:
-    """One row per (element, key present in it): payload_id, element id, key, kind, text.
+def element_variants(payloads: DataFrame) -> DataFrame:
+    """One row per element of ``events`` as a semi-structured VARIANT value.
 
-    Elements are parsed as semi-structured VARIANT values so the kind of each
-    value (STRING, a number type, VOID for JSON null, OBJECT, ...) and keys
-    outside the declared 22 are visible. ``text`` is the value as delivered:
-    a string's content, otherwise its JSON text.
+    Columns: payload_id, element_pos, element. Unlike the declared-schema parse
+    this keeps the kind of every value (STRING, a number type, VOID for JSON
+    null, OBJECT, ...), undeclared keys, and the difference between an absent
+    key and a JSON null.
     """
-    docs = payloads.select("payload_id", F.parse_json("body").alias("doc"))
-    elements = docs.select(
+    docs = spread(payloads).select("payload_id", F.parse_json("body").alias("doc"))
+    return docs.select(
         "payload_id",
-        F.posexplode(F.variant_get("doc", "$.events", "array<variant>")).alias("element_pos", "element"),
+        F.posexplode(F.try_variant_get("doc", "$.events", "array<variant>")).alias("element_pos", "element"),
     )
+
+
+def present_keys(elements: DataFrame) -> DataFrame:
+    """One row per (element, key present in it): payload_id, element_pos, key_name, kind."""
     pairs = elements.select(
         "payload_id", "element_pos",
-        F.explode_outer(F.try_variant_get("element", "$", "map<string,variant>")).alias("key", "value"),
-    )
-    return pairs.select(
-        "payload_id", "element_pos", F.col("key").alias("key_name"),
-        F.schema_of_variant("value").alias("kind"),
+        F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("key_name", "value"),
     )
+    return pairs.select("payload_id", "element_pos", "key_name", F.schema_of_variant("value").alias("kind"))
+
+
+def missing_keys(elements: DataFrame, declared: list[str] = FEED_A_KEYS) -> DataFrame:
+    """One row per (element, declared key absent from it): payload_id, element_pos, key_name."""
+    flags = F.array(*[F.struct(F.lit(k).alias("key_name"),
+                               F.variant_get("element", f"$.{k}", "variant").isNull().alias("absent"))
+                      for k in declared])
+    exploded = elements.select("payload_id", "element_pos", F.explode(flags).alias("f"))
+    return exploded.where("f.absent").select("payload_id", "element_pos", "f.key_name")

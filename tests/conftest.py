@@ -22,6 +22,7 @@ SOURCE_TABLES = ("feed_a_payloads", "feed_b_records", "fx_rate_rows")
 def spark():
     session = (SparkSession.builder.master("local[4]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
