@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.canonical import month_bucket
+from subledger.plans.oracle import with_layers
 
 
 def _keyed(df: DataFrame, key: str) -> DataFrame:
@@ -63,3 +64,12 @@ def fact_exchange_rates(rates: DataFrame) -> DataFrame:
     out = r.select("date", "currency", month_bucket(F.col("date")).alias("rate_month"), "rate_to_eur",
                    prev.alias("previous_rate"))
     return out.withColumn("change", F.col("rate_to_eur") - F.col("previous_rate"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+FACT_EXCHANGE_RATES_SQL = with_layers("""
+SELECT date, currency, date_trunc('month', date) AS rate_month, rate_to_eur,
+       lag(rate_to_eur) OVER (PARTITION BY currency ORDER BY date) AS previous_rate,
+       rate_to_eur - lag(rate_to_eur) OVER (PARTITION BY currency ORDER BY date) AS change
+FROM bronze_rates WHERE date IS NOT NULL AND currency IS NOT NULL""")

@@ -13,7 +13,7 @@ from subledger.functions.cleaning import NULL_TOKENS, ZONE_ABBREVIATIONS
 from subledger.schemas import FEED_A_KEYS, FEED_B_COLUMNS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
-_ZONE_CASE = "CASE tz " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ZONE_ABBREVIATIONS.items()) + " END"
+ZONE_CASE_SQL = "CASE tz " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ZONE_ABBREVIATIONS.items()) + " END"
 _ELEMENT = "{" + ", ".join(f'"{k}": "VARCHAR"' for k in FEED_A_KEYS) + "}"
 
 
@@ -57,7 +57,7 @@ landed_a AS (SELECT {", ".join(FEED_A_KEYS)} FROM landed_a_delivered),
 b_text AS (SELECT {", ".join(_b_clean(c) for c in FEED_B_COLUMNS)} FROM feed_b_records),
 landed_b AS (
   SELECT {", ".join(_b_col(c) for c in FEED_B_COLUMNS)}
-  FROM (SELECT *, {_ZONE_CASE} AS zone FROM b_text)
+  FROM (SELECT *, {ZONE_CASE_SQL} AS zone FROM b_text)
 ),
 landed_rates AS (
   SELECT CAST(strptime(date, '%Y-%m-%d') AS TIMESTAMP) AS date, currency,

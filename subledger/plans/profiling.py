@@ -9,7 +9,10 @@ from subledger.operators import profile as P
 from subledger.operators.dedupe import surplus_copies
 from subledger.operators.quantiles import column_summary
 from subledger.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from subledger.schemas import FEED_A_KEYS, FEED_B_COLUMNS, PLATFORM_A, PLATFORM_B
+from subledger.plans.oracle import with_layers
+from subledger.schemas import (
+    FEED_A_FIELDS, FEED_A_KEYS, FEED_B_COLUMNS, FEED_B_FIELDS, PLATFORM_A, PLATFORM_B, RATE_FIELDS,
+)
 
 # Category columns that drive the report, per landed source.
 DOMAIN_COLUMNS = {
@@ -115,3 +118,76 @@ def approx_amount_quantiles(events: DataFrame) -> DataFrame:
 def heavy_hitter_customers(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     known = events.where(F.col("customer_uuid").isNotNull())
     return heavy_hitters(known, "platform", "customer_uuid", min_share)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+def _landed_union(select_for) -> str:
+    parts = [select_for("apfel_subscriptions", "landed_a", FEED_A_FIELDS),
+             select_for("fenster_subscriptions", "landed_b", FEED_B_FIELDS),
+             select_for("exchange_rates", "landed_rates", RATE_FIELDS)]
+    return "\nUNION ALL\n".join(parts)
+
+
+REPEATED_EVENT_IDS_SQL = with_layers("""
+SELECT 'apfel' AS platform, event_id, count(*) AS n FROM landed_a
+WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fenster', id, count(row_hash) FROM landed_b
+WHERE id IS NOT NULL GROUP BY id HAVING count(row_hash) > 1""")
+
+REPEATED_SESSION_IDS_SQL = with_layers("""
+SELECT session_id, count(*) AS n FROM landed_a WHERE session_id IS NOT NULL
+GROUP BY session_id HAVING count(*) > 1""")
+
+REPEATED_CUSTOMERS_SQL = with_layers("""
+SELECT customer_uuid, count(*) AS n FROM landed_a WHERE customer_uuid IS NOT NULL
+GROUP BY customer_uuid HAVING count(*) > 2""")
+
+ROWS_WITH_REPEATED_EVENT_ID_SQL = with_layers("""
+SELECT DISTINCT * FROM landed_a WHERE event_id IN (
+  SELECT event_id FROM landed_a WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)""")
+
+DUPLICATE_ROW_COUNT_SQL = with_layers(_landed_union(lambda s, t, f: f"""
+SELECT '{s}' AS source, CAST(coalesce(sum(c - 1), 0) AS BIGINT) AS duplicate_rows
+FROM (SELECT count(*) AS c FROM {t} GROUP BY {", ".join(n for n, _ in f)})"""))
+
+DISTINCT_ROWS_SQL = with_layers("SELECT DISTINCT * FROM landed_b")
+
+COLUMN_CARDINALITY_SQL = with_layers(_landed_union(lambda s, t, f: "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS source, '{n}' AS column_name, count(DISTINCT {n}) AS n_distinct FROM {t}" for n, _ in f)))
+
+COLUMN_COMPLETENESS_SQL = with_layers(_landed_union(lambda s, t, f: "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS source, '{n}' AS column_name, '{d.simpleString()}' AS data_type, "
+    f"count({n}) AS non_null, count(*) AS rows FROM {t}" for n, d in f)))
+
+VALUE_DOMAIN_SQL = with_layers("\nUNION ALL\n".join(
+    f"SELECT '{s}' AS source, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows "
+    f"FROM {'landed_a' if s == 'apfel_subscriptions' else 'landed_b'} GROUP BY {c}"
+    for s, cols in DOMAIN_COLUMNS.items() for c in cols))
+
+
+def _num(c: str, t: str) -> str:
+    if c in ("event_timestamp", "customer_created_at", "ts", "signup_ts", "date"):
+        return f"CAST(epoch_us({c}) AS DOUBLE) / 1e6"
+    return f"CAST({c} AS DOUBLE)"
+
+
+_TABLE_OF = {"apfel_subscriptions": "landed_a", "fenster_subscriptions": "landed_b", "exchange_rates": "landed_rates"}
+
+COLUMN_SUMMARY_SQL = with_layers("\nUNION ALL\n".join(
+    f"SELECT '{s}' AS source, '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, "
+    f"min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, "
+    f"quantile_cont(v, 0.75) AS q75, max(v) AS max FROM (SELECT {_num(c, _TABLE_OF[s])} AS v FROM {_TABLE_OF[s]})"
+    for s, cols in SUMMARY_COLUMNS.items() for c in cols))
+
+ROWS_WITH_VALUE_SQL = with_layers("SELECT * FROM landed_a WHERE currency = 'GBP'")
+
+HEAVY_HITTER_CUSTOMERS_SQL = with_layers("""
+SELECT platform, customer_uuid, count(*) AS events,
+       count(*) / (SELECT count(*) FROM bronze_events b
+                   WHERE b.platform = e.platform AND b.customer_uuid IS NOT NULL) AS share
+FROM bronze_events e WHERE customer_uuid IS NOT NULL
+GROUP BY platform, customer_uuid
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM bronze_events b
+                           WHERE b.platform = e.platform AND b.customer_uuid IS NOT NULL)""")

@@ -10,6 +10,7 @@ from subledger.functions.cleaning import (
     DECIMAL_PATTERN, blank_to_null, date_midnight_utc, iso_instant, null_tokens_to_null, time_problems,
 )
 from subledger.operators.fx import bounded_broadcast
+from subledger.plans.oracle import ZONE_CASE_SQL, with_layers
 from subledger.schemas import FEED_B_COLUMNS, PLATFORM_A, PLATFORM_B, SOURCE_A, SOURCE_B, SOURCE_RATES
 
 # Accepted values of the report's category columns in bronze events.
@@ -272,3 +273,110 @@ def schema_drift(elements: DataFrame, declared: list[str], numeric: tuple[str, .
     allrows = flagged.select(*cols).unionByName(missing.select(*cols))
     return allrows.groupBy("key_name", "issue").agg(
         F.count(F.lit(1)).alias("elements"), F.count_distinct("payload_id").alias("payloads"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------
+
+FX_COVERAGE_GAPS_SQL = with_layers("""
+SELECT currency, date_trunc('month', event_timestamp) AS report_month, count(*) AS events,
+       count(DISTINCT platform) AS platforms
+FROM bronze_events e
+WHERE currency IS NOT NULL AND currency <> 'EUR' AND event_timestamp IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bronze_rates r WHERE r.currency = e.currency AND r.rate_to_eur IS NOT NULL
+                  AND date_trunc('month', r.date) = date_trunc('month', e.event_timestamp))
+GROUP BY 1, 2""")
+
+RATE_CONFLICTS_SQL = with_layers("""
+SELECT currency, rate_month, count(DISTINCT date) AS n_dates, count(DISTINCT rate_to_eur) AS n_rates,
+       count(*) AS n_rows
+FROM r GROUP BY currency, rate_month
+HAVING count(DISTINCT date) > 1
+    OR (SELECT max(k) FROM per_date p WHERE p.currency = r.currency AND p.rate_month = r.rate_month) > 1""",
+    """r AS (SELECT upper(currency) AS currency, date, rate_to_eur, date_trunc('month', date) AS rate_month
+           FROM landed_rates WHERE date IS NOT NULL AND currency IS NOT NULL),
+per_date AS (SELECT currency, rate_month, count(DISTINCT rate_to_eur) AS k FROM r GROUP BY currency, rate_month, date)""")
+
+EXCLUDED_EVENT_SHARE_SQL = with_layers("""
+SELECT report_month, count(*) AS events, count(*) FILTER (WHERE excluded) AS excluded,
+       (count(*) FILTER (WHERE excluded))::DOUBLE / count(*) AS excluded_share,
+       sum(amount) FILTER (WHERE excluded) AS excluded_amount
+FROM ev GROUP BY report_month""", """ev AS (
+  SELECT e.*, date_trunc('month', event_timestamp) AS report_month,
+         (currency IS NULL OR (currency <> 'EUR' AND NOT EXISTS (
+            SELECT 1 FROM bronze_rates r WHERE r.currency = e.currency AND r.rate_to_eur IS NOT NULL
+              AND date_trunc('month', r.date) = date_trunc('month', e.event_timestamp)))) AS excluded
+  FROM bronze_events e WHERE event_timestamp IS NOT NULL)""")
+
+DATA_FRESHNESS_SQL = with_layers("""
+SELECT platform, max(event_timestamp) AS latest_event, count(*) AS events,
+       CASE WHEN platform = 'apfel' THEN (SELECT max(received_at) FROM feed_a_payloads) END AS latest_received_at,
+       CASE WHEN platform = 'fenster' THEN (SELECT max(batch_id) FROM feed_b_records WHERE batch_id <> '') END
+         AS latest_batch
+FROM bronze_events GROUP BY platform""")
+
+CROSS_PLATFORM_ID_COLLISIONS_SQL = with_layers("""
+SELECT a.event_id, a.event_timestamp AS apfel_timestamp, b.event_timestamp AS fenster_timestamp
+FROM bronze_a a JOIN bronze_b b ON a.event_id = b.event_id""")
+
+UNIQUE_KEY_CHECK_SQL = with_layers("""
+SELECT 'bronze_events_key' AS check_name, count(*) AS failures, count(*) = 0 AS passed
+FROM (SELECT 1 FROM bronze_events GROUP BY platform, event_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'bronze_rates_key', count(*), count(*) = 0
+FROM (SELECT 1 FROM bronze_rates GROUP BY date, currency HAVING count(*) > 1)""")
+
+NOT_NULL_CHECK_SQL = with_layers("\nUNION ALL\n".join(
+    f"SELECT platform, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM bronze_events GROUP BY platform"
+    for c in REPORT_INPUT_COLUMNS))
+
+ACCEPTED_VALUES_CHECK_SQL = with_layers("\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS rows FROM bronze_events "
+    f"WHERE {c} IS NULL OR {c} NOT IN ({', '.join(repr(v) for v in vals)}) GROUP BY {c}"
+    for c, vals in ACCEPTED_VALUES.items()))
+
+CURRENCY_RELATIONSHIP_CHECK_SQL = with_layers("""
+SELECT currency, count(*) AS events FROM bronze_events
+WHERE currency IS NOT NULL AND currency <> 'EUR'
+  AND currency NOT IN (SELECT currency FROM bronze_rates WHERE currency IS NOT NULL)
+GROUP BY currency""")
+
+LATE_EVENT_RESTATEMENTS_SQL = with_layers("""
+SELECT date_trunc('month', event_timestamp) AS report_month, count(*) AS late_rows,
+       count(DISTINCT event_id) AS late_ids,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(event_timestamp)) / 86400000000)) AS BIGINT)
+         AS max_delay_days
+FROM landed_a_delivered
+WHERE event_timestamp IS NOT NULL AND received_at IS NOT NULL
+  AND date_trunc('month', received_at) > date_trunc('month', event_timestamp)
+GROUP BY 1""")
+
+TIMEZONE_MONTH_SHIFT_SQL = with_layers(f"""
+SELECT tz, count(*) AS rows,
+       count(*) FILTER (WHERE date_trunc('month', u) <> date_trunc('month', l)) AS shifted,
+       count(*) FILTER (WHERE date_trunc('month', u) < date_trunc('month', l)) AS to_earlier
+FROM (SELECT tz, strptime(ts, '%Y-%m-%d %H:%M:%S') AS l,
+             timezone('UTC', timezone({ZONE_CASE_SQL}, strptime(ts, '%Y-%m-%d %H:%M:%S'))) AS u
+      FROM b_text WHERE ts IS NOT NULL)
+GROUP BY tz""")
+
+BATCH_DELIVERY_PROFILE_SQL = with_layers(f"""
+SELECT b.batch_id, count(*) AS records,
+       (SELECT CAST(coalesce(sum(c - 1), 0) AS BIGINT) FROM (
+          SELECT count(*) AS c FROM landed_b x WHERE x.batch_id IS NOT DISTINCT FROM b.batch_id
+          GROUP BY {", ".join(FEED_B_COLUMNS)})) AS copies,
+       count(*) FILTER (WHERE b.id IS NOT NULL AND b.ts IS NOT NULL AND b.row_hash IS NOT NULL AND EXISTS (
+          SELECT 1 FROM landed_b y WHERE y.id = b.id AND y.ts = b.ts AND y.row_hash = b.row_hash
+            AND y.batch_id < b.batch_id)) AS resent,
+       count(*) FILTER (WHERE date_trunc('month', b.ts) < (
+          SELECT date_trunc('month', max(z.ts)) FROM landed_b z
+          WHERE z.batch_id IS NOT DISTINCT FROM b.batch_id)) AS late
+FROM landed_b b GROUP BY b.batch_id""")
+
+ENVELOPE_COUNT_CHECK_SQL = """
+SELECT payload_id, received_at,
+       CASE WHEN json_type(body, '$.count') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(body, '$.count') AS BIGINT) END AS declared,
+       CAST(coalesce(json_array_length(body, '$.events'), 0) AS BIGINT) AS actual
+FROM feed_a_payloads
+WHERE declared IS NULL OR declared <> actual"""
