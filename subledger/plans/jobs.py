@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subledger.plans import bronze as B
 from subledger.plans import dims as D
+from subledger.plans import lifecycle as L
 from subledger.plans import profiling as P
 from subledger.plans import quality as Q
 from subledger.plans import report as R
@@ -438,3 +439,21 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_hitter_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers holding at least 1% of a platform's events."""
     return P.heavy_hitter_customers(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "heavy").events)
+
+
+# ---- lifecycle -------------------------------------------------------------
+
+def subscription_coverage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The span each start or renewal pays for."""
+    return L.subscription_coverage_intervals(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "coverage").events)
+
+
+def end_of_month_mrr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MRR of subscriptions active at each month end."""
+    lay = layers(spark, tables_dir, label="eom-mrr")
+    return L.end_of_month_mrr(lay.events, lay.rates)
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids of both platforms grouped by shared e-mail addresses."""
+    return L.customer_identity_clusters(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "identity").events)
