@@ -457,3 +457,12 @@ def end_of_month_mrr(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids of both platforms grouped by shared e-mail addresses."""
     return L.customer_identity_clusters(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "identity").events)
+
+
+def report_from_deliveries(spark: SparkSession, payloads: DataFrame, records: DataFrame,
+                           rate_rows: DataFrame, label: str = "report") -> DataFrame:
+    """The monthly report of one set of deliveries (landed into a fresh work folder)."""
+    lh = new_lakehouse(spark, label)
+    lh.land_all(payloads, records, rate_rows)
+    lay = Layers(lh)
+    return R.monthly_report(lay.events, lay.rates)
