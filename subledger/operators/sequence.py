@@ -39,3 +39,19 @@ def next_in_sequence(df: DataFrame, group: list[str], time_col: str, tie: str,
         *[F.when(F.col("_has_next"), F.col(f"_in_{c}")).otherwise(F.col(f"_following.{c}")).alias(prefix + c)
           for c in carry])
     return out
+
+
+def rank_in_sequence(df: DataFrame, group: list[str], time_col: str, tie: str, out: str = "position") -> DataFrame:
+    """Add ``out``: 1-based position of each row in its group's time order.
+
+    Rows are ranked within (group, day), then shifted by the number of the
+    group's rows on earlier days, taken from one row per (group, day).
+    """
+    rows = df.withColumn("_day", F.date_trunc("day", F.col(time_col)))
+    w_day = Window.partitionBy(*group, "_day").orderBy(F.col(time_col), F.col(tie).asc_nulls_first())
+    local = rows.withColumn("_local", F.row_number().over(w_day))
+    per_day = rows.groupBy(*group, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    w_before = Window.partitionBy(*group).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(*group, "_day", F.coalesce(F.sum("_n").over(w_before), F.lit(0)).alias("_off"))
+    joined = local.join(offsets, [*group, "_day"])
+    return joined.select(*df.columns, (F.col("_off") + F.col("_local")).alias(out))

@@ -466,3 +466,9 @@ def report_from_deliveries(spark: SparkSession, payloads: DataFrame, records: Da
     lh.land_all(payloads, records, rate_rows)
     lay = Layers(lh)
     return R.monthly_report(lay.events, lay.rates)
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running subscriptions scored for the chance their next event is a cancellation."""
+    from subledger.plans.churn import churn_propensity as score_running
+    return score_running(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "churn").events)
