@@ -23,6 +23,7 @@ from subledger.plans.lakehouse import (
     BRONZE_A, BRONZE_B, BRONZE_EVENTS, BRONZE_RATES, Lakehouse, SOURCES,
 )
 from subledger.schemas import FEED_A_KEYS, SOURCE_A, SOURCE_B, SOURCE_RATES
+from subledger import storage
 from subledger.session import configure_session, new_work_dir
 from subledger.sources import feed_a
 
@@ -75,8 +76,31 @@ class Layers:
         return B.bronze_rates(self.landed(SOURCE_RATES))
 
 
+# Landings already validated in this application, by input folder and fingerprint.
+_STAGED: dict[tuple, Lakehouse] = {}
+
+
+def staged(spark: SparkSession, tables_dir: str) -> Lakehouse:
+    """A lakehouse with all three deliveries landed, shared by the read-only jobs.
+
+    Landing is deterministic in its input, so analytical jobs over the same
+    delivered tables reuse one validated landing per application. The input
+    files are fingerprinted (size, file count, modification time); any change
+    lands them again.
+    """
+    base = tables_dir.rstrip("/")
+    prints = tuple(storage.fingerprint(spark, f"{base}/{t}.parquet") for t in (PAYLOADS, RECORDS, RATE_ROWS))
+    key = (spark.sparkContext.applicationId, base, prints)
+    lh = _STAGED.get(key)
+    if lh is None or not all(storage.committed(spark, lh.landing_path(s)) for s in SOURCES):
+        lh = landed_lakehouse(spark, base, SOURCES, "staged")
+        _STAGED[key] = lh
+    return lh
+
+
 def layers(spark: SparkSession, tables_dir: str, sources=SOURCES, label: str = "job") -> Layers:
-    return Layers(landed_lakehouse(spark, tables_dir, sources, label))
+    """Landed and bronze frames of the delivered tables (from the shared validated landing)."""
+    return Layers(staged(configure_session(spark), tables_dir))
 
 
 # ---- landing and raw -------------------------------------------------------
@@ -125,10 +149,9 @@ def load_raw_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- bronze ----------------------------------------------------------------
 
 def _built(spark: SparkSession, tables_dir: str, label: str) -> Lakehouse:
-    lh = new_lakehouse(spark, label)
-    lh.land_all(*_sources(spark, tables_dir))
-    lh.load_raw("refresh")
-    lh.rebuild_bronze()
+    """The shared landing with its four bronze tables rebuilt from it."""
+    lh = staged(configure_session(spark), tables_dir)
+    lh.rebuild_bronze(from_layer="landing")
     return lh
 
 
@@ -316,13 +339,13 @@ def ingest_validation_failures(spark: SparkSession, tables_dir: str) -> DataFram
 
 def timezone_month_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone: platform B records whose month changes when converted to UTC."""
-    landed_lakehouse(spark, tables_dir, (SOURCE_B,), "tz-shift")
+    staged(configure_session(spark), tables_dir)
     return Q.timezone_month_shift(read_table(spark, tables_dir, RECORDS))
 
 
 def late_event_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Platform A events delivered after their month closed, per event month."""
-    landed_lakehouse(spark, tables_dir, (SOURCE_A,), "late")
+    staged(configure_session(spark), tables_dir)
     delivered = feed_a.land_feed_a_with_delivery(read_table(spark, tables_dir, PAYLOADS))
     return Q.late_event_restatements(delivered)
 

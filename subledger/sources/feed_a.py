@@ -23,17 +23,7 @@ NUMERIC_KEYS = ("amount", "tax_amount")
 TIME_KEYS = ("event_timestamp", "customer_created_at")
 
 
-def spread(payloads: DataFrame) -> DataFrame:
-    """Spread envelopes over the cluster's cores when the input has fewer splits.
-
-    One envelope holds up to a few thousand events, so a payload table stored
-    in a few files would otherwise be parsed by a few tasks. Large inputs
-    already arrive in many splits and are left as they are (no shuffle).
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < cores:
-        return payloads.repartition(cores)
-    return payloads
+from subledger.sources.layout import spread
 
 
 def envelope_elements(payloads: DataFrame) -> DataFrame:

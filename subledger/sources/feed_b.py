@@ -9,6 +9,7 @@ from subledger.functions.cleaning import (
     null_tokens_to_null, parse_flag, strict_double, with_utc_times,
 )
 from subledger.schemas import FEED_B_COLUMNS, FEED_B_FIELDS
+from subledger.sources.layout import spread
 
 TIME_COLUMNS = ("ts", "signup_ts")
 NUMERIC_COLUMNS = ("price", "tax")
@@ -29,7 +30,7 @@ def land_feed_b(records: DataFrame) -> DataFrame:
     Fails the evaluating job on a NULL or unmapped zone, a daylight-saving gap
     or overlap, text carrying its own zone, or unparseable times or amounts.
     """
-    clean = with_utc_times(clean_text(records), list(TIME_COLUMNS), "tz")
+    clean = with_utc_times(clean_text(spread(records)), list(TIME_COLUMNS), "tz")
     cols = []
     for name, dtype in FEED_B_FIELDS:
         raw = F.col(name)

@@ -23,3 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Size, file count and modification time of a file or folder, to notice a changed input."""
+    fs, p = _fs_path(spark, path)
+    summary = fs.getContentSummary(p)
+    status = fs.getFileStatus(p)
+    return (int(summary.getLength()), int(summary.getFileCount()), int(summary.getDirectoryCount()),
+            int(status.getModificationTime()))
