@@ -202,7 +202,7 @@ def event_revision_history(landed_a: DataFrame, landed_b: DataFrame,
         g = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("event_id")).agg(
             F.count_distinct(F.struct(ts, amount, status)).alias("versions"),
             F.min(ts).alias("first_at"), F.max(ts).alias("last_at"),
-            F.min_by(F.col(amount), F.col(ts)).alias("first_amount"))
+            F.min_by(F.col(amount), F.when(F.col(ts).isNotNull(), F.struct(ts, amount))).alias("first_amount"))
         g = g.where(F.col("versions") > 1)
         k = kept.where(F.col("event_id").isNotNull()).select("event_id", F.col("amount").alias("kept_amount"))
         out = g.join(k, "event_id", "left")
