@@ -32,14 +32,17 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
     )
 
 
-def pair_with_rates(events: DataFrame, rates: DataFrame, fold_case: bool = False) -> DataFrame:
+def pair_with_rates(events: DataFrame, rates: DataFrame, fold_case: bool = False,
+                    rates_checked: bool = False) -> DataFrame:
     """Each event with every rate row of its currency and UTC month, or one NULL-rate pair.
 
     Adds ``report_month``, ``rate_to_eur`` and ``effective_rate``. Two rate
     dates in one month pair an event twice, as the report defines. With
-    ``fold_case`` both currencies are upper-cased before matching.
+    ``fold_case`` both currencies are upper-cased before matching. Pass
+    ``rates_checked`` when the caller has already bounded the rate table.
     """
-    right = bounded_broadcast(monthly_rates(rates))
+    right = monthly_rates(rates)
+    right = F.broadcast(right) if rates_checked else bounded_broadcast(right)
     ev = events.withColumn("report_month", month_bucket(F.col("event_timestamp")))
     ev_ccy: Column = F.upper(ev["currency"]) if fold_case else ev["currency"]
     r_ccy: Column = F.upper(right["rate_currency"]) if fold_case else right["rate_currency"]

@@ -4,8 +4,8 @@ Each round, every attribute (for example an e-mail address) takes the
 smallest label of its nodes, then every node the smallest label of its
 attributes. Both steps are grouped minimums, pre-aggregated per task, so an
 attribute shared by a third of all nodes costs one partial row per task.
-Labels are checkpointed every round so lineage stays short and a lost
-executor recomputes one round at most.
+Labels are written to the shared folder every round so lineage stays
+short and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subledger.session import new_work_dir
+from subledger.storage import materialize, remove
+
 log = logging.getLogger(__name__)
 
 
@@ -23,19 +26,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has a ``node`` column; ``edges`` has ``node`` and ``attr``.
     Nodes without edges are their own component. Raises if the labels have
-    not settled after ``max_rounds`` rounds.
+    not settled after ``max_rounds`` rounds. Each round's labels are written
+    below the shared checkpoint folder; the previous round's files are
+    removed once the next round is written.
     """
-    edges = edges.select("node", "attr").distinct().checkpoint()
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("component")).checkpoint()
+    spark = nodes.sparkSession
+    work = new_work_dir(spark, "components")
+    edges = materialize(edges.select("node", "attr").distinct(), f"{work}/edges")
+    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("component")),
+                         f"{work}/labels-0")
     for round_no in range(1, max_rounds + 1):
         attr_label = (edges.join(labels, "node").groupBy("attr")
                       .agg(F.min("component").alias("attr_component")))
         offer = (edges.join(attr_label, "attr").groupBy("node")
                  .agg(F.min("attr_component").alias("offer")))
-        updated = (labels.join(offer, "node", "left")
-                   .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("_moved"))
-                   .checkpoint())
+        updated = materialize(
+            labels.join(offer, "node", "left")
+            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
+                    F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("_moved")),
+            f"{work}/labels-{round_no}")
+        remove(spark, f"{work}/labels-{round_no - 1}")
         moved = updated.where("_moved").count()
         labels = updated.drop("_moved")
         log.info("component round %d: %d labels moved", round_no, moved)

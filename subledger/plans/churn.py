@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from subledger.functions.canonical import CANCELLED, RENEWED, STARTED
 from subledger.operators.sequence import next_in_sequence, rank_in_sequence
+from subledger.session import new_work_dir
+from subledger.storage import materialize
 
 SEGMENT = ["platform", "subscription_type", "renewal_period", "event_type", "tenure"]
 PRIOR_WEIGHT = 20.0
@@ -59,7 +61,7 @@ def score(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 def churn_propensity(events: DataFrame) -> DataFrame:
     """Running subscriptions with their probability that the next event is a cancellation."""
-    examples = payment_examples(events).checkpoint()
+    examples = materialize(payment_examples(events), f"{new_work_dir(events.sparkSession, 'churn')}/examples")
     model = fit(examples)
     running = examples.where(F.col("next_event_type").isNull())
     out = score(running, model)

@@ -18,6 +18,7 @@ decimals so adding and subtracting is exact; rounding happens on read.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from subledger import storage
 from subledger.functions.canonical import CANCELLED, RENEWED, STARTED, round_money
 from subledger.operators.dedupe import latest_per_key
+from subledger.operators.fx import BROADCAST_ROW_LIMIT
 from subledger.plans import bronze as B
 from subledger.plans.report import report_pairs
 from subledger.schemas import (
@@ -34,7 +36,6 @@ from subledger.session import configure_session
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BUCKETS = 64
 GROUP = ["report_month", "platform", "subscription_type", "country"]
 TOTALS = ["pairs", "acquisitions", "renewals", "cancellations", "terms", "mrr_sum", "dropped"]
 SUM_TYPE = "decimal(38,12)"
@@ -54,13 +55,20 @@ FEEDS = {
 
 
 class IncrementalBronze:
-    """Bronze state, report totals and audit below ``root``, updated batch by batch."""
+    """Bronze state, report totals and audit below ``root``, updated batch by batch.
 
-    def __init__(self, spark: SparkSession, root: str, rates: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    ``buckets`` (default: the session's shuffle partition count) sets how many
+    hash buckets the kept rows are stored in; a batch rewrites the buckets its
+    ids fall in.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rates: DataFrame, buckets: int | None = None):
         self.spark = configure_session(spark)
         self.root = root.rstrip("/")
-        self.rates = rates
-        self.buckets = buckets
+        self.rates = storage.materialize(rates, f"{self.root}/rates")
+        if self.rates.count() > BROADCAST_ROW_LIMIT:
+            raise ValueError("rate table too large to pair by broadcast")
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def state_path(self, platform: str) -> str:
         return f"{self.root}/state/kept_{platform}"
@@ -86,12 +94,17 @@ class IncrementalBronze:
         """Current bronze events of both platforms."""
         return B.bronze_events(B.bronze_feed_a(self.kept(PLATFORM_A)), B.bronze_feed_b(self.kept(PLATFORM_B)))
 
+    def _scratch(self, platform: str, name: str) -> str:
+        return f"{self.root}/scratch/{platform}/{self._run}/{name}"
+
     def _plan_merge(self, platform: str, landed_batch: DataFrame):
         """Old and new kept rows of the ids a batch touches, the merged buckets, the bucket list."""
         feed = FEEDS[platform]
         key = feed.key
+        self._run = uuid.uuid4().hex[:12]
         batch = feed.keep(landed_batch.select(*feed.schema.names)).withColumn("_bucket", self._bucket(key))
-        batch_kept = latest_per_key(batch, [key, "_bucket"], [feed.order]).checkpoint()
+        batch_kept = storage.materialize(latest_per_key(batch, [key, "_bucket"], [feed.order]),
+                                         self._scratch(platform, "batch_kept"))
         touched = [r["_bucket"] for r in batch_kept.select("_bucket").distinct().collect()]
         path = self.state_path(platform)
         empty = self.spark.createDataFrame([], feed.schema).withColumn("_bucket", F.lit(0))
@@ -100,8 +113,11 @@ class IncrementalBronze:
         else:
             old_part = empty
         keys = batch_kept.select(F.col(key).alias("_k")).distinct()
-        old_touched = old_part.join(keys, old_part[key].eqNullSafe(keys["_k"]), "left_semi").checkpoint()
-        merged = latest_per_key(old_part.unionByName(batch_kept), [key, "_bucket"], [feed.order]).checkpoint()
+        old_touched = storage.materialize(old_part.join(keys, old_part[key].eqNullSafe(keys["_k"]), "left_semi"),
+                                          self._scratch(platform, "old_touched"))
+        merged = storage.materialize(
+            latest_per_key(old_part.unionByName(batch_kept), [key, "_bucket"], [feed.order]),
+            self._scratch(platform, "merged"))
         new_touched = merged.join(keys, merged[key].eqNullSafe(keys["_k"]), "left_semi")
         return old_touched.drop("_bucket"), new_touched.drop("_bucket"), merged, touched
 
@@ -109,6 +125,7 @@ class IncrementalBronze:
         if touched:
             (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("_bucket").parquet(self.state_path(platform)))
+        storage.remove(self.spark, f"{self.root}/scratch/{platform}/{self._run}")
 
     def merge(self, platform: str, landed_batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Fold a batch of landed rows into the state; return (old, new) kept rows of touched ids."""
@@ -118,7 +135,7 @@ class IncrementalBronze:
 
     def _totals(self, kept_rows: DataFrame, platform: str, sign: int) -> DataFrame:
         events = FEEDS[platform].normalise(kept_rows)
-        pairs = report_pairs(events, self.rates)
+        pairs = report_pairs(events, self.rates, rates_checked=True)
         kept = F.col("effective_rate").isNotNull()
         s = F.lit(sign)
         dropped = (F.col("currency").isNotNull() & (F.col("currency") != F.lit("EUR"))
@@ -146,23 +163,25 @@ class IncrementalBronze:
         sums = [F.sum(c).cast(SUM_TYPE if c == "mrr_sum" else "long").alias(c) for c in TOTALS]
         return deltas.groupBy(*GROUP).agg(*sums)
 
-    def apply(self, platform: str, landed_batch: DataFrame, batch_id: int) -> None:
+    def apply(self, platform: str, landed_batch: DataFrame, batch_id: int) -> int:
         """Fold one batch into the state and record the report delta it causes.
 
         Safe to repeat after a failure: the delta of ``batch_id`` is computed
         and committed once, before the state changes; the state merge itself
-        is idempotent.
+        is idempotent. Returns the change in the dropped-event count.
         """
         delta_path = f"{self.deltas_path(platform)}/batch={batch_id}"
         if storage.committed(self.spark, delta_path):
             self.merge(platform, landed_batch)
-            return
+            return 0
         old, new, merged, touched = self._plan_merge(platform, landed_batch)
         delta = self._totals(old, platform, -1).unionByName(self._totals(new, platform, 1))
         sums = [F.sum(c).cast(SUM_TYPE if c == "mrr_sum" else "long").alias(c) for c in TOTALS]
         compact = delta.groupBy(*GROUP).agg(*sums)
         compact.coalesce(1).write.mode("overwrite").parquet(delta_path)
         self._write_state(platform, merged, touched)
+        rise = self.spark.read.parquet(delta_path).agg(F.sum("dropped")).first()[0]
+        return int(rise or 0)
 
     def report(self) -> DataFrame:
         """The monthly report from the maintained totals."""

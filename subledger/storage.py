@@ -32,3 +32,20 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
     status = fs.getFileStatus(p)
     return (int(summary.getLength()), int(summary.getFileCount()), int(summary.getDirectoryCount()),
             int(status.getModificationTime()))
+
+
+def materialize(df, path: str):
+    """Write ``df`` as Parquet at ``path`` (a folder this run owns) and read it back.
+
+    Cuts the lineage with one job, where an eager reliable ``checkpoint()``
+    computes the plan twice (once to count, once to save).
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (recursively)."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -65,20 +65,25 @@ def start_landing(spark: SparkSession, platform: str, deliveries: str, raw_path:
 def start_bronze(spark: SparkSession, platform: str, deliveries: str, state: IncrementalBronze,
                  checkpoint: str, files_per_batch: int | None = None, available_now: bool = True,
                  raw_path: str | None = None) -> StreamingQuery:
-    """Maintain bronze, report totals and audit of one platform from its delivery stream."""
+    """Maintain bronze, report totals and audit of one platform from its delivery stream.
+
+    Each batch is landed into ``raw_path`` (default: below the state root)
+    under its batch id, then folded into ``state``.
+    """
     configure_session(spark)
 
+    raw = raw_path or f"{state.root}/raw_{platform}"
+
     def fold(batch: DataFrame, batch_id: int) -> None:
-        landed = land_batch(platform, batch).checkpoint()
-        if raw_path:
-            (landed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(raw_path))
-        before = state.dropped_count().first()["dropped_count"]
-        state.apply(platform, landed, batch_id)
-        after = state.dropped_count().first()["dropped_count"]
-        if after > before:
-            log.warning("%d events have no exchange rate after %s batch %d (was %d)",
-                        after, platform, batch_id, before)
+        # The raw write evaluates every value, so a bad one fails the batch
+        # before anything reaches bronze.
+        (land_batch(platform, batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(raw))
+        landed = spark.read.parquet(raw).where(F.col("batch") == batch_id).drop("batch")
+        rise = state.apply(platform, landed, batch_id)
+        if rise > 0:
+            total = state.dropped_count().first()["dropped_count"]
+            log.warning("%d events have no exchange rate after %s batch %d (+%d)", total, platform, batch_id, rise)
 
     writer = read_deliveries(spark, platform, deliveries, files_per_batch).writeStream.foreachBatch(fold)
     writer = writer.option("checkpointLocation", checkpoint)
