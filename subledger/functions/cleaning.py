@@ -103,10 +103,23 @@ def parse_flag(raw: Column) -> Column:
     return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
 
 
-def resolve_zone(tz: Column) -> Column:
-    """Zone abbreviation to its IANA name; unknown or NULL gives NULL."""
+def resolve_zone(tz: Column, passthrough: bool = False) -> Column:
+    """Zone abbreviation to its IANA name; unknown or NULL gives NULL.
+
+    With ``passthrough`` an unknown value is kept as given (for profiling
+    text that may already name a zone).
+    """
     pairs = [F.lit(x) for kv in ZONE_ABBREVIATIONS.items() for x in kv]
-    return F.try_element_at(F.create_map(*pairs), tz)
+    mapped = F.try_element_at(F.create_map(*pairs), tz)
+    return F.coalesce(mapped, tz) if passthrough else mapped
+
+
+def conform_schema(df: DataFrame, schema) -> DataFrame:
+    """Select the declared columns by name, in declared order and type; extras are dropped.
+
+    A declared column missing from ``df`` fails analysis.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def with_utc_times(df: DataFrame, columns: list[str], tz_col: str = "tz") -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subledger.operators.fx import bounded_broadcast
+
 # Relative standard deviation of the distinct-count sketches: 1%, so a 5%
 # error is five standard deviations away.
 DISTINCT_RSD = 0.01
@@ -34,10 +36,11 @@ def heavy_hitters(df: DataFrame, group: str, item: str, min_share: float) -> Dat
     """Items holding at least ``min_share`` of their group's rows, with exact counts.
 
     Exact per-item counts are a partially aggregated group-by, which already
-    scales; the per-group totals are one row per group and are broadcast.
+    scales; the per-group totals are one row per group and are broadcast when
+    their count is within the bound.
     """
     counts = df.groupBy(group, item).agg(F.count(F.lit(1)).alias("events"))
     totals = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    joined = counts.join(F.broadcast(totals), group)
+    joined = counts.join(bounded_broadcast(totals), group)
     share = F.col("events") / F.col("_n")
     return joined.where(share >= F.lit(min_share)).select(group, item, "events", share.alias("share"))

@@ -49,6 +49,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure_session(spark)
         self.root = root.rstrip("/")
+        self._slot: str | None = None
 
     # ---- paths -------------------------------------------------------------
     def landing_path(self, source: str) -> str:
@@ -137,12 +138,6 @@ class Lakehouse:
         last = log_df.orderBy(F.col("built_at").desc()).select("slot").first()
         return last["slot"] if last else None
 
-    def bronze_frames(self, landed_a: DataFrame, landed_b: DataFrame, landed_rates: DataFrame) -> dict:
-        a = B.bronze_feed_a(landed_a)
-        b = B.bronze_feed_b(landed_b)
-        return {BRONZE_A: a, BRONZE_B: b, BRONZE_RATES: B.bronze_rates(landed_rates),
-                BRONZE_EVENTS: B.bronze_events(a, b)}
-
     def rebuild_bronze(self, from_layer: str = "raw") -> str:
         """Rebuild the four bronze tables from all of raw (or landing) into the idle slot.
 
@@ -151,25 +146,34 @@ class Lakehouse:
         read = self.raw if from_layer == "raw" else self.landed
         current = self.current_slot()
         slot = SLOTS[1] if current == SLOTS[0] else SLOTS[0]
-        frames = self.bronze_frames(read(SOURCE_A), read(SOURCE_B), read(SOURCE_RATES))
-        for name in BRONZE_TABLES:
-            df = frames[name]
+
+        def write(name: str, df: DataFrame) -> DataFrame:
             df = B.rates_storage_order(df) if name == BRONZE_RATES else B.events_storage_order(df)
             (df.withColumn("slot", F.lit(slot)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("slot")
              .parquet(self.bronze_path(name)))
+            return self._slot_table(name, slot)
+
+        a = write(BRONZE_A, B.bronze_feed_a(read(SOURCE_A)))
+        b = write(BRONZE_B, B.bronze_feed_b(read(SOURCE_B)))
+        write(BRONZE_RATES, B.bronze_rates(read(SOURCE_RATES)))
+        write(BRONZE_EVENTS, B.bronze_events(a, b))     # from the stored tables, not recomputed
         commit = self.spark.createDataFrame(
             [(slot, dt.datetime.now(dt.timezone.utc))], "slot string, built_at timestamp")
         commit.coalesce(1).write.mode("append").parquet(self.builds_path)
+        self._slot = slot
         log.info("bronze rebuilt into slot %s", slot)
         return slot
 
+    def _slot_table(self, table: str, slot: str) -> DataFrame:
+        return self.spark.read.parquet(self.bronze_path(table)).where(F.col("slot") == slot).drop("slot")
+
     def bronze(self, table: str) -> DataFrame:
-        """The current build of a bronze table."""
-        slot = self.current_slot()
+        """The current build of a bronze table (as of this object's last rebuild, else the log)."""
+        slot = self._slot or self.current_slot()
         if slot is None:
             raise FileNotFoundError(f"no bronze build below {self.root}")
-        return self.spark.read.parquet(self.bronze_path(table)).where(F.col("slot") == slot).drop("slot")
+        return self._slot_table(table, slot)
 
     # ---- gold --------------------------------------------------------------
     def publish_report_view(self, name: str = REPORT_VIEW) -> DataFrame:
