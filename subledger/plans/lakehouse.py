@@ -22,6 +22,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from subledger import storage
 from subledger.plans import bronze as B
 from subledger.plans.report import dropped_record_audit, monthly_report, report_preview, warn_on_dropped
 from subledger.schemas import (
@@ -79,6 +80,7 @@ class Lakehouse:
         metrics = obs.get
         missing = feed_a.absent_keys(metrics)
         if missing:
+            storage.remove(self.spark, self.landing_path(SOURCE_A))     # written by this call
             raise ValueError(f"platform A feed lacks declared keys in every element: {missing}")
         log.info("landed %s: %d rows extracted and written", SOURCE_A, metrics["_rows"])
         return int(metrics["_rows"])
@@ -106,7 +108,11 @@ class Lakehouse:
         return self.spark.createDataFrame(counts, "source string, rows bigint")
 
     def landed(self, source: str) -> DataFrame:
-        return self.spark.read.schema(LANDED_SCHEMAS[source]).parquet(self.landing_path(source))
+        """The landed table of ``source``; fails unless a landing write completed."""
+        path = self.landing_path(source)
+        if not storage.committed(self.spark, path):
+            raise FileNotFoundError(f"no complete landing at {path}")
+        return self.spark.read.schema(LANDED_SCHEMAS[source]).parquet(path)
 
     # ---- raw ---------------------------------------------------------------
     def load_raw(self, mode: str = "refresh") -> DataFrame:
