@@ -40,17 +40,20 @@ def _long_form(wide: DataFrame, id_cols: list[str], name: str, value: str) -> Da
     return wide.unpivot(id_cols, cols, name, value)
 
 
-def column_cardinality(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def column_cardinality(df: DataFrame, approximate: bool = False) -> DataFrame:
     """``column_name``, ``n_distinct``: distinct non-NULL values per column.
 
     Exact counting lets Catalyst rewrite the distinct aggregates into one
-    expand-and-aggregate plan; the approximate form is one HyperLogLog++
-    sketch per column (relative standard deviation ``rsd``) in a single pass.
+    expand-and-aggregate plan (one copy of each row per column); the
+    approximate form is one HLL sketch per column in a single pass.
     """
+    from subledger.operators.sketches import approx_count_distinct
     aggs = []
     for f in df.schema.fields:
-        v = _comparable(f.name, f.dataType)
-        agg = F.approx_count_distinct(v, rsd) if approximate else F.count_distinct(v)
+        if approximate:
+            agg = approx_count_distinct(F.col(f.name), f.dataType)
+        else:
+            agg = F.count_distinct(_comparable(f.name, f.dataType))
         aggs.append(agg.cast("long").alias(f.name))
     return _long_form(df.agg(*aggs), [], "column_name", "n_distinct")
 

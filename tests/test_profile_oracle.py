@@ -43,3 +43,44 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, small, name, job, sql):
     assert_matches_sql(job(spark, small), sql, small, name)
+
+
+def _within(estimate, exact):
+    return abs(estimate - exact) <= (2 if exact < 40 else 0.05 * exact)
+
+
+def test_approx_cardinality_within_bounds(spark, small):
+    exact = {(r.source, r.column_name): r.n_distinct for r in jobs.column_cardinality(spark, small).collect()}
+    approx = {(r.source, r.column_name): r.n_distinct for r in jobs.approx_column_cardinality(spark, small).collect()}
+    assert set(exact) == set(approx)
+    assert all(_within(approx[k], exact[k]) for k in exact)
+
+
+def test_approx_distinct_customers_within_bounds(spark, small):
+    import duckdb
+    from tests.conftest import duck_rows
+    from subledger.plans.oracle import with_layers
+    sql = with_layers("""SELECT date_trunc('month', event_timestamp), platform, count(DISTINCT customer_uuid), count(*)
+                         FROM bronze_events WHERE event_timestamp IS NOT NULL GROUP BY 1, 2""")
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in duck_rows(sql, small)}
+    got = {(r.report_month, r.platform): (r.customers, r.events)
+           for r in jobs.approx_distinct_customers(spark, small).collect()}
+    assert set(got) == set(exact)
+    assert all(_within(got[k][0], exact[k][0]) and got[k][1] == exact[k][1] for k in exact)
+
+
+def test_approx_quantiles_rank_error(spark, small):
+    from tests.conftest import duck_rows
+    from subledger.plans.oracle import with_layers
+    sql = with_layers("""SELECT platform, currency, list(amount ORDER BY amount) FROM bronze_events
+                         WHERE amount IS NOT NULL AND currency IS NOT NULL GROUP BY 1, 2""")
+    values = {(r[0], r[1]): r[2] for r in duck_rows(sql, small)}
+    import math
+    for r in jobs.approx_amount_quantiles(spark, small).collect():
+        vals = values[(r.platform, r.currency)]
+        n = len(vals)
+        assert r.events == n
+        for p, q in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
