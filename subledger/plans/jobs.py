@@ -495,3 +495,9 @@ def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running subscriptions scored for the chance their next event is a cancellation."""
     from subledger.plans.churn import churn_propensity as score_running
     return score_running(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "churn").events)
+
+
+def mrr_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly MRR bridge per platform: opening, new, reactivation, expansion, contraction, churn, closing."""
+    lay = layers(spark, tables_dir, label="mrr-movements")
+    return L.mrr_movements(lay.events, lay.rates)

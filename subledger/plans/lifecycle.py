@@ -38,12 +38,19 @@ def subscription_coverage_intervals(events: DataFrame, detail: bool = False) ->
     return out.select(*cols)
 
 
-def end_of_month_mrr(events: DataFrame, rates: DataFrame) -> DataFrame:
-    """Active subscriptions and their monthly revenue at each month end, by platform, tier, country."""
+def active_at_month_ends(events: DataFrame, rates: DataFrame) -> DataFrame | None:
+    """Each coverage interval once per month end it is active at, with its EUR monthly amount.
+
+    Month ends run from the month after the earliest to the month after the
+    latest bronze event month. An interval is active at E when it starts
+    before E and ends after E; one interval covers at most 13 month ends, so
+    the expansion is bounded per row. Intervals without a usable rate are
+    left out; ``term`` is NULL for a NULL amount. Returns None without events.
+    """
     bounds = events.agg(F.min(month_bucket(F.col("event_timestamp"))).alias("lo"),
                         F.max(month_bucket(F.col("event_timestamp"))).alias("hi")).first()
     if bounds["lo"] is None:
-        return _empty_snapshot(events)
+        return None
     first_end = F.lit(bounds["lo"]).cast("timestamp") + F.expr("INTERVAL 1 MONTH")
     last_end = F.lit(bounds["hi"]).cast("timestamp") + F.expr("INTERVAL 1 MONTH")
     intervals = subscription_coverage_intervals(events, detail=True)
@@ -64,14 +71,73 @@ def end_of_month_mrr(events: DataFrame, rates: DataFrame) -> DataFrame:
     priced = priced.withColumn("_r", rate).where(F.col("_r").isNotNull())
     term = F.when(F.col("renewal_period") == F.lit("yearly"), F.col("amount") / F.lit(12.0) * F.col("_r")) \
         .otherwise(F.col("amount") * F.col("_r"))
-    grouped = priced.groupBy(
+    return priced.withColumn("term", term).drop("_ccy", "_m", "_em", "_rate", "_r")
+
+
+def end_of_month_mrr(events: DataFrame, rates: DataFrame) -> DataFrame:
+    """Active subscriptions and their monthly revenue at each month end, by platform, tier, country."""
+    active = active_at_month_ends(events, rates)
+    if active is None:
+        return _empty_snapshot(events)
+    grouped = active.groupBy(
         (F.col("month_end") - F.expr("INTERVAL 1 MONTH")).alias("report_month"), "platform",
         "subscription_type", F.col("country_code").alias("country"))
-    agg = grouped.agg(F.count(F.lit(1)).alias("active_subscriptions"), F.sum(term).alias("_mrr"))
+    agg = grouped.agg(F.count(F.lit(1)).alias("active_subscriptions"), F.sum("term").alias("_mrr"))
     return agg.select("report_month", "platform", "subscription_type", "country", "active_subscriptions",
                       round_money(F.col("_mrr")).alias("mrr_eur"))
 
 
+MOVEMENTS = ["opening_mrr", "new_mrr", "reactivation_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr",
+             "closing_mrr"]
+
+
+def mrr_movements(events: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per month and platform, the bridge from opening to closing end-of-month MRR.
+
+    A customer is active at a month end when one of its coverage intervals
+    is, and its MRR there is the sum of those intervals' monthly amounts
+    (refunds can make it negative). Between two consecutive month ends a
+    customer is ``new`` (active now, never before), ``reactivation`` (active
+    now, not at the previous end but earlier), ``expansion`` or
+    ``contraction`` (active at both ends, MRR up or down), or ``churned``
+    (active at the previous end, not now).
+    opening + new + reactivation + expansion - contraction - churned = closing.
+    The customer-month table is joined with itself shifted by one month, so
+    no window spans a customer's whole history.
+    """
+    active = active_at_month_ends(events, rates)
+    if active is None:
+        return events.sparkSession.createDataFrame(
+            [], "report_month timestamp, platform string, customers bigint, "
+                + ", ".join(f"{m} double" for m in MOVEMENTS))
+    last_end = active.agg(F.max("month_end")).first()[0]
+    per = (active.groupBy("platform", "customer_uuid", "month_end")
+           .agg(F.coalesce(F.sum("term"), F.lit(0.0)).alias("mrr")))
+    first = per.groupBy("platform", "customer_uuid").agg(F.min("month_end").alias("_first"))
+    cur = per.select("platform", "customer_uuid", "month_end", F.col("mrr").alias("cur"))
+    prev = per.select("platform", "customer_uuid",
+                      (F.col("month_end") + F.expr("INTERVAL 1 MONTH")).alias("month_end"), F.col("mrr").alias("prev"))
+    both = (cur.join(prev, ["platform", "customer_uuid", "month_end"], "full_outer")
+            .where(F.col("month_end") <= F.lit(last_end))
+            .join(first, ["platform", "customer_uuid"], "left"))
+    c, p = F.coalesce("cur", F.lit(0.0)), F.coalesce("prev", F.lit(0.0))
+    now, before = F.col("cur").isNotNull(), F.col("prev").isNotNull()
+    earlier = F.col("_first") < F.col("month_end")
+    zero = F.lit(0.0)
+    moves = {
+        "opening_mrr": p,
+        "new_mrr": F.when(now & ~before & ~earlier, c).otherwise(zero),
+        "reactivation_mrr": F.when(now & ~before & earlier, c).otherwise(zero),
+        "expansion_mrr": F.when(now & before & (c > p), c - p).otherwise(zero),
+        "contraction_mrr": F.when(now & before & (c < p), p - c).otherwise(zero),
+        "churned_mrr": F.when(~now & before, p).otherwise(zero),
+        "closing_mrr": c,
+    }
+    agg = both.groupBy((F.col("month_end") - F.expr("INTERVAL 1 MONTH")).alias("report_month"), "platform").agg(
+        F.count_if(now).alias("customers"), *[F.sum(v).alias(k) for k, v in moves.items()])
+    return agg.select("report_month", "platform", "customers", *[round_money(F.col(m)).alias(m) for m in MOVEMENTS])
+
+
 def _empty_snapshot(events: DataFrame) -> DataFrame:
     return events.sparkSession.createDataFrame(
         [], "report_month timestamp, platform string, subscription_type string, country string, "

@@ -68,3 +68,24 @@ def test_identity_clusters_are_consistent(spark, small):
         sizes[r.cluster_id] = sizes.get(r.cluster_id, 0) + 1
         assert r.cluster_id <= f"{r.platform}:{r.customer_uuid}"
     assert all(r.cluster_size == sizes[r.cluster_id] for r in rows)
+
+
+def test_mrr_movements_bridge(spark, small):
+    rows = sorted(jobs.mrr_movements(spark, small).collect(), key=lambda r: (r.platform, r.report_month))
+    assert rows
+    for r in rows:
+        bridge = (r.opening_mrr + r.new_mrr + r.reactivation_mrr + r.expansion_mrr
+                  - r.contraction_mrr - r.churned_mrr)
+        assert abs(bridge - r.closing_mrr) < 0.05, r
+    by_platform = {}
+    for r in rows:
+        by_platform.setdefault(r.platform, []).append(r)
+    for seq in by_platform.values():
+        for a, b in zip(seq, seq[1:]):
+            if (b.report_month.year * 12 + b.report_month.month) - (a.report_month.year * 12 + a.report_month.month) == 1:
+                assert abs(a.closing_mrr - b.opening_mrr) < 0.02
+    eom = {}
+    for r in jobs.end_of_month_mrr(spark, small).collect():
+        eom[(r.report_month, r.platform)] = eom.get((r.report_month, r.platform), 0.0) + (r.mrr_eur or 0.0)
+    for r in rows:
+        assert abs(eom.get((r.report_month, r.platform), 0.0) - r.closing_mrr) < 0.01 * max(1, len(eom)), r
