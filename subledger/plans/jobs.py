@@ -51,7 +51,11 @@ def landed_lakehouse(spark: SparkSession, tables_dir: str, sources=SOURCES, labe
 
 
 class Layers:
-    """Landed and bronze DataFrames of one set of deliveries (bronze computed lazily)."""
+    """Landed and bronze DataFrames of one set of deliveries.
+
+    Bronze comes from the lakehouse's stored bronze build when it has one,
+    else it is derived lazily from the landings.
+    """
 
     def __init__(self, lh: Lakehouse):
         self.lh = lh
@@ -59,21 +63,28 @@ class Layers:
     def landed(self, source: str) -> DataFrame:
         return self.lh.landed(source)
 
+    def _stored(self, table: str):
+        return self.lh.bronze(table) if self.lh.has_bronze() else None
+
     @property
     def bronze_a(self) -> DataFrame:
-        return B.bronze_feed_a(self.landed(SOURCE_A))
+        stored = self._stored(BRONZE_A)
+        return stored if stored is not None else B.bronze_feed_a(self.landed(SOURCE_A))
 
     @property
     def bronze_b(self) -> DataFrame:
-        return B.bronze_feed_b(self.landed(SOURCE_B))
+        stored = self._stored(BRONZE_B)
+        return stored if stored is not None else B.bronze_feed_b(self.landed(SOURCE_B))
 
     @property
     def events(self) -> DataFrame:
-        return B.bronze_events(self.bronze_a, self.bronze_b)
+        stored = self._stored(BRONZE_EVENTS)
+        return stored if stored is not None else B.bronze_events(self.bronze_a, self.bronze_b)
 
     @property
     def rates(self) -> DataFrame:
-        return B.bronze_rates(self.landed(SOURCE_RATES))
+        stored = self._stored(BRONZE_RATES)
+        return stored if stored is not None else B.bronze_rates(self.landed(SOURCE_RATES))
 
 
 # Landings already validated in this application, by input folder and fingerprint.
@@ -84,9 +95,9 @@ def staged(spark: SparkSession, tables_dir: str) -> Lakehouse:
     """A lakehouse with all three deliveries landed, shared by the read-only jobs.
 
     Landing is deterministic in its input, so analytical jobs over the same
-    delivered tables reuse one validated landing per application. The input
-    files are fingerprinted (size, file count, modification time); any change
-    lands them again.
+    delivered tables reuse one validated landing, and the bronze build made
+    from it, per application. The input files are fingerprinted (size, file
+    count, modification time); any change lands and builds them again.
     """
     base = tables_dir.rstrip("/")
     prints = tuple(storage.fingerprint(spark, f"{base}/{t}.parquet") for t in (PAYLOADS, RECORDS, RATE_ROWS))
@@ -94,6 +105,7 @@ def staged(spark: SparkSession, tables_dir: str) -> Lakehouse:
     lh = _STAGED.get(key)
     if lh is None or not all(storage.committed(spark, lh.landing_path(s)) for s in SOURCES):
         lh = landed_lakehouse(spark, base, SOURCES, "staged")
+        lh.rebuild_bronze(from_layer="landing")
         _STAGED[key] = lh
     return lh
 
@@ -149,10 +161,8 @@ def load_raw_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- bronze ----------------------------------------------------------------
 
 def _built(spark: SparkSession, tables_dir: str, label: str) -> Lakehouse:
-    """The shared landing with its four bronze tables rebuilt from it."""
-    lh = staged(configure_session(spark), tables_dir)
-    lh.rebuild_bronze(from_layer="landing")
-    return lh
+    """The shared landing with its four stored bronze tables, built once from it."""
+    return staged(configure_session(spark), tables_dir)
 
 
 def bronze_feed_a(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,6 +174,9 @@ class Lakehouse:
     def _slot_table(self, table: str, slot: str) -> DataFrame:
         return self.spark.read.parquet(self.bronze_path(table)).where(F.col("slot") == slot).drop("slot")
 
+    def has_bronze(self) -> bool:
+        return (self._slot or self.current_slot()) is not None
+
     def bronze(self, table: str) -> DataFrame:
         """The current build of a bronze table (as of this object's last rebuild, else the log)."""
         slot = self._slot or self.current_slot()
