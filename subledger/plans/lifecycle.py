@@ -148,7 +148,7 @@ def customer_identity_clusters(events: DataFrame) -> DataFrame:
     """Platform customers linked transitively by a shared e-mail (trimmed, lower-cased)."""
     known = events.where(F.col("customer_uuid").isNotNull())
     node = F.concat_ws(":", F.col("platform"), F.col("customer_uuid"))
-    email = F.lower(F.trim(F.col("customer_email")))
+    email = F.lower(F.regexp_replace(F.col("customer_email"), r"^\s+|\s+$", ""))
     nodes = known.select("platform", "customer_uuid", node.alias("node")).distinct()
     edges = (known.select(node.alias("node"), email.alias("attr"))
              .where(F.col("attr").isNotNull() & (F.col("attr") != F.lit(""))))

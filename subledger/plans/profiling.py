@@ -84,6 +84,10 @@ def summary(frames: dict[str, DataFrame]) -> DataFrame:
 def feed_profile(elements_a: DataFrame, records_b: DataFrame) -> DataFrame:
     """Per platform and field, before typing: rows, missing, blank, distinct, longest.
 
+    ``missing`` counts absent or NULL values, ``blank`` exact empty strings;
+    ``n_distinct`` counts the other values; ``max_length`` is the longest
+    present value (a blank counts as length 0) in code points.
+
     ``elements_a`` holds one row per platform A element with its 22 keys as
     delivered text; ``records_b`` the platform B records as text.
     """
@@ -99,7 +103,7 @@ def feed_profile(elements_a: DataFrame, records_b: DataFrame) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.count_if(F.col("value") == F.lit("")).alias("blank"),
         F.count_distinct(filled).alias("n_distinct"),
-        F.max(F.char_length(filled)).cast("int").alias("max_length"),
+        F.max(F.char_length(F.col("value"))).cast("int").alias("max_length"),
     )
 
 
@@ -191,3 +195,16 @@ FROM bronze_events e WHERE customer_uuid IS NOT NULL
 GROUP BY platform, customer_uuid
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM bronze_events b
                            WHERE b.platform = e.platform AND b.customer_uuid IS NOT NULL)""")
+
+
+def _profile_sql(platform: str, table: str, field: str) -> str:
+    v = f"CAST({field} AS VARCHAR)"
+    return (f"SELECT '{platform}' AS platform, '{field}' AS field, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {v} IS NULL) AS missing, count(*) FILTER (WHERE {v} = '') AS blank, "
+            f"count(DISTINCT {v}) FILTER (WHERE {v} <> '') AS n_distinct, "
+            f"CAST(max(length({v})) AS INTEGER) AS max_length FROM {table}")
+
+
+FEED_PROFILE_SQL = with_layers("\nUNION ALL\n".join(
+    [_profile_sql(PLATFORM_A, "a_elements", k) for k in FEED_A_KEYS]
+    + [_profile_sql(PLATFORM_B, "feed_b_records", c) for c in FEED_B_COLUMNS]))

@@ -23,6 +23,7 @@ CASES = [
     ("column_summary", jobs.column_summary, P.COLUMN_SUMMARY_SQL),
     ("rows_with_value", jobs.rows_with_value, P.ROWS_WITH_VALUE_SQL),
     ("heavy_hitter_customers", jobs.heavy_hitter_customers, P.HEAVY_HITTER_CUSTOMERS_SQL),
+    ("feed_profile", jobs.feed_profile, P.FEED_PROFILE_SQL),
     ("fx_coverage_gaps", jobs.fx_coverage_gaps, Q.FX_COVERAGE_GAPS_SQL),
     ("rate_conflicts", jobs.rate_conflicts, Q.RATE_CONFLICTS_SQL),
     ("excluded_event_share", jobs.excluded_event_share, Q.EXCLUDED_EVENT_SHARE_SQL),
