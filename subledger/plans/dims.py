@@ -73,3 +73,27 @@ SELECT date, currency, date_trunc('month', date) AS rate_month, rate_to_eur,
        lag(rate_to_eur) OVER (PARTITION BY currency ORDER BY date) AS previous_rate,
        rate_to_eur - lag(rate_to_eur) OVER (PARTITION BY currency ORDER BY date) AS change
 FROM bronze_rates WHERE date IS NOT NULL AND currency IS NOT NULL""")
+
+# Dimension rows without their surrogate keys (the keys are open values).
+DIM_CUSTOMER_SQL = with_layers("""
+SELECT platform, customer_uuid,
+       max_by(customer_email, struct_pack(t := event_timestamp, k := event_id)) AS customer_email,
+       max_by(country_code, struct_pack(t := event_timestamp, k := event_id)) AS country_code,
+       min(event_timestamp) AS first_event_at, max(event_timestamp) AS last_event_at, count(*) AS events
+FROM bronze_events WHERE customer_uuid IS NOT NULL
+GROUP BY platform, customer_uuid""")
+
+DIM_PLAN_SQL = with_layers("""
+SELECT subscription_type, renewal_period, count(*) AS events FROM bronze_events GROUP BY ALL""")
+
+DIM_COUNTRY_SQL = with_layers("""
+SELECT country_code, count(*) AS events,
+       count(DISTINCT CASE WHEN customer_uuid IS NOT NULL THEN platform || chr(0) || customer_uuid END) AS customers
+FROM bronze_events GROUP BY country_code""")
+
+DIM_CURRENCY_SQL = with_layers("""
+SELECT currency, coalesce(e.events, 0) AS events, coalesce(r.rate_months, 0) AS rate_months
+FROM (SELECT currency, count(*) AS events FROM bronze_events WHERE currency IS NOT NULL GROUP BY 1) e
+FULL OUTER JOIN (SELECT currency, count(DISTINCT CASE WHEN rate_to_eur IS NOT NULL
+                                                 THEN date_trunc('month', date) END) AS rate_months
+                 FROM bronze_rates WHERE currency IS NOT NULL GROUP BY 1) r USING (currency)""")

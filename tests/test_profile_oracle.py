@@ -85,3 +85,19 @@ def test_approx_quantiles_rank_error(spark, small):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+DIMS = [
+    ("dim_customer", jobs.dim_customer, D.DIM_CUSTOMER_SQL, "customer_key"),
+    ("dim_plan", jobs.dim_plan, D.DIM_PLAN_SQL, "plan_key"),
+    ("dim_country", jobs.dim_country, D.DIM_COUNTRY_SQL, "country_key"),
+    ("dim_currency", jobs.dim_currency, D.DIM_CURRENCY_SQL, "currency_key"),
+]
+
+
+@pytest.mark.parametrize("name,job,sql,key", DIMS, ids=[d[0] for d in DIMS])
+def test_dimension_rows_and_unique_keys(spark, small, name, job, sql, key):
+    df = job(spark, small)
+    keys = [r[0] for r in df.select(key).collect()]
+    assert len(keys) == len(set(keys))
+    assert_matches_sql(df.drop(key), sql, small, name)
