@@ -239,7 +239,8 @@ def batch_delivery_profile(landed_b: DataFrame) -> DataFrame:
 def envelope_count_check(payloads: DataFrame) -> DataFrame:
     """Envelopes whose ``count`` is missing, not an integer, or differs from the element count."""
     doc = F.parse_json("body")
-    parsed = payloads.select("payload_id", "received_at", doc.alias("doc"))
+    parsed = payloads.select("payload_id", F.col("received_at").cast("timestamp").alias("received_at"),
+                             doc.alias("doc"))
     count_v = F.variant_get("doc", "$.count", "variant")
     kind = F.schema_of_variant(count_v)
     declared = F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\([0-9]+,0\)$"),
