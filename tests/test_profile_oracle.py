@@ -58,7 +58,6 @@ def test_approx_cardinality_within_bounds(spark, small):
 
 
 def test_approx_distinct_customers_within_bounds(spark, small):
-    import duckdb
     from tests.conftest import duck_rows
     from subledger.plans.oracle import with_layers
     sql = with_layers("""SELECT date_trunc('month', event_timestamp), platform, count(DISTINCT customer_uuid), count(*)
