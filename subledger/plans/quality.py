@@ -11,7 +11,9 @@ from subledger.functions.cleaning import (
 )
 from subledger.operators.fx import bounded_broadcast
 from subledger.plans.oracle import ZONE_CASE_SQL, with_layers
-from subledger.schemas import FEED_B_COLUMNS, PLATFORM_A, PLATFORM_B, SOURCE_A, SOURCE_B, SOURCE_RATES
+from subledger.schemas import (
+    FEED_A_KEYS, FEED_B_COLUMNS, PLATFORM_A, PLATFORM_B, SOURCE_A, SOURCE_B, SOURCE_RATES,
+)
 
 # Accepted values of the report's category columns in bronze events.
 ACCEPTED_VALUES = {
@@ -381,3 +383,27 @@ SELECT payload_id, received_at,
        CAST(coalesce(json_array_length(body, '$.events'), 0) AS BIGINT) AS actual
 FROM feed_a_payloads
 WHERE declared IS NULL OR declared <> actual"""
+
+FEED_A_SCHEMA_DRIFT_SQL = f"""
+WITH el AS (
+  SELECT payload_id, unnest(CAST(json_extract(body, '$.events') AS JSON[])) AS e FROM feed_a_payloads
+),
+declared AS (SELECT unnest([{", ".join(repr(k) for k in FEED_A_KEYS)}]) AS k),
+missing AS (
+  SELECT d.k, el.payload_id, 'missing' AS issue FROM el, declared d WHERE NOT list_contains(json_keys(el.e), d.k)
+),
+present AS (
+  SELECT payload_id, k, json_type(json_extract(e, '$."' || k || '"')) AS kind
+  FROM (SELECT payload_id, e, unnest(json_keys(e)) AS k FROM el)
+),
+flagged AS (
+  SELECT k, payload_id,
+         CASE WHEN k NOT IN (SELECT k FROM declared) THEN 'unexpected'
+              WHEN k IN ('amount', 'tax_amount') THEN
+                CASE WHEN kind NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'VARCHAR') THEN 'not_number' END
+              WHEN kind <> 'VARCHAR' THEN 'not_text' END AS issue
+  FROM present
+)
+SELECT k AS key_name, issue, count(*) AS elements, count(DISTINCT payload_id) AS payloads
+FROM (SELECT * FROM missing UNION ALL SELECT * FROM flagged WHERE issue IS NOT NULL)
+GROUP BY 1, 2"""

@@ -147,3 +147,21 @@ def test_tie_on_time_goes_to_greatest_remaining_columns(spark):
             ("x1", "", "SUBSCRIPTION_STARTED", "ZZ", "premium", "monthly", "EUR", "7", "completed")]
     got = B.bronze_feed_a(feed_a.land_feed_a(spark.createDataFrame(X.payload_rows(rows), PAYLOADS))).collect()
     assert [(r.country_code, r.amount) for r in got] == [("FR", 9.0)]
+
+
+def test_schema_drift_flags_kinds_and_keys(spark):
+    from subledger.plans import quality as Q
+    from subledger.schemas import FEED_A_KEYS
+    # Invented elements: one with a numeric id, an extra key and a missing key, one with a boolean amount.
+    el1 = X.element({"event_id": "e1"})
+    el1["event_id"] = 12
+    el1["extra"] = "x"
+    del el1["region"]
+    el2 = X.element({"event_id": "e2"})
+    el2["amount"] = True
+    body = X.envelope([el1, el2])
+    payloads = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), body)], PAYLOADS)
+    got = {(r.key_name, r.issue): (r.elements, r.payloads) for r in
+           Q.schema_drift(feed_a.element_variants(payloads), FEED_A_KEYS, feed_a.NUMERIC_KEYS).collect()}
+    assert got == {("event_id", "not_text"): (1, 1), ("extra", "unexpected"): (1, 1),
+                   ("region", "missing"): (1, 1), ("amount", "not_number"): (1, 1)}

@@ -37,6 +37,7 @@ CASES = [
     ("timezone_month_shift", jobs.timezone_month_shift, Q.TIMEZONE_MONTH_SHIFT_SQL),
     ("batch_delivery_profile", jobs.batch_delivery_profile, Q.BATCH_DELIVERY_PROFILE_SQL),
     ("envelope_count_check", jobs.envelope_count_check, Q.ENVELOPE_COUNT_CHECK_SQL),
+    ("feed_a_schema_drift", jobs.feed_a_schema_drift, Q.FEED_A_SCHEMA_DRIFT_SQL),
     ("fact_exchange_rates", jobs.fact_exchange_rates, D.FACT_EXCHANGE_RATES_SQL),
 ]
 
