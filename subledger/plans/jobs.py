@@ -22,7 +22,7 @@ from subledger.plans import report as R
 from subledger.plans.lakehouse import (
     BRONZE_A, BRONZE_B, BRONZE_EVENTS, BRONZE_RATES, Lakehouse, SOURCES,
 )
-from subledger.schemas import FEED_A_KEYS, SOURCE_A, SOURCE_B, SOURCE_RATES
+from subledger.schemas import FEED_A_KEYS, REPORT, SOURCE_A, SOURCE_B, SOURCE_RATES
 from subledger import storage
 from subledger.session import configure_session, new_work_dir
 from subledger.sources import feed_a
@@ -228,7 +228,7 @@ def export_report_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame
     lh = _built(spark, tables_dir, "export")
     path = lh.export_report_partitioned(lh.report())
     lh.export_report_partitioned(lh.report(), path)
-    return spark.read.parquet(path).select(*R.REPORT_COLUMNS)
+    return spark.read.schema(REPORT).parquet(path).select(*R.REPORT_COLUMNS)
 
 
 def fact_subscription_events(spark: SparkSession, tables_dir: str) -> DataFrame:
