@@ -89,7 +89,7 @@ def rates_storage_order(rates: DataFrame) -> DataFrame:
     return rates.sortWithinPartitions(F.col("date").desc_nulls_last(), F.col("currency").asc_nulls_first())
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------
+# ---- the same jobs restated in DuckDB SQL, for the tests --------------------
 
 LANDED_FEED_A_SQL = with_layers("SELECT * FROM landed_a")
 LANDED_FEED_B_SQL = with_layers("SELECT * FROM landed_b")

@@ -66,7 +66,7 @@ def fact_exchange_rates(rates: DataFrame) -> DataFrame:
     return out.withColumn("change", F.col("rate_to_eur") - F.col("previous_rate"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------
+# ---- the same jobs restated in DuckDB SQL, for the tests --------------------
 
 FACT_EXCHANGE_RATES_SQL = with_layers("""
 SELECT date, currency, date_trunc('month', date) AS rate_month, rate_to_eur,

@@ -158,7 +158,7 @@ def customer_identity_clusters(events: DataFrame) -> DataFrame:
     return out.select("platform", "customer_uuid", F.col("component").alias("cluster_id"), "cluster_size")
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------
+# ---- the same jobs restated in DuckDB SQL, for the tests --------------------
 
 _INTERVALS_CTE = """intervals AS (
   SELECT platform, event_id, customer_uuid, event_timestamp AS covered_from,

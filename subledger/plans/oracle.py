@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landed and bronze layers.
+"""DuckDB SQL restatements of the landed and bronze layers, for the tests.
 
 Each ``*_SQL`` constant in the plan modules is a complete DuckDB query over
 the delivered tables ``feed_a_payloads``, ``feed_b_records`` and

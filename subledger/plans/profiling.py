@@ -124,7 +124,7 @@ def heavy_hitter_customers(events: DataFrame, min_share: float = 0.01) -> DataFr
     return heavy_hitters(known, "platform", "customer_uuid", min_share)
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------
+# ---- the same jobs restated in DuckDB SQL, for the tests --------------------
 
 def _landed_union(select_for) -> str:
     parts = [select_for("apfel_subscriptions", "landed_a", FEED_A_FIELDS),

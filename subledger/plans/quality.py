@@ -278,7 +278,7 @@ def schema_drift(elements: DataFrame, declared: list[str], numeric: tuple[str, .
         F.count(F.lit(1)).alias("elements"), F.count_distinct("payload_id").alias("payloads"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------
+# ---- the same jobs restated in DuckDB SQL, for the tests --------------------
 
 FX_COVERAGE_GAPS_SQL = with_layers("""
 SELECT currency, date_trunc('month', event_timestamp) AS report_month, count(*) AS events,

@@ -43,7 +43,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, small, name, job, sql):
+def test_job_matches_sql_restatement(spark, small, name, job, sql):
     assert_matches_sql(job(spark, small), sql, small, name)
 
 
