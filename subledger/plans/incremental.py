@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 GROUP = ["report_month", "platform", "subscription_type", "country"]
 TOTALS = ["pairs", "acquisitions", "renewals", "cancellations", "terms", "mrr_sum", "dropped"]
 SUM_TYPE = "decimal(38,12)"
+# Number of uncompacted batch deltas that triggers folding them into a snapshot.
+COMPACT_AFTER = 16
 
 
 class _Feed:
@@ -76,6 +78,16 @@ class IncrementalBronze:
     def deltas_path(self, platform: str) -> str:
         return f"{self.root}/state/report_deltas_{platform}"
 
+    def snapshots_path(self, platform: str) -> str:
+        return f"{self.root}/state/report_snapshots_{platform}"
+
+    def _snapshot(self, platform: str) -> int | None:
+        """Highest batch id folded into a committed totals snapshot, if any."""
+        done = [int(d.split("=", 1)[1]) for d in storage.child_dirs(self.spark, self.snapshots_path(platform))
+                if d.startswith("upto=") and storage.committed(
+                    self.spark, f"{self.snapshots_path(platform)}/{d}")]
+        return max(done) if done else None
+
     def _bucket(self, key: str) -> Column:
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
@@ -152,23 +164,54 @@ class IncrementalBronze:
             (s * F.count_if(dropped)).alias("dropped"))
 
     def totals(self, platform: str) -> DataFrame:
-        """Per-group report totals of one platform: the sum of all committed batch deltas."""
-        path = self.deltas_path(platform)
-        if not self._exists(path):
+        """Per-group report totals of one platform.
+
+        The latest committed snapshot (the sum of all deltas up to its batch
+        id) plus the committed deltas of later batches.
+        """
+        parts = []
+        upto = self._snapshot(platform)
+        if upto is not None:
+            parts.append(self.spark.read.parquet(f"{self.snapshots_path(platform)}/upto={upto}").select(*GROUP, *TOTALS))
+        for d in storage.child_dirs(self.spark, self.deltas_path(platform)):
+            batch_path = f"{self.deltas_path(platform)}/{d}"
+            if d.startswith("batch=") and (upto is None or int(d.split("=", 1)[1]) > upto) \
+                    and storage.committed(self.spark, batch_path):
+                parts.append(self.spark.read.parquet(batch_path).select(*GROUP, *TOTALS))
+        if not parts:
             return self.spark.createDataFrame(
                 [], "report_month timestamp, platform string, subscription_type string, country string, "
                     f"pairs bigint, acquisitions bigint, renewals bigint, cancellations bigint, terms bigint, "
                     f"mrr_sum {SUM_TYPE}, dropped bigint")
-        deltas = self.spark.read.parquet(path)
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
         sums = [F.sum(c).cast(SUM_TYPE if c == "mrr_sum" else "long").alias(c) for c in TOTALS]
-        return deltas.groupBy(*GROUP).agg(*sums)
+        return combined.groupBy(*GROUP).agg(*sums)
+
+    def compact(self, platform: str, batch_id: int) -> None:
+        """Fold the deltas up to ``batch_id`` into one snapshot, then drop those delta files.
+
+        Readers ignore deltas at or below the newest committed snapshot, so a
+        stop between writing the snapshot and removing the deltas changes
+        nothing; a replayed older batch recomputes a zero delta there.
+        """
+        target = f"{self.snapshots_path(platform)}/upto={batch_id}"
+        previous = self._snapshot(platform)
+        self.totals(platform).coalesce(1).write.mode("overwrite").parquet(target)
+        for d in storage.child_dirs(self.spark, self.deltas_path(platform)):
+            if d.startswith("batch=") and int(d.split("=", 1)[1]) <= batch_id:
+                storage.remove(self.spark, f"{self.deltas_path(platform)}/{d}")
+        if previous is not None and previous < batch_id:
+            storage.remove(self.spark, f"{self.snapshots_path(platform)}/upto={previous}")
 
     def apply(self, platform: str, landed_batch: DataFrame, batch_id: int) -> int:
         """Fold one batch into the state and record the report delta it causes.
 
         Safe to repeat after a failure: the delta of ``batch_id`` is computed
         and committed once, before the state changes; the state merge itself
-        is idempotent. Returns the change in the dropped-event count.
+        is idempotent. Batch ids must increase, as streaming batch ids do.
+        Returns the change in the dropped-event count.
         """
         delta_path = f"{self.deltas_path(platform)}/batch={batch_id}"
         if storage.committed(self.spark, delta_path):
@@ -181,6 +224,8 @@ class IncrementalBronze:
         compact.coalesce(1).write.mode("overwrite").parquet(delta_path)
         self._write_state(platform, merged, touched)
         rise = self.spark.read.parquet(delta_path).agg(F.sum("dropped")).first()[0]
+        if len(storage.child_dirs(self.spark, self.deltas_path(platform))) > COMPACT_AFTER:
+            self.compact(platform, batch_id)
         return int(rise or 0)
 
     def report(self) -> DataFrame:

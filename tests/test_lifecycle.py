@@ -89,3 +89,37 @@ def test_mrr_movements_bridge(spark, small):
         eom[(r.report_month, r.platform)] = eom.get((r.report_month, r.platform), 0.0) + (r.mrr_eur or 0.0)
     for r in rows:
         assert abs(eom.get((r.report_month, r.platform), 0.0) - r.closing_mrr) < 0.01 * max(1, len(eom)), r
+
+
+def test_incremental_batches_equal_full_rebuild_with_compaction(spark, tmp_path):
+    from subledger.plans import bronze as B
+    from subledger.plans import incremental as I
+    from subledger.plans import report as R
+    from subledger.schemas import FEED_B_TEXT, PAYLOADS, RATES_TEXT
+    from subledger.sources import feed_a, feed_b, rates
+    from tests import fixtures as X
+    payloads = spark.createDataFrame(X.payload_rows(X.EXAMPLE_A, per_envelope=2), PAYLOADS)
+    records = spark.createDataFrame(X.record_rows(X.EXAMPLE_B), FEED_B_TEXT)
+    rate_rows = spark.createDataFrame(X.EXAMPLE_RATES, RATES_TEXT)
+    landed_a = feed_a.land_feed_a(payloads).collect()
+    landed_b = feed_b.land_feed_b(records).collect()
+    old_limit = I.COMPACT_AFTER
+    I.COMPACT_AFTER = 2
+    try:
+        state = I.IncrementalBronze(spark, str(tmp_path / "inc"), B.bronze_rates(rates.land_rates(rate_rows)))
+        schema_a, schema_b = feed_a.land_feed_a(payloads).schema, feed_b.land_feed_b(records).schema
+        # Newest rows first, one row per batch, and one batch applied twice.
+        for i, row in enumerate(reversed(landed_a)):
+            state.apply("apfel", spark.createDataFrame([row], schema_a), i)
+        state.apply("apfel", spark.createDataFrame([landed_a[0]], schema_a), len(landed_a) - 1)
+        for i, row in enumerate(landed_b):
+            state.apply("fenster", spark.createDataFrame([row], schema_b), i)
+    finally:
+        I.COMPACT_AFTER = old_limit
+    full_events = B.bronze_events(B.bronze_feed_a(spark.createDataFrame(landed_a, schema_a)),
+                                  B.bronze_feed_b(spark.createDataFrame(landed_b, schema_b)))
+    r = B.bronze_rates(rates.land_rates(rate_rows))
+    assert_same_rows([tuple(x) for x in state.events().collect()], [tuple(x) for x in full_events.collect()], "events")
+    assert_same_rows([tuple(x) for x in state.report().collect()],
+                     [tuple(x) for x in R.monthly_report(full_events, r).collect()], "report")
+    assert state.dropped_count().first()[0] == R.dropped_record_audit(full_events, r).first()[0]
