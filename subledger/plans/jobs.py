@@ -53,18 +53,20 @@ def landed_lakehouse(spark: SparkSession, tables_dir: str, sources=SOURCES, labe
 class Layers:
     """Landed and bronze DataFrames of one set of deliveries.
 
-    Bronze comes from the lakehouse's stored bronze build when it has one,
-    else it is derived lazily from the landings.
+    Bronze comes from the lakehouse's stored bronze build when that build is
+    current for the delivered tables, else it is derived lazily from the
+    landings.
     """
 
-    def __init__(self, lh: Lakehouse):
+    def __init__(self, lh: Lakehouse, stored_bronze: bool = False):
         self.lh = lh
+        self.stored_bronze = stored_bronze
 
     def landed(self, source: str) -> DataFrame:
         return self.lh.landed(source)
 
     def _stored(self, table: str):
-        return self.lh.bronze(table) if self.lh.has_bronze() else None
+        return self.lh.bronze(table) if self.stored_bronze else None
 
     @property
     def bronze_a(self) -> DataFrame:
@@ -87,32 +89,57 @@ class Layers:
         return stored if stored is not None else B.bronze_rates(self.landed(SOURCE_RATES))
 
 
-# Landings already validated in this application, by input folder and fingerprint.
-_STAGED: dict[tuple, Lakehouse] = {}
+class _Staging:
+    """One application's validated landings of one table folder, and its bronze build."""
+
+    def __init__(self, lh: Lakehouse):
+        self.lh = lh
+        self.landed_prints: dict[str, tuple] = {}
+        self.bronze_prints: dict[str, tuple] | None = None
+
 
+# Validated landings per application and input folder.
+_STAGED: dict[tuple, _Staging] = {}
+_TABLE_OF = {SOURCE_A: PAYLOADS, SOURCE_B: RECORDS, SOURCE_RATES: RATE_ROWS}
 
-def staged(spark: SparkSession, tables_dir: str) -> Lakehouse:
-    """A lakehouse with all three deliveries landed, shared by the read-only jobs.
 
-    Landing is deterministic in its input, so analytical jobs over the same
-    delivered tables reuse one validated landing, and the bronze build made
-    from it, per application. The input files are fingerprinted (size, file
-    count, modification time); any change lands and builds them again.
+def staged_layers(spark: SparkSession, tables_dir: str, sources=SOURCES) -> Layers:
+    """Landed (and, for all three sources, bronze) tables shared by the read-only jobs.
+
+    Landing is deterministic in its input, so read-only jobs over the same
+    delivered tables reuse one validated landing per source, and one bronze
+    build made from all three, per application. Each input is fingerprinted
+    (size, file count, modification time); a changed input is landed again
+    and bronze rebuilt. Only the requested sources are landed, so a job over
+    one feed never fails on another feed's bad values.
     """
+    configure_session(spark)
     base = tables_dir.rstrip("/")
-    prints = tuple(storage.fingerprint(spark, f"{base}/{t}.parquet") for t in (PAYLOADS, RECORDS, RATE_ROWS))
-    key = (spark.sparkContext.applicationId, base, prints)
-    lh = _STAGED.get(key)
-    if lh is None or not all(storage.committed(spark, lh.landing_path(s)) for s in SOURCES):
-        lh = landed_lakehouse(spark, base, SOURCES, "staged")
-        lh.rebuild_bronze(from_layer="landing")
-        _STAGED[key] = lh
-    return lh
+    key = (spark.sparkContext.applicationId, base)
+    st = _STAGED.get(key)
+    if st is None:
+        st = _STAGED[key] = _Staging(new_lakehouse(spark, "staged"))
+    prints = {s: storage.fingerprint(spark, f"{base}/{_TABLE_OF[s]}.parquet") for s in SOURCES}
+    for s in sources:
+        if st.landed_prints.get(s) != prints[s] or not storage.committed(spark, st.lh.landing_path(s)):
+            st.landed_prints.pop(s, None)
+            land = {SOURCE_A: st.lh.land_feed_a, SOURCE_B: st.lh.land_feed_b, SOURCE_RATES: st.lh.land_rates}[s]
+            land(read_table(spark, base, _TABLE_OF[s]))
+            st.landed_prints[s] = prints[s]
+    if set(sources) == set(SOURCES) and st.bronze_prints != prints:
+        st.lh.rebuild_bronze(from_layer="landing")
+        st.bronze_prints = dict(prints)
+    return Layers(st.lh, stored_bronze=st.bronze_prints == prints)
+
+
+def staged(spark: SparkSession, tables_dir: str) -> Lakehouse:
+    """The shared lakehouse with all three sources landed and bronze built."""
+    return staged_layers(spark, tables_dir, SOURCES).lh
 
 
 def layers(spark: SparkSession, tables_dir: str, sources=SOURCES, label: str = "job") -> Layers:
-    """Landed and bronze frames of the delivered tables (from the shared validated landing)."""
-    return Layers(staged(configure_session(spark), tables_dir))
+    """Landed and bronze frames of the requested delivered tables (shared, validated)."""
+    return staged_layers(spark, tables_dir, sources)
 
 
 # ---- landing and raw -------------------------------------------------------
@@ -349,13 +376,13 @@ def ingest_validation_failures(spark: SparkSession, tables_dir: str) -> DataFram
 
 def timezone_month_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone: platform B records whose month changes when converted to UTC."""
-    staged(configure_session(spark), tables_dir)
+    staged_layers(spark, tables_dir, (SOURCE_B,))
     return Q.timezone_month_shift(read_table(spark, tables_dir, RECORDS))
 
 
 def late_event_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Platform A events delivered after their month closed, per event month."""
-    staged(configure_session(spark), tables_dir)
+    staged_layers(spark, tables_dir, (SOURCE_A,))
     delivered = feed_a.land_feed_a_with_delivery(read_table(spark, tables_dir, PAYLOADS))
     return Q.late_event_restatements(delivered)
 
