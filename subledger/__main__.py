@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from subledger.plans import jobs
 from subledger.plans.lakehouse import Lakehouse
+from subledger.plans.report import published_order
 from subledger.sources import files
 
 
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
             print("give --tables, or --payloads, --records and --rates", file=sys.stderr)
             return 2
         report = Lakehouse(spark, args.root).run(*sources, mode=args.mode, preview_rows=args.preview)
-        report.show(args.preview, truncate=False)
+        report.orderBy(*published_order(report)).show(args.preview, truncate=False)
         return 0
     fn = getattr(jobs, args.name, None)
     if fn is None or args.name.startswith("_") or not callable(fn):
