@@ -1,19 +1,20 @@
 """Churn propensity: how likely the next event of a running subscription is a cancellation.
 
-A transparent, fully distributed model: every start or renewal whose next
-event is known is a training example (label: that next event is a
-cancellation). Examples are grouped into segments by platform, tier, billing
-period, whether the payment was a start or a renewal, and how many payments
-the customer had made before (0, 1, 2-3, 4+). Each segment's cancellation
-rate is shrunk toward its platform's rate with a Beta prior of strength
-``prior_weight``, so thin segments fall back to the platform average.
-
-Scored rows are the subscriptions still running: each customer's latest
-payment whose coverage has no following event yet.
+Every start or renewal whose next event is known is a training example
+(label: that next event is a cancellation). Its features are the platform,
+plan tier, billing period, whether the payment was a start or a renewal, and
+how many events the customer had before (0, 1, 2-3, 4+). A regularised
+logistic regression from Spark MLlib is fitted on them (distributed
+training) and applied as a column expression; the scored rows are the
+subscriptions still running: each payment whose coverage has no following
+event yet.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,9 @@ from subledger.operators.sequence import next_in_sequence, rank_in_sequence
 from subledger.session import new_work_dir
 from subledger.storage import materialize
 
-SEGMENT = ["platform", "subscription_type", "renewal_period", "event_type", "tenure"]
-PRIOR_WEIGHT = 20.0
+FEATURES = ["platform", "subscription_type", "renewal_period", "event_type", "tenure"]
+# Candidate L2 penalties of the logistic regression, chosen by cross-validation.
+REGULARIZATION_GRID = (0.01, 0.1, 1.0)
 
 
 def payment_examples(events: DataFrame) -> DataFrame:
@@ -41,22 +43,78 @@ def payment_examples(events: DataFrame) -> DataFrame:
     return paid.select("*", tenure.alias("tenure"), label.alias("label"))
 
 
-def fit(examples: DataFrame, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
-    """Smoothed cancellation rate per segment (one row per segment seen in training)."""
-    labelled = examples.where(F.col("label").isNotNull())
-    base = labelled.groupBy("platform").agg(F.avg("label").alias("_base"))
-    seg = labelled.groupBy(*SEGMENT).agg(F.sum("label").alias("_cancels"), F.count(F.lit(1)).alias("support"))
-    model = seg.join(F.broadcast(base), "platform")
-    score = (F.col("_cancels") + F.lit(prior_weight) * F.col("_base")) / (F.col("support") + F.lit(prior_weight))
-    return model.select(*SEGMENT, "support", score.alias("cancel_probability"), F.col("_base").alias("base_rate"))
+def _features(examples: DataFrame) -> DataFrame:
+    return examples.select("*", *[F.coalesce(F.col(c), F.lit("unknown")).alias(f"_{c}") for c in FEATURES])
 
 
-def score(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Probability per example: its segment's rate, else its platform's base rate."""
-    base = model.groupBy("platform").agg(F.first("base_rate").alias("_platform_rate"))
-    scored = examples.join(model.drop("base_rate"), SEGMENT, "left").join(F.broadcast(base), "platform", "left")
-    return scored.withColumn("cancel_probability",
-                             F.coalesce(F.col("cancel_probability"), F.col("_platform_rate")))
+def _fit_one(labelled: DataFrame, regularization: float) -> PipelineModel:
+    raw = [f"_{c}" for c in FEATURES]
+    idx = [f"{c}_ix" for c in raw]
+    vec = [f"{c}_vec" for c in raw]
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCols=raw, outputCols=idx, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
+        VectorAssembler(inputCols=vec, outputCol="_features"),
+        LogisticRegression(featuresCol="_features", labelCol="_label", regParam=regularization,
+                           probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction"),
+    ])
+    return pipeline.fit(labelled)
+
+
+def log_loss(scored: DataFrame) -> float:
+    """Mean negative log-likelihood of ``label`` under ``cancel_probability`` (one aggregate)."""
+    p = F.least(F.greatest(F.col("cancel_probability"), F.lit(1e-6)), F.lit(1 - 1e-6))
+    y = F.col("label").cast("double")
+    return scored.agg(F.avg(-(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p)))).first()[0]
+
+
+def fit(examples: DataFrame, grid: tuple[float, ...] = REGULARIZATION_GRID, folds: int = 3) -> PipelineModel:
+    """Logistic regression of the label on the one-hot features, L2 penalty chosen by cross-validation.
+
+    Folds split by customer, so one customer's events (a reseller holds many)
+    never sit on both sides; the penalty with the lowest mean validation log
+    loss is refitted on all labelled rows.
+    """
+    labelled = _features(examples.where(F.col("label").isNotNull())).withColumn(
+        "_label", F.col("label").cast("double")).withColumn(
+        "_fold", F.pmod(F.xxhash64(F.lit("fold"), F.col("platform"), F.col("customer_uuid")), F.lit(folds)))
+    if len(grid) > 1:
+        losses = {}
+        for reg in grid:
+            total = 0.0
+            for k in range(folds):
+                model = _fit_one(labelled.where(F.col("_fold") != k), reg)
+                total += log_loss(score(labelled.where(F.col("_fold") == k), model))
+            losses[reg] = total / folds
+        best = min(grid, key=lambda r: (losses[r], r))
+    else:
+        best = grid[0]
+    return _fit_one(labelled, best)
+
+
+def score(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    """Adds ``cancel_probability`` to each example.
+
+    The fitted coefficients (one per seen category of each feature, so a
+    handful of numbers) are turned into a plain column expression - the
+    logistic function of intercept plus the coefficients of the row's
+    categories - so scoring is an ordinary projection that gives the same
+    probabilities as the fitted pipeline.
+    """
+    indexer, encoder, _, regression = model.stages
+    coefficients = regression.coefficients.toArray()
+    logit = F.lit(float(regression.intercept))
+    offset = 0
+    for c, labels, size in zip(FEATURES, indexer.labelsArray, encoder.categorySizes):
+        # Slots of one feature: its labels in index order, then (when present)
+        # the indexer's slot for unseen values; the encoder's own extra slot
+        # is the dropped last one.
+        pairs = [x for i, label in enumerate(labels) for x in (F.lit(label), F.lit(float(coefficients[offset + i])))]
+        unseen = float(coefficients[offset + len(labels)]) if size > len(labels) else 0.0
+        value = F.coalesce(F.col(c), F.lit("unknown"))
+        logit = logit + F.coalesce(F.try_element_at(F.create_map(*pairs), value), F.lit(unseen))
+        offset += size
+    return examples.withColumn("cancel_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)))
 
 
 def churn_propensity(events: DataFrame) -> DataFrame:
@@ -66,6 +124,4 @@ def churn_propensity(events: DataFrame) -> DataFrame:
     running = examples.where(F.col("next_event_type").isNull())
     out = score(running, model)
     return out.select("platform", "customer_uuid", "event_id", F.col("event_timestamp").alias("paid_at"),
-                      "subscription_type", "renewal_period", "tenure",
-                      F.coalesce(F.col("support"), F.lit(0)).cast("long").alias("segment_support"),
-                      "cancel_probability")
+                      "subscription_type", "renewal_period", "tenure", "cancel_probability")

@@ -123,3 +123,26 @@ def test_incremental_batches_equal_full_rebuild_with_compaction(spark, tmp_path)
     assert_same_rows([tuple(x) for x in state.report().collect()],
                      [tuple(x) for x in R.monthly_report(full_events, r).collect()], "report")
     assert state.dropped_count().first()[0] == R.dropped_record_audit(full_events, r).first()[0]
+
+
+def test_churn_model_beats_base_rate_on_held_out_customers(spark, medium):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from subledger.plans import churn
+    events = jobs.layers(spark, medium, label="churn-test").events
+    examples = churn.payment_examples(events).where(F.col("label").isNotNull())
+    held_out = F.abs(F.xxhash64("customer_uuid")) % 5 == 0
+    train, test = examples.where(~held_out), examples.where(held_out)
+    model = churn.fit(train)
+    scored = churn.score(test, model).select("label", "cancel_probability").collect()
+    base = train.agg(F.avg("label")).first()[0]
+
+    def loss(p, y):
+        p = min(max(p, 1e-6), 1 - 1e-6)
+        return -(y * math.log(p) + (1 - y) * math.log(1 - p))
+    model_loss = sum(loss(r.cancel_probability, r.label) for r in scored) / len(scored)
+    base_loss = sum(loss(base, r.label) for r in scored) / len(scored)
+    assert len(scored) > 100
+    assert model_loss <= base_loss
