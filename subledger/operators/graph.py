@@ -1,11 +1,11 @@
-"""Connected components of a bipartite node-to-attribute graph by label propagation.
-
-Each round, every attribute (for example an e-mail address) takes the
-smallest label of its nodes, then every node the smallest label of its
-attributes. Both steps are grouped minimums, pre-aggregated per task, so an
-attribute shared by a third of all nodes costs one partial row per task.
-Labels are written to the shared folder every round so lineage stays
-short and a lost executor recomputes one round at most.
+"""Connected components by alternating large-star and small-star steps.
+
+Each step replaces a node's edges by edges to the smallest node it knows, so
+paths shorten geometrically: a chain of a thousand nodes settles in about ten
+rounds, and there is no round limit. Both steps are a grouped minimum (pre-
+aggregated per task) joined back to the edges, so a node with a third of all
+edges never has to fit one task. Every round's edges are written to the shared
+folder, which keeps the lineage short and lets a lost executor resume there.
 """
 
 from __future__ import annotations
@@ -21,34 +21,52 @@ from subledger.storage import materialize, remove
 log = logging.getLogger(__name__)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node``, ``component``: the smallest node id reachable through shared attributes.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.select("a", "b").union(edges.select("b", "a")).toDF("u", "v")
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v")
+    smallest = down.groupBy("u").agg(F.min("v").alias("m"))
+    moved = down.join(smallest, "u").where("v > m").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return moved.union(smallest.select("u", "m")).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node``, ``component`` for every node of ``edges`` that is not the smallest of its component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``node`` and ``attr``.
-    Nodes without edges are their own component. Raises if the labels have
-    not settled after ``max_rounds`` rounds. Each round's labels are written
-    below the shared checkpoint folder; the previous round's files are
-    removed once the next round is written.
+    ``edges`` has columns ``a`` and ``b`` (any ordered type; direction, repeats
+    and self-links do not matter; rows with a NULL end are ignored). The
+    component is named by its smallest node. No edges give no rows.
     """
-    spark = nodes.sparkSession
+    spark = edges.sparkSession
     work = new_work_dir(spark, "components")
-    edges = materialize(edges.select("node", "attr").distinct(), f"{work}/edges")
-    labels = materialize(nodes.select("node").distinct().select("node", F.col("node").alias("component")),
-                         f"{work}/labels-0")
-    for round_no in range(1, max_rounds + 1):
-        attr_label = (edges.join(labels, "node").groupBy("attr")
-                      .agg(F.min("component").alias("attr_component")))
-        offer = (edges.join(attr_label, "attr").groupBy("node")
-                 .agg(F.min("attr_component").alias("offer")))
-        updated = materialize(
-            labels.join(offer, "node", "left")
-            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                    F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("_moved")),
-            f"{work}/labels-{round_no}")
-        remove(spark, f"{work}/labels-{round_no - 1}")
-        moved = updated.where("_moved").count()
-        labels = updated.drop("_moved")
-        log.info("component round %d: %d labels moved", round_no, moved)
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    current = materialize(edges.select("a", "b").where("a <> b").distinct(), f"{work}/edges-0")
+    seen, round_no = None, 0
+    while True:
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        log.info("component round %d: %d edges", round_no, state[0])
+        if tuple(state) == seen or state[0] == 0:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        seen, round_no = tuple(state), round_no + 1
+        current = materialize(_small_star(_large_star(current)), f"{work}/edges-{round_no}")
+        remove(spark, f"{work}/edges-{round_no - 1}")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node``, ``component``: the smallest node id reachable through shared attributes.
+
+    ``nodes`` has a ``node`` column; ``edges`` has ``node`` and ``attr`` (for
+    example a customer and an e-mail address). The nodes of an attribute are
+    linked to its smallest node, which keeps the links linear in the edges.
+    Nodes without edges are their own component.
+    """
+    edges = edges.select("node", "attr").where("node is not null and attr is not null").distinct()
+    hubs = edges.groupBy("attr").agg(F.min("node").alias("hub"))
+    links = edges.join(hubs, "attr").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    return (nodes.select("node").distinct().join(component_roots(links), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
