@@ -100,27 +100,27 @@ def _judge(column: pa.Array) -> pa.Array:
         names=[*names, "clean_text", "lost"])
 
 
-def judge(documents: DataFrame, text: str = "text", max_lost: float = MAX_LOST) -> DataFrame:
-    """The rows of ``documents`` with a struct column ``quality``.
+def judge(documents: DataFrame, text: str = "text", max_lost: float = MAX_LOST, into: str = "quality") -> DataFrame:
+    """The rows of ``documents`` with a struct column named by ``into``.
 
     It holds the measures, ``clean_text``, ``lost`` (share of word characters
     removed), ``base_failed`` (too few words, or over half of them repeated)
     and ``kept``. NULL and empty texts have no words, so they fail.
     """
     verdict = F.arrow_udf(_judge, f"{MEASURES}, clean_text string, lost double")
-    judged = documents.withColumn("quality", verdict(F.col(text)))
-    q = F.col("quality")
+    judged = documents.withColumn(into, verdict(F.col(text)))
+    q = F.col(into)
     failed = (q.n_words < MIN_WORDS) | (q.n_repeat_words > MAX_REPEATED * q.n_words)
-    return judged.withColumn("quality", q.withField("base_failed", failed)
+    return judged.withColumn(into, q.withField("base_failed", failed)
                              .withField("kept", ~failed & (q.lost <= max_lost)))
 
 
 def keep_clean(documents: DataFrame) -> DataFrame:
     """The documents that pass, in their own columns, with the failed lines removed from ``text``."""
-    columns = [F.col("quality.clean_text").alias("text") if c == "text"
-               else F.length("quality.clean_text").cast(documents.schema[c].dataType).alias(c) if c == "n_chars"
+    columns = [F.col("_verdict.clean_text").alias("text") if c == "text"
+               else F.length("_verdict.clean_text").cast(documents.schema[c].dataType).alias(c) if c == "n_chars"
                else F.col(f"`{c}`") for c in documents.columns]
-    return judge(documents).where("quality.kept").select(columns)
+    return judge(documents, into="_verdict").where("_verdict.kept").select(columns)
 
 
 def document_rules(spark: SparkSession, tables: str) -> DataFrame:

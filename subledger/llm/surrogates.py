@@ -229,10 +229,10 @@ def _assign_names(words: Column, key: str) -> Column:
     return F.map_from_entries(F.filter(F.aggregate(words, start, add), lambda t: t["value"].isNotNull()))
 
 
-def with_surrogates(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """The rows of ``documents`` with entities in ``text`` replaced, and a column ``n_replaced``.
+def with_surrogates(documents: DataFrame, key: str, text: str = "text", count_into: str | None = "n_replaced") -> DataFrame:
+    """The rows of ``documents`` with entities in ``text`` replaced and counted in the column ``count_into``, if named.
 
-    NULL stays NULL and an empty text stays empty, both with ``n_replaced`` 0.
+    NULL stays NULL and an empty text stays empty; both count 0.
     """
     words, names = F.col("_words"), F.col("_names")
     any_name = F.concat(F.lit(NOT_IN_WORD + "(?:"), F.array_join(F.map_keys(names), "|"), F.lit(")" + NOT_ON + "|"), F.lit(ENTITY))
@@ -245,11 +245,20 @@ def with_surrogates(documents: DataFrame, key: str, text: str = "text") -> DataF
     parts = F.split(F.col(f"`{text}`"), F.col("_pattern"), -1)
     joined = F.array_join(F.zip_with(parts, new, lambda p, e: F.concat(p, F.coalesce(e, F.lit("")))), "")
     hit = F.size("_entities") > 0
-    return (found.withColumn("n_replaced", F.when(hit, F.size("_entities")).otherwise(0))
-            .withColumn(text, F.when(hit, joined).otherwise(F.col(f"`{text}`")))
+    if count_into:
+        found = found.withColumn(count_into, F.when(hit, F.size("_entities")).otherwise(0))
+    return (found.withColumn(text, F.when(hit, joined).otherwise(F.col(f"`{text}`")))
             .drop("_words", "_names", "_pattern", "_entities"))
 
 
+def anonymise(documents: DataFrame, key: str) -> DataFrame:
+    """The documents in their own columns, with surrogates in ``text`` and ``n_chars`` brought up to date."""
+    replaced = with_surrogates(documents, key, count_into=None)
+    if "n_chars" in documents.columns:
+        replaced = replaced.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return replaced.select(*(F.col(f"`{c}`") for c in documents.columns))
+
+
 def anonymised_documents(spark: SparkSession, tables: str, key: str = "corpus-release-key") -> DataFrame:
     """Every document with its personal data and secrets replaced."""
     return with_surrogates(spark.read.parquet(f"{tables}/documents.parquet"), key)
