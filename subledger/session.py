@@ -30,17 +30,11 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that materialise tables or cut lineage write below it, because it is
-    the one location every executor can reach. It must be set on the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
+    a location every executor can reach. Where it is unset, a folder in the
+    warehouse, which executors share as well, takes its place.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
