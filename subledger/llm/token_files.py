@@ -29,7 +29,7 @@ from subledger.session import new_work_dir
 from subledger.storage import materialize
 
 # Ranks in a word and bits for each, by selector.
-SELECTORS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
+SELECTORS = ((60, 1), (20, 3), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (2, 30), (1, 60))
 ESCAPE_FROM_BITS = 15
 BLOCK_IDS = 1 << 20
 OFFSET_EVERY = 1024
@@ -40,14 +40,19 @@ END_OF_TEXT = 2
 def pack(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Simple-8b words of ``ranks`` (below 2**60) and the position at which each word starts."""
     n = len(ranks)
-    bits = np.maximum(1, np.ceil(np.log2(ranks.astype(np.float64) + 1))).astype(np.int64)
-    bits += (ranks >> bits.astype(np.uint64)) > 0
-    choice, position = np.full(n, len(SELECTORS) - 1, dtype=np.uint8), np.arange(n)
+    plain = ranks.astype(np.int32) if n and ranks.max() < 1 << 31 else ranks
+    choice = np.full(n, len(SELECTORS) - 1, dtype=np.uint8)
     for selector in range(len(SELECTORS) - 2, -1, -1):
+        # A word can take `count` ranks from here if the next one that is too wide comes later.
         count, width = SELECTORS[selector]
-        too_wide = np.where(bits > width, position, n)
-        next_wide = np.minimum.accumulate(too_wide[::-1])[::-1]
-        choice[np.minimum(next_wide, n) - position >= count] = selector
+        wide = np.flatnonzero(plain >= 1 << width) if width < 31 or plain is ranks else np.empty(0, dtype=np.int64)
+        borders = np.concatenate([[-1], wide, [n]])
+        length = np.diff(borders)
+        # Stretches without a wide rank; the ranks in them with enough room before the border get this selector.
+        long = length > count
+        first, places = borders[:-1][long] + 1, length[long] - count
+        where = np.repeat(first - np.cumsum(places) + places, places) + np.arange(places.sum())
+        choice[where] = selector
     jumps, starts, at = np.array([c for c, _ in SELECTORS])[choice].tolist(), [], 0
     while at < n:
         starts.append(at)

@@ -15,37 +15,43 @@ PIECE = re.compile(r"[ \n]*(?:[^\W_]+|(?:[^\w \n]|_)+(?:(?<=')[^\W_]+)?)|[ \n]+$
 REMEMBERED_PIECES = 1_000_000
 
 
-class WordCachingTokenizer:
-    """Byte-level BPE through the tokenizers library, asking it once for each distinct piece of text."""
+class _WholeText(Exception):
+    """A piece whose ids depend on its neighbours."""
+
+
+class WordCachingTokenizer(dict):
+    """Byte-level BPE through the tokenizers library, asking it once for each distinct piece of text.
+
+    The dictionary maps pieces to their ids as little-endian unsigned 32-bit integers.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
         self._library.encode_special_tokens = True  # a text that spells a special token is ordinary text
-        self._known: dict[str, bytes] = {}
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        found = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def _ask(self, text: str) -> bytes:
+        return np.array(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece[-1].isspace() and piece.strip(" \n"):
+            raise _WholeText  # other white space before a space would belong to one token with it
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        ids = self[piece] = self._ask(piece)
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; NULL and empty texts have none."""
-        pieces = [PIECE.findall(t) if t else [] for t in texts]
-        new = list(set().union(*pieces) - self._known.keys())
-        if len(self._known) + len(new) > REMEMBERED_PIECES:
-            self._known.clear()
-            new = list(set().union(*pieces))
-        for piece, ids in zip(new, self._ask(new)):
-            # Other white space before a space would belong to one token with it: such texts are encoded whole.
-            self._known[piece] = ids if not piece[-1].isspace() or not piece.strip(" \n") else None
-        known, encoded = self._known, []
-        for text, parts in zip(texts, pieces):
+        encoded = []
+        for text in texts:
             try:
-                encoded.append(b"".join([known[p] for p in parts]))
-            except TypeError:
-                encoded.append(self._ask([text])[0])
+                encoded.append(b"".join(map(self.__getitem__, PIECE.findall(text or ""))))
+            except _WholeText:
+                encoded.append(self._ask(text))
         return encoded
 
 
