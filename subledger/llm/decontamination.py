@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
+
 Q = 12
 EDIT_SHARE = 0.05
 BLOCK_BYTES = 16 << 20
@@ -157,6 +159,7 @@ def find_passages(documents: DataFrame, passages: DataFrame, edit_share: float =
     of about 16 MB; a larger set takes one pass over the documents for each
     block. NULL and empty texts match nothing.
     """
+    use_small_batches(documents.sparkSession)
     size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, result = int(size // BLOCK_BYTES) + 1, None
     for block in range(blocks):

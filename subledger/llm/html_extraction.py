@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
+
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -340,6 +342,7 @@ def extract(pages: list[str | None], model: BoostedTrees, together: int = 500) -
 
 def with_main_text(pages: DataFrame, column: str = "html", into: str = "text") -> DataFrame:
     """The rows of ``pages`` with the main text of ``column`` in a column ``into``."""
+    use_small_batches(pages.sparkSession)
     model = train()
 
     def texts(values: pa.Array) -> pa.Array:

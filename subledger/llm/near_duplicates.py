@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
 from subledger.llm.shingles import Shingler, similarity
 from subledger.operators.graph import component_roots
 from subledger.session import new_work_dir
@@ -174,6 +175,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     Documents without words are linked with nothing and stay. Rows without an id
     are linked like others but never name a component that has an id.
     """
+    use_small_batches(documents.sparkSession)
     work = new_work_dir(documents.sparkSession, "near-duplicates")
     rows = materialize(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _describe(words, percent)("text").alias("set"))
                        .select("doc_id", "text_hash", "set.*"), f"{work}/sets")

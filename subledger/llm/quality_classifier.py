@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
 from subledger.llm.sampling import held_out, labelled_sample
 
 LEVEL = 6
@@ -105,6 +106,7 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
 
 def score(documents: DataFrame, model: CompressionClassifier, text: str = "text") -> DataFrame:
     """The rows of ``documents`` with a column ``score`` (0 to 1, higher is better); empty texts are scored too."""
+    use_small_batches(documents.sparkSession)
     @F.arrow_udf("double")
     def probability(column: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(column.to_pylist()))

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -107,6 +109,7 @@ def judge(documents: DataFrame, text: str = "text", max_lost: float = MAX_LOST,
     removed), ``base_failed`` (too few words, or over half of them repeated)
     and ``kept``. NULL and empty texts have no words, so they fail.
     """
+    use_small_batches(documents.sparkSession)
     verdict = F.arrow_udf(_judge, f"{MEASURES}, clean_text string, lost double")
     judged = documents.withColumn(into, verdict(F.col(text)))
     q = F.col(into)

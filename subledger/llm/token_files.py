@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
 from subledger.llm.streams import open_reader, open_writer
 from subledger.llm.tokenizing import tokenizer
 from subledger.session import new_work_dir
@@ -146,6 +147,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str, end: i
             out.close()
             yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "path": [path], "ids": [total + held]})
 
+    use_small_batches(documents.sparkSession)
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return materialize(ordered.mapInArrow(write, "part long, path string, ids long"), f"{folder}/_files")
 

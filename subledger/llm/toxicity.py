@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
 from subledger.llm.sampling import held_out, labelled_sample
 
 # Insults that are voters of their own.
@@ -145,6 +146,7 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_C
 
 def score(documents: DataFrame, model: ToxicityClassifier, text: str = "text") -> DataFrame:
     """The rows of ``documents`` with a column ``score``: the probability that the whole text is toxic."""
+    use_small_batches(documents.sparkSession)
     @F.arrow_udf("double")
     def probability(column: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(column.to_pylist()))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
 from subledger.llm.streams import open_reader, open_writer
 from subledger.session import new_work_dir
 from subledger.storage import materialize
@@ -103,6 +104,7 @@ def write_archives(chunks: DataFrame, folder: str, date: str = "2026-01-01T00:00
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in done], pa.string()),
                                           pa.array([n for _, n in done], pa.int64())], names=["path", "records"])
 
+    use_small_batches(chunks.sparkSession)
     return materialize(chunks.mapInArrow(write, "path string, records long"), f"{folder}/_files")
 
 
