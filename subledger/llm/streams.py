@@ -16,10 +16,10 @@ def open_writer(path: str) -> pa.NativeFile:
     """A new file for sequential writing; its folder is created."""
     system, name = _resolve(path)
     system.create_dir(name.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(name, buffer_size=1 << 20)
+    return system.open_output_stream(name, compression=None, buffer_size=1 << 20)
 
 
 def open_reader(path: str) -> pa.NativeFile:
     """A file for sequential reading."""
     system, name = _resolve(path)
-    return system.open_input_stream(name, buffer_size=1 << 20)
+    return system.open_input_stream(name, compression=None, buffer_size=1 << 20)

@@ -132,6 +132,8 @@ class _Members:
         """Everything before ``mark``, which is skipped; empty at the end of the archive."""
         while (at := self._data.find(mark)) < 0:
             if not self._more():
+                if self._data:
+                    raise ValueError("the archive ends within a record")
                 return b""
         found, self._data = self._data[:at], self._data[at + len(mark):]
         return found
