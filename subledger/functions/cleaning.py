@@ -35,7 +35,10 @@ ZONE_ABBREVIATIONS = {
 # A decimal number as text: optional sign, digits with an optional fraction,
 # optional exponent. Rejects NaN, Infinity and Java suffixes such as 1d.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-WALL_CLOCK_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+WALL_CLOCK_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+# ISO 8601 date, with a time of at least hours and minutes and a zone where given.
+ISO_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-5][0-9]([.][0-9]{1,9})?)?"
+               r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
 DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 # Text that carries its own zone: a trailing Z or a numeric offset.
 ZONED_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
@@ -69,9 +72,10 @@ def iso_instant(raw: Column) -> Column:
     """ISO 8601 text to an instant, NULL when it does not parse.
 
     Text without a zone is read in the session zone, which the jobs pin to
-    UTC; a trailing ``Z`` or an offset is honoured.
+    UTC; a trailing ``Z`` or an offset is honoured. A time without a date, a
+    bare year and padded text are not accepted.
     """
-    return raw.try_cast("timestamp")
+    return F.when(raw.rlike(ISO_PATTERN), raw.try_cast("timestamp"))
 
 
 def strict_iso_instant(raw: Column, field: str) -> Column:

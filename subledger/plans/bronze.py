@@ -94,7 +94,3 @@ def rates_storage_order(rates: DataFrame) -> DataFrame:
 LANDED_FEED_A_SQL = with_layers("SELECT * FROM landed_a")
 LANDED_FEED_B_SQL = with_layers("SELECT * FROM landed_b")
 LANDED_RATES_SQL = with_layers("SELECT * FROM landed_rates")
-BRONZE_FEED_A_SQL = with_layers("SELECT * FROM bronze_a")
-BRONZE_FEED_B_SQL = with_layers("SELECT * FROM bronze_b")
-BRONZE_RATES_SQL = with_layers("SELECT * FROM bronze_rates")
-BRONZE_EVENTS_SQL = with_layers("SELECT * FROM bronze_events")

@@ -60,7 +60,7 @@ class IncrementalBronze:
     """Bronze state, report totals and audit below ``root``, updated batch by batch.
 
     ``buckets`` (default: the session's shuffle partition count) sets how many
-    hash buckets the kept rows are stored in; a batch rewrites the buckets its
+    hash buckets a new state stores its rows in; an existing state keeps its own; a batch rewrites the buckets its
     ids fall in.
     """
 
@@ -68,9 +68,15 @@ class IncrementalBronze:
         self.spark = configure_session(spark)
         self.root = root.rstrip("/")
         self.rates = storage.materialize(rates, f"{self.root}/rates")
-        if self.rates.count() > BROADCAST_ROW_LIMIT:
-            raise ValueError("rate table too large to pair by broadcast")
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.few_rates = self.rates.count() <= BROADCAST_ROW_LIMIT
+        self.buckets = self._stored_buckets(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _stored_buckets(self, wanted: int) -> int:
+        """The bucket count the state was created with; ``wanted`` is recorded for a new state."""
+        path = f"{self.root}/state/bucket_count"
+        if not storage.committed(self.spark, path):
+            self.spark.createDataFrame([(wanted,)], "buckets int").write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).first()["buckets"]
 
     def state_path(self, platform: str) -> str:
         return f"{self.root}/state/kept_{platform}"
@@ -147,7 +153,7 @@ class IncrementalBronze:
 
     def _totals(self, kept_rows: DataFrame, platform: str, sign: int) -> DataFrame:
         events = FEEDS[platform].normalise(kept_rows)
-        pairs = report_pairs(events, self.rates, rates_checked=True)
+        pairs = report_pairs(events, self.rates, rates_checked=self.few_rates)
         kept = F.col("effective_rate").isNotNull()
         s = F.lit(sign)
         dropped = (F.col("currency").isNotNull() & (F.col("currency") != F.lit("EUR"))

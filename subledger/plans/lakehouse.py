@@ -27,6 +27,7 @@ from subledger.plans import bronze as B
 from subledger.plans.report import dropped_record_audit, monthly_report, report_preview, warn_on_dropped
 from subledger.schemas import (
     LANDED_FEED_A, LANDED_FEED_B, LANDED_RATES, SOURCE_A, SOURCE_B, SOURCE_RATES,
+    REPORT_COLUMNS,
 )
 from subledger.session import configure_session
 from subledger.sources import feed_a, feed_b, rates
@@ -41,6 +42,7 @@ BRONZE_RATES = "bronze_exchange_rates"
 BRONZE_EVENTS = "bronze_subscriptions"
 BRONZE_TABLES = (BRONZE_A, BRONZE_B, BRONZE_RATES, BRONZE_EVENTS)
 REPORT_VIEW = "gold_cfo_report"
+REPORT_TABLE = "_report"      # the report of each build, stored beside its bronze tables
 SLOTS = ("a", "b")
 
 
@@ -78,7 +80,7 @@ class Lakehouse:
         typed = observed.select(*feed_a.typed_event_columns())
         self._write_landing(typed, SOURCE_A)
         metrics = obs.get
-        missing = feed_a.absent_keys(metrics)
+        missing = feed_a.never_delivered(payloads, feed_a.absent_keys(metrics))
         if missing:
             storage.remove(self.spark, self.landing_path(SOURCE_A))     # written by this call
             raise ValueError(f"platform A feed lacks declared keys in every element: {missing}")
@@ -137,15 +139,13 @@ class Lakehouse:
 
     # ---- bronze ------------------------------------------------------------
     def current_slot(self) -> str | None:
-        try:
-            log_df = self.spark.read.parquet(self.builds_path)
-        except Exception:  # no build committed yet
+        if not storage.exists(self.spark, self.builds_path):
             return None
-        last = log_df.orderBy(F.col("built_at").desc()).select("slot").first()
+        last = self.spark.read.parquet(self.builds_path).orderBy(F.col("built_at").desc()).select("slot").first()
         return last["slot"] if last else None
 
     def rebuild_bronze(self, from_layer: str = "raw") -> str:
-        """Rebuild the four bronze tables from all of raw (or landing) into the idle slot.
+        """Rebuild the four bronze tables and their report from all of raw (or landing) into the idle slot.
 
         Returns the slot that became current.
         """
@@ -154,7 +154,10 @@ class Lakehouse:
         slot = SLOTS[1] if current == SLOTS[0] else SLOTS[0]
 
         def write(name: str, df: DataFrame) -> DataFrame:
-            df = B.rates_storage_order(df) if name == BRONZE_RATES else B.events_storage_order(df)
+            if name == BRONZE_EVENTS:
+                df = df.repartitionByRange("event_id")      # from stored tables, so sampling the range is cheap
+            if name != REPORT_TABLE:
+                df = B.rates_storage_order(df) if name == BRONZE_RATES else B.events_storage_order(df)
             (df.withColumn("slot", F.lit(slot)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("slot")
              .parquet(self.bronze_path(name)))
@@ -162,8 +165,9 @@ class Lakehouse:
 
         a = write(BRONZE_A, B.bronze_feed_a(read(SOURCE_A)))
         b = write(BRONZE_B, B.bronze_feed_b(read(SOURCE_B)))
-        write(BRONZE_RATES, B.bronze_rates(read(SOURCE_RATES)))
-        write(BRONZE_EVENTS, B.bronze_events(a, b))     # from the stored tables, not recomputed
+        rts = write(BRONZE_RATES, B.bronze_rates(read(SOURCE_RATES)))
+        events = write(BRONZE_EVENTS, B.bronze_events(a, b))     # from the stored tables, not recomputed
+        write(REPORT_TABLE, monthly_report(events, rts))
         commit = self.spark.createDataFrame(
             [(slot, dt.datetime.now(dt.timezone.utc))], "slot string, built_at timestamp")
         commit.coalesce(1).write.mode("append").parquet(self.builds_path)
@@ -186,14 +190,16 @@ class Lakehouse:
 
     # ---- gold --------------------------------------------------------------
     def publish_report_view(self, name: str = REPORT_VIEW) -> DataFrame:
-        """Create or replace a view of the report over the current bronze build.
+        """Create or replace a catalog view of the report of the current bronze build, in published order.
 
-        The view is SQL text over the stored tables, re-resolved on every read,
-        and picks the slot from the build log at read time, so a later bronze
-        rebuild shows without re-creating the view.
+        Every rebuild stores its report beside the bronze tables and commits both
+        at once. The view picks the slot from the build log at read time, so it
+        follows later rebuilds, and it outlives the session that made it.
         """
-        self.spark.sql(report_view_sql(name, self.bronze_path(BRONZE_EVENTS),
-                                       self.bronze_path(BRONZE_RATES), self.builds_path))
+        order = ", ".join(f"{c} ASC NULLS LAST" for c in ("report_month", "platform", "country", "subscription_type"))
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {name} AS SELECT {", ".join(REPORT_COLUMNS)} FROM parquet.`{self.bronze_path(REPORT_TABLE)}`
+            WHERE slot = (SELECT max_by(slot, built_at) FROM parquet.`{self.builds_path}`) ORDER BY {order}""")
         return self.spark.table(name)
 
     def run(self, payloads: DataFrame, records: DataFrame, rate_rows: DataFrame,
@@ -238,35 +244,3 @@ class Lakehouse:
         (report.repartition("report_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("report_month").parquet(path))
         return path
-
-
-def report_view_sql(name: str, events_path: str, rates_path: str, builds_path: str) -> str:
-    """Spark SQL text of the published report view over stored bronze tables."""
-    current = f"(SELECT max_by(slot, built_at) FROM parquet.`{builds_path}`)"
-    return f"""
-CREATE OR REPLACE TEMP VIEW {name} AS
-WITH ev AS (
-  SELECT * FROM parquet.`{events_path}` WHERE slot = {current}
-), rt AS (
-  SELECT currency, date_trunc('month', date) AS rate_month, rate_to_eur
-  FROM parquet.`{rates_path}` WHERE slot = {current}
-), pairs AS (
-  SELECT ev.*, date_trunc('month', ev.event_timestamp) AS report_month,
-         CASE WHEN ev.currency = 'EUR' THEN 1.0D ELSE rt.rate_to_eur END AS effective_rate
-  FROM ev LEFT JOIN rt
-    ON ev.currency = rt.currency AND date_trunc('month', ev.event_timestamp) = rt.rate_month
-), agg AS (
-  SELECT report_month, platform, subscription_type, country_code AS country,
-         count_if(event_type = 'SUBSCRIPTION_STARTED') AS acquisitions,
-         count_if(event_type = 'SUBSCRIPTION_RENEWED') AS renewals,
-         count_if(event_type = 'SUBSCRIPTION_CANCELLED') AS cancellations,
-         sum(CASE WHEN event_type = 'SUBSCRIPTION_CANCELLED' THEN 0.0D
-                  WHEN renewal_period = 'yearly' THEN amount / 12.0D * effective_rate
-                  ELSE amount * effective_rate END) AS mrr_sum
-  FROM pairs WHERE effective_rate IS NOT NULL
-  GROUP BY report_month, platform, subscription_type, country_code
-)
-SELECT report_month, platform, subscription_type, country, acquisitions, renewals,
-       cancellations, CAST(round(CAST(mrr_sum AS DECIMAL(38,6)), 2) AS DOUBLE) AS mrr_eur
-FROM agg
-"""

@@ -110,7 +110,7 @@ def mrr_movements(events: DataFrame, rates: DataFrame) -> DataFrame:
         return events.sparkSession.createDataFrame(
             [], "report_month timestamp, platform string, customers bigint, "
                 + ", ".join(f"{m} double" for m in MOVEMENTS))
-    last_end = active.agg(F.max("month_end")).first()[0]
+    last_end = events.agg(F.max(month_bucket(F.col("event_timestamp"))) + F.expr("INTERVAL 1 MONTH")).first()[0]
     per = (active.groupBy("platform", "customer_uuid", "month_end")
            .agg(F.coalesce(F.sum("term"), F.lit(0.0)).alias("mrr")))
     first = per.groupBy("platform", "customer_uuid").agg(F.min("month_end").alias("_first"))

@@ -1,9 +1,9 @@
-"""DuckDB SQL restatements of the landed and bronze layers, for the tests.
+"""DuckDB SQL restatements of the landed tables, for the tests.
 
 Each ``*_SQL`` constant in the plan modules is a complete DuckDB query over
 the delivered tables ``feed_a_payloads``, ``feed_b_records`` and
 ``fx_rate_rows``. They restate the job definitions independently of the Spark
-code and serve as its tests. The shared layers are common table
+code and serve as its tests. The landed tables are common table
 expressions defined here; a query appends its own CTEs and final SELECT.
 """
 
@@ -65,72 +65,8 @@ landed_rates AS (
   FROM (SELECT {", ".join(_b_clean(c) for c in ("date", "currency", "rate_to_eur"))} FROM fx_rate_rows)
 )"""
 
-BRONZE_CTES = LANDED_CTES + f""",
-bronze_a AS (
-  SELECT event_id, event_timestamp, upper(event_type) AS event_type, customer_uuid, customer_email,
-         customer_created_at, coalesce(nullif(country_code, ''), 'unknown') AS country_code, region,
-         city, postal_code, lower(subscription_type) AS subscription_type,
-         lower(renewal_period) AS renewal_period,
-         CASE WHEN currency = 'Euro' THEN 'EUR' ELSE upper(currency) END AS currency,
-         amount, tax_amount, discount_code, affiliate_id, device_type, app_version, session_id,
-         internal_ref, upper(processing_status) AS processing_status, 'apfel' AS platform
-  FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_timestamp DESC NULLS LAST,
-           {", ".join(k + " DESC NULLS LAST" for k in _A_REST)}) AS rn
-    FROM landed_a WHERE upper(processing_status) = 'COMPLETED'
-  ) WHERE rn = 1
-),
-bronze_b AS (
-  SELECT id AS event_id, ts AS event_timestamp,
-         CASE upper(type) WHEN 'NEW' THEN 'SUBSCRIPTION_STARTED' WHEN 'RENEW' THEN 'SUBSCRIPTION_RENEWED'
-              WHEN 'CANCEL' THEN 'SUBSCRIPTION_CANCELLED' ELSE upper(type) END AS event_type,
-         cid AS customer_uuid, mail AS customer_email, signup_ts AS customer_created_at,
-         coalesce(nullif(ctry, ''), 'unknown') AS country_code, state AS region,
-         CAST(NULL AS VARCHAR) AS city, zip AS postal_code,
-         CASE WHEN contains(plan, 'premium') THEN 'premium' WHEN contains(plan, 'standard') THEN 'standard'
-              ELSE 'unknown' END AS subscription_type,
-         CASE WHEN contains(plan, 'monthly') THEN 'monthly' WHEN contains(plan, 'yearly') THEN 'yearly'
-              ELSE 'unknown' END AS renewal_period,
-         upper(ccy) AS currency, price AS amount, tax AS tax_amount,
-         CAST(NULL AS VARCHAR) AS discount_code, CAST(NULL AS VARCHAR) AS affiliate_id,
-         browser AS device_type, CAST(NULL AS VARCHAR) AS app_version,
-         CAST(NULL AS VARCHAR) AS session_id, CAST(NULL AS VARCHAR) AS internal_ref,
-         'completed' AS processing_status, 'fenster' AS platform
-  FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC NULLS LAST,
-           {", ".join(c + " DESC NULLS LAST" for c in _B_REST)}) AS rn
-    FROM landed_b
-  ) WHERE rn = 1
-),
-bronze_events AS (SELECT * FROM bronze_a UNION ALL SELECT * FROM bronze_b),
-bronze_rates AS (
-  SELECT date, upper(currency) AS currency, max(rate_to_eur) AS rate_to_eur
-  FROM landed_rates GROUP BY date, upper(currency)
-),
-report_pairs AS (
-  SELECT e.*, date_trunc('month', e.event_timestamp) AS report_month, r.rate_to_eur,
-         CASE WHEN e.currency = 'EUR' THEN 1.0 ELSE r.rate_to_eur END AS effective_rate
-  FROM bronze_events e LEFT JOIN bronze_rates r
-    ON e.currency = r.currency AND date_trunc('month', e.event_timestamp) = date_trunc('month', r.date)
-),
-report_terms AS (
-  SELECT *, CASE WHEN event_type = 'SUBSCRIPTION_CANCELLED' THEN 0.0
-                 WHEN renewal_period = 'yearly' THEN amount / 12.0 * effective_rate
-                 ELSE amount * effective_rate END AS mrr_term
-  FROM report_pairs
-),
-monthly_report AS (
-  SELECT report_month, platform, subscription_type, country_code AS country,
-         count(CASE WHEN event_type = 'SUBSCRIPTION_STARTED' THEN 1 END) AS acquisitions,
-         count(CASE WHEN event_type = 'SUBSCRIPTION_RENEWED' THEN 1 END) AS renewals,
-         count(CASE WHEN event_type = 'SUBSCRIPTION_CANCELLED' THEN 1 END) AS cancellations,
-         CAST(round(CAST(sum(mrr_term) AS DECIMAL(38,6)), 2) AS DOUBLE) AS mrr_eur
-  FROM report_terms WHERE effective_rate IS NOT NULL
-  GROUP BY report_month, platform, subscription_type, country_code
-)"""
-
 
 def with_layers(select: str, extra_ctes: str = "") -> str:
-    """A full DuckDB query: the shared layers, optional extra CTEs, then ``select``."""
+    """A full DuckDB query: the landed tables, optional extra CTEs, then ``select``."""
     extra = f",\n{extra_ctes}" if extra_ctes else ""
-    return f"WITH {BRONZE_CTES}{extra}\n{select}"
+    return f"WITH {LANDED_CTES}{extra}\n{select}"

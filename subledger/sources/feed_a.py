@@ -78,12 +78,17 @@ def key_presence() -> list[Column]:
 
 
 def absent_keys(metrics: dict) -> list[str]:
-    """Declared keys that no element of a non-empty feed carries."""
+    """Declared keys without a value in any element of a non-empty feed."""
     if not metrics.get("_rows"):
         return []
     return [k for k in FEED_A_KEYS if metrics.get(k, 0) == 0]
 
 
+def never_delivered(payloads: DataFrame, keys: list[str]) -> list[str]:
+    """Those of ``keys`` that no envelope spells out, not even with a JSON null."""
+    return [k for k in keys if payloads.where(F.col("body").rlike(f'"{k}"\\s*:')).isEmpty()]
+
+
 def element_variants(payloads: DataFrame) -> DataFrame:
     """One row per element of ``events`` as a semi-structured VARIANT value.
 

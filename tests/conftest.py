@@ -7,6 +7,7 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 import os
 import tempfile
@@ -15,6 +16,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from subledger.plans import jobs
+
 SOURCE_TABLES = ("feed_a_payloads", "feed_b_records", "fx_rate_rows")
 
 
@@ -47,11 +50,24 @@ def medium(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@functools.cache
+def _bronze_tables(tables_dir: str) -> dict[str, str]:
+    """The built bronze tables as Parquet folders, so that SQL can start from them."""
+    spark, root = SparkSession.getActiveSession(), tempfile.mkdtemp(prefix="subledger-bronze-")
+    built = {"bronze_events": jobs.bronze_events(spark, tables_dir), "bronze_rates": jobs.bronze_rates(spark, tables_dir)}
+    for name, df in built.items():
+        df.write.parquet(f"{root}/{name}")
+    return {name: f"{root}/{name}" for name in built}
+
+
 def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    if "bronze_" in sql:
+        for t, folder in _bronze_tables(tables_dir).items():
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 

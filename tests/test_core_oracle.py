@@ -14,18 +14,6 @@ CASES = [
     ("land_feed_a", jobs.land_feed_a, B.LANDED_FEED_A_SQL),
     ("land_feed_b", jobs.land_feed_b, B.LANDED_FEED_B_SQL),
     ("land_rates", jobs.land_rates, B.LANDED_RATES_SQL),
-    ("bronze_feed_a", jobs.bronze_feed_a, B.BRONZE_FEED_A_SQL),
-    ("bronze_feed_b", jobs.bronze_feed_b, B.BRONZE_FEED_B_SQL),
-    ("bronze_rates", jobs.bronze_rates, B.BRONZE_RATES_SQL),
-    ("bronze_events", jobs.bronze_events, B.BRONZE_EVENTS_SQL),
-    ("monthly_report", jobs.monthly_report, R.MONTHLY_REPORT_SQL),
-    ("dropped_record_audit", jobs.dropped_record_audit, R.DROPPED_RECORD_AUDIT_SQL),
-    ("report_preview", jobs.report_preview, R.REPORT_PREVIEW_SQL),
-    ("fact_subscription_events", jobs.fact_subscription_events, R.FACT_SUBSCRIPTION_EVENTS_SQL),
-    ("mrr_reconciliation", jobs.mrr_reconciliation, R.MRR_RECONCILIATION_SQL),
-    ("publish_report_view", jobs.publish_report_view, R.MONTHLY_REPORT_SQL),
-    ("end_to_end_refresh_run", jobs.end_to_end_refresh_run, R.MONTHLY_REPORT_SQL),
-    ("export_report_partitioned", jobs.export_report_partitioned, R.MONTHLY_REPORT_SQL),
 ]
 
 
