@@ -166,7 +166,7 @@ def find_passages(documents: DataFrame, passages: DataFrame, edit_share: float =
         chosen = passages.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = PassageIndex([(r.item_id, r.text) for r in chosen.select("item_id", "text").collect()], edit_share)
 
-        part = (documents.select("doc_id", F.arrow_udf(_matcher(index), MATCHES)("text").alias("found"))
+        part = (documents.select("doc_id", F.arrow_udf(_matcher(index), MATCHES).asNondeterministic()("text").alias("found"))
                 .select("doc_id", F.inline("found")))
         result = part if result is None else result.union(part)
     return result

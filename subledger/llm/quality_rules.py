@@ -110,7 +110,8 @@ def judge(documents: DataFrame, text: str = "text", max_lost: float = MAX_LOST,
     and ``kept``. NULL and empty texts have no words, so they fail.
     """
     use_small_batches(documents.sparkSession)
-    verdict = F.arrow_udf(_judge, f"{MEASURES}, clean_text string, lost double")
+    # Declared nondeterministic so that a filter on the verdict does not judge every text a second time.
+    verdict = F.arrow_udf(_judge, f"{MEASURES}, clean_text string, lost double").asNondeterministic()
     judged = documents.withColumn(into, verdict(F.col(text)))
     q = F.col(into)
     failed = (q.n_words < MIN_WORDS) | (q.n_repeat_words > MAX_REPEATED * q.n_words)
