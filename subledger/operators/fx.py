@@ -32,6 +32,16 @@ def monthly_rates(rates: DataFrame) -> DataFrame:
     )
 
 
+def with_month_rate(rows: DataFrame, rates: DataFrame, time: str) -> DataFrame:
+    """Each row once, with ``month_rate``: 1.0 for EUR, else the highest rate of its currency in the month of ``time``."""
+    best = (monthly_rates(rates).where(F.col("rate_to_eur").isNotNull())
+            .groupBy("rate_currency", "rate_month").agg(F.max("rate_to_eur").alias("_rate")))
+    priced = rows.join(bounded_broadcast(best), (F.col("currency") == F.col("rate_currency"))
+                       & (month_bucket(F.col(time)) == F.col("rate_month")), "left")
+    rate = F.when(F.col("currency") == F.lit("EUR"), F.lit(1.0)).otherwise(F.col("_rate"))
+    return priced.withColumn("month_rate", rate).drop("rate_currency", "rate_month", "_rate")
+
+
 def pair_with_rates(events: DataFrame, rates: DataFrame, fold_case: bool = False,
                     rates_checked: bool = False) -> DataFrame:
     """Each event with every rate row of its currency and UTC month, or one NULL-rate pair.

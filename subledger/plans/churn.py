@@ -6,8 +6,8 @@ plan tier, billing period, whether the payment was a start or a renewal, and
 how many events the customer had before (0, 1, 2-3, 4+). A regularised
 logistic regression from Spark MLlib is fitted on them (distributed
 training) and applied as a column expression; the scored rows are the
-subscriptions still running: each payment whose coverage has no following
-event yet.
+subscriptions still running at the latest event time: each payment that covers
+it and has no following event yet.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.canonical import CANCELLED, RENEWED, STARTED
 from subledger.operators.sequence import next_in_sequence, rank_in_sequence
+from subledger.plans.lifecycle import paid_until
 from subledger.session import new_work_dir
 from subledger.storage import materialize
 
@@ -38,8 +39,8 @@ def payment_examples(events: DataFrame) -> DataFrame:
     prior_events = F.col("position") - 1
     tenure = (F.when(prior_events <= 0, F.lit("0")).when(prior_events == 1, F.lit("1"))
               .when(prior_events <= 3, F.lit("2-3")).otherwise(F.lit("4+")))
-    label = F.when(F.col("next_event_type").isNotNull(),
-                   (F.col("next_event_type") == F.lit(CANCELLED)).cast("int"))
+    label = F.when(F.col("next_event_timestamp").isNotNull(),
+                   F.col("next_event_type").eqNullSafe(F.lit(CANCELLED)).cast("int"))
     return paid.select("*", tenure.alias("tenure"), label.alias("label"))
 
 
@@ -117,11 +118,16 @@ def score(examples: DataFrame, model: PipelineModel) -> DataFrame:
     return examples.withColumn("cancel_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)))
 
 
+def running_subscriptions(examples: DataFrame, events: DataFrame) -> DataFrame:
+    """The payments without a later event whose paid period reaches past the latest time of ``events``."""
+    latest = events.agg(F.max("event_timestamp")).first()[0]
+    return examples.where(F.col("next_event_timestamp").isNull() & (paid_until() > F.lit(latest).cast("timestamp")))
+
+
 def churn_propensity(events: DataFrame) -> DataFrame:
     """Running subscriptions with their probability that the next event is a cancellation."""
     examples = materialize(payment_examples(events), f"{new_work_dir(events.sparkSession, 'churn')}/examples")
     model = fit(examples)
-    running = examples.where(F.col("next_event_type").isNull())
-    out = score(running, model)
+    out = score(running_subscriptions(examples, events), model)
     return out.select("platform", "customer_uuid", "event_id", F.col("event_timestamp").alias("paid_at"),
                       "subscription_type", "renewal_period", "tenure", "cancel_probability")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from subledger.plans import bronze as B
 from subledger.plans import dims as D
 from subledger.plans import lifecycle as L
+from subledger.plans import money as M
 from subledger.plans import profiling as P
 from subledger.plans import quality as Q
 from subledger.plans import report as R
@@ -28,6 +29,7 @@ from subledger.session import configure_session, new_work_dir
 from subledger.sources import feed_a
 
 PAYLOADS, RECORDS, RATE_ROWS = "feed_a_payloads", "feed_b_records", "fx_rate_rows"
+REFUND_NOTICES = "refund_notices"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -192,24 +194,36 @@ def _built(spark: SparkSession, tables_dir: str, label: str) -> Lakehouse:
     return staged(configure_session(spark), tables_dir)
 
 
+def _raw_lakehouse(spark: SparkSession, tables_dir: str, sources: tuple[str, ...]) -> Lakehouse:
+    """A fresh lakehouse with only the given sources landed and loaded, so other feeds cannot fail the job."""
+    lh = landed_lakehouse(spark, tables_dir, sources, "bronze")
+    lh.load_raw("refresh", sources)
+    return lh
+
+
 def bronze_feed_a(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored canonical platform A events."""
-    return _built(spark, tables_dir, "bronze").bronze(BRONZE_A)
+    """Canonical platform A events, rebuilt from raw and stored."""
+    lh = _raw_lakehouse(spark, tables_dir, (SOURCE_A,))
+    return _stored(lh, B.events_storage_order(B.bronze_feed_a(lh.raw(SOURCE_A))), BRONZE_A, "bronze")
 
 
 def bronze_feed_b(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored canonical platform B events."""
-    return _built(spark, tables_dir, "bronze").bronze(BRONZE_B)
+    """Canonical platform B events, rebuilt from raw and stored."""
+    lh = _raw_lakehouse(spark, tables_dir, (SOURCE_B,))
+    return _stored(lh, B.events_storage_order(B.bronze_feed_b(lh.raw(SOURCE_B))), BRONZE_B, "bronze")
 
 
 def bronze_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored clean rate table."""
-    return _built(spark, tables_dir, "bronze").bronze(BRONZE_RATES)
+    """Clean rate table, rebuilt from raw and stored."""
+    lh = _raw_lakehouse(spark, tables_dir, (SOURCE_RATES,))
+    return _stored(lh, B.rates_storage_order(B.bronze_rates(lh.raw(SOURCE_RATES))), BRONZE_RATES, "bronze")
 
 
 def bronze_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored unified event table of both platforms."""
-    return _built(spark, tables_dir, "bronze").bronze(BRONZE_EVENTS)
+    """Unified event table of both platforms; all four bronze tables are rebuilt from raw."""
+    lh = _raw_lakehouse(spark, tables_dir, SOURCES)
+    lh.rebuild_bronze()
+    return lh.bronze(BRONZE_EVENTS)
 
 
 # ---- report ----------------------------------------------------------------
@@ -273,9 +287,9 @@ def mrr_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.mrr_reconciliation(lay.events, lay.rates)
 
 
-def _stored(lh: Lakehouse, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as table ``name`` below the lakehouse's gold folder and read it back."""
-    path = f"{lh.root}/gold/{name}"
+def _stored(lh: Lakehouse, df: DataFrame, name: str, layer: str = "gold") -> DataFrame:
+    """Write ``df`` as table ``name`` of a layer of the lakehouse and read it back."""
+    path = f"{lh.root}/{layer}/{name}"
     df.write.mode("overwrite").parquet(path)
     return lh.spark.read.parquet(path)
 
@@ -538,3 +552,23 @@ def mrr_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly MRR bridge per platform: opening, new, reactivation, expansion, contraction, churn, closing."""
     lay = layers(spark, tables_dir, label="mrr-movements")
     return L.mrr_movements(lay.events, lay.rates)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-payment month's customers still paying N months later."""
+    return L.cohort_retention(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "retention").events)
+
+
+# ---- tax and refunds -------------------------------------------------------
+
+def tax_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax collected per month and country in EUR."""
+    lay = layers(spark, tables_dir, label="tax")
+    return M.tax_report(lay.events, lay.rates)
+
+
+def refund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds per month, platform and currency; each refund's reversed payments are stored."""
+    lay = layers(spark, tables_dir, label="refunds")
+    pairs = M.refunded_payments(lay.events, lay.rates, read_table(spark, tables_dir, REFUND_NOTICES))
+    return M.refund_report(lay.events, lay.rates, _stored(lay.lh, pairs, "refunded_payments"))

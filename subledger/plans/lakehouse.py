@@ -117,7 +117,7 @@ class Lakehouse:
         return self.spark.read.schema(LANDED_SCHEMAS[source]).parquet(path)
 
     # ---- raw ---------------------------------------------------------------
-    def load_raw(self, mode: str = "refresh") -> DataFrame:
+    def load_raw(self, mode: str = "refresh", sources: tuple[str, ...] = SOURCES) -> DataFrame:
         """Append (``append``) or replace (``refresh``) each raw table with its landing.
 
         Every landing is resolved first, so a missing landing fails before any
@@ -125,16 +125,16 @@ class Lakehouse:
         """
         if mode not in ("append", "refresh"):
             raise ValueError(f"unknown load mode {mode!r}")
-        frames = {s: self.landed(s) for s in SOURCES}
+        frames = {s: self.landed(s) for s in sources}
         for s, df in frames.items():
             df.write.mode("append" if mode == "append" else "overwrite").parquet(self.raw_path(s))
-        return self.raw_sizes()
+        return self.raw_sizes(sources)
 
     def raw(self, source: str) -> DataFrame:
         return self.spark.read.schema(LANDED_SCHEMAS[source]).parquet(self.raw_path(source))
 
-    def raw_sizes(self) -> DataFrame:
-        sizes = [(f"raw_{s}", self.raw(s).count()) for s in SOURCES]
+    def raw_sizes(self, sources: tuple[str, ...] = SOURCES) -> DataFrame:
+        sizes = [(f"raw_{s}", self.raw(s).count()) for s in sources]
         return self.spark.createDataFrame(sizes, "table_name string, rows bigint")
 
     # ---- bronze ------------------------------------------------------------

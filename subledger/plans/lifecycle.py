@@ -7,14 +7,22 @@ subscriptions active at each month end, where each payment covers one month
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.canonical import RENEWED, STARTED, month_bucket, round_money
-from subledger.operators.fx import bounded_broadcast
+from subledger.operators.fx import with_month_rate
 from subledger.operators.graph import connected_components
 from subledger.operators.sequence import next_in_sequence
 from subledger.plans.oracle import with_layers
+from subledger.session import new_work_dir
+from subledger.storage import materialize
+
+
+def paid_until() -> Column:
+    """End of the period a start or renewal pays for: a year for yearly plans, else a month."""
+    months = F.when(F.col("renewal_period") == F.lit("yearly"), F.lit(12)).otherwise(F.lit(1))
+    return F.col("event_timestamp") + F.make_ym_interval(F.lit(0), months)
 
 
 def subscription_coverage_intervals(events: DataFrame, detail: bool = False) -> DataFrame:
@@ -23,10 +31,8 @@ def subscription_coverage_intervals(events: DataFrame, detail: bool = False) ->
     seq = next_in_sequence(known, ["platform", "customer_uuid"], "event_timestamp", "event_id",
                            ["event_timestamp", "event_type"])
     paid = seq.where(F.col("event_type").isin(STARTED, RENEWED))
-    months = F.when(F.col("renewal_period") == F.lit("yearly"), F.lit(12)).otherwise(F.lit(1))
-    period_end = F.col("event_timestamp") + F.make_ym_interval(F.lit(0), months)
     out = paid.select(
-        "*", F.col("event_timestamp").alias("covered_from"), period_end.alias("period_end"),
+        "*", F.col("event_timestamp").alias("covered_from"), paid_until().alias("period_end"),
         F.col("next_event_timestamp").alias("next_event_at"))
     out = out.withColumn("covered_until", F.least("period_end", "next_event_at"))
     expired = F.col("next_event_at").isNull() | (F.col("next_event_at") >= F.col("period_end"))
@@ -38,6 +44,16 @@ def subscription_coverage_intervals(events: DataFrame, detail: bool = False) ->
     return out.select(*cols)
 
 
+def at_month_ends(intervals: DataFrame) -> DataFrame:
+    """Each interval once per ``month_end`` (first instant of the next month) that it covers: at most 13 times."""
+    start = month_bucket(F.col("covered_from")) + F.expr("INTERVAL 1 MONTH")
+    stop = month_bucket(F.col("covered_until"))
+    ends = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))) \
+        .otherwise(F.array().cast("array<timestamp>"))
+    return (intervals.select("*", F.explode(ends).alias("month_end"))
+            .where((F.col("month_end") > F.col("covered_from")) & (F.col("month_end") < F.col("covered_until"))))
+
+
 def active_at_month_ends(events: DataFrame, rates: DataFrame) -> DataFrame | None:
     """Each coverage interval once per month end it is active at, with its EUR monthly amount.
 
@@ -53,25 +69,12 @@ def active_at_month_ends(events: DataFrame, rates: DataFrame) -> DataFrame | Non
         return None
     first_end = F.lit(bounds["lo"]).cast("timestamp") + F.expr("INTERVAL 1 MONTH")
     last_end = F.lit(bounds["hi"]).cast("timestamp") + F.expr("INTERVAL 1 MONTH")
-    intervals = subscription_coverage_intervals(events, detail=True)
-    start = month_bucket(F.col("covered_from")) + F.expr("INTERVAL 1 MONTH")
-    stop = month_bucket(F.col("covered_until"))
-    ends = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))) \
-        .otherwise(F.array().cast("array<timestamp>"))
-    active = (intervals.select("*", F.explode(ends).alias("month_end"))
-              .where((F.col("month_end") > F.col("covered_from")) & (F.col("month_end") < F.col("covered_until"))
-                     & (F.col("month_end") >= first_end) & (F.col("month_end") <= last_end)))
-    best = (rates.where(F.col("rate_to_eur").isNotNull())
-            .groupBy(F.col("currency").alias("_ccy"), month_bucket(F.col("date")).alias("_m"))
-            .agg(F.max("rate_to_eur").alias("_rate")))
-    dated = active.withColumn("_em", month_bucket(F.col("covered_from")))
-    priced = dated.join(bounded_broadcast(best),
-                        (F.col("currency") == F.col("_ccy")) & (F.col("_em") == F.col("_m")), "left")
-    rate = F.when(F.col("currency") == F.lit("EUR"), F.lit(1.0)).otherwise(F.col("_rate"))
-    priced = priced.withColumn("_r", rate).where(F.col("_r").isNotNull())
-    term = F.when(F.col("renewal_period") == F.lit("yearly"), F.col("amount") / F.lit(12.0) * F.col("_r")) \
-        .otherwise(F.col("amount") * F.col("_r"))
-    return priced.withColumn("term", term).drop("_ccy", "_m", "_em", "_rate", "_r")
+    active = (at_month_ends(subscription_coverage_intervals(events, detail=True))
+              .where((F.col("month_end") >= first_end) & (F.col("month_end") <= last_end)))
+    priced = with_month_rate(active, rates, "covered_from").where(F.col("month_rate").isNotNull())
+    term = F.when(F.col("renewal_period") == F.lit("yearly"), F.col("amount") / F.lit(12.0) * F.col("month_rate")) \
+        .otherwise(F.col("amount") * F.col("month_rate"))
+    return priced.withColumn("term", term).drop("month_rate")
 
 
 def end_of_month_mrr(events: DataFrame, rates: DataFrame) -> DataFrame:
@@ -87,6 +90,29 @@ def end_of_month_mrr(events: DataFrame, rates: DataFrame) -> DataFrame:
                       round_money(F.col("_mrr")).alias("mrr_eur"))
 
 
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Per month of first payment and months since: how many of its customers are covered at that month's end.
+
+    Every cohort has a row for each month up to the latest event month, also
+    when nobody pays any more. Customers who lapse and return count again.
+    """
+    latest = events.agg(F.max(month_bucket(F.col("event_timestamp")))).first()[0]
+    customer = ["platform", "customer_uuid"]
+    spans = materialize(subscription_coverage_intervals(events).select(*customer, "covered_from", "covered_until"),
+                        f"{new_work_dir(events.sparkSession, 'retention')}/spans")
+    cohorts = spans.groupBy(*customer).agg(month_bucket(F.min("covered_from")).alias("cohort_month"))
+    age = F.months_between(F.lit(latest).cast("timestamp"), F.col("cohort_month")).cast("int")
+    months = (cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+              .select("*", F.explode(F.sequence(F.lit(0), age)).alias("months_later")))
+    covered = at_month_ends(spans).select(*customer, "month_end").distinct().join(cohorts, customer)
+    later = F.months_between("month_end", "cohort_month").cast("int") - 1
+    paying = covered.groupBy("cohort_month", later.alias("months_later")).agg(F.count(F.lit(1)).alias("_paying"))
+    still = F.coalesce("_paying", F.lit(0))
+    return months.join(paying, ["cohort_month", "months_later"], "left").select(
+        "cohort_month", "months_later", "cohort_size", still.alias("still_paying"),
+        (still / F.col("cohort_size")).alias("retention"))
+
+
 MOVEMENTS = ["opening_mrr", "new_mrr", "reactivation_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr",
              "closing_mrr"]
 
