@@ -43,7 +43,7 @@ PATTERNS = {
 
 # A cheap test of where an entity can start: at the start of a run of characters that has a digit, an at sign
 # or the prefix of a key. It spares the patterns nearly all positions of ordinary prose.
-START = r"(?<![^\s\p{Punct}])(?=[^\s@0-9]{0,64}[@0-9]|AKIA|ASIA|gh[pousr]_|sk-|xox)"
+START = NOT_IN_WORD + r"(?=[^\s@0-9]{0,64}[@0-9]|AKIA|ASIA|gh[pousr]_|sk-|xox)"
 ENTITY = START + "(?:" + "|".join(PATTERNS.values()) + ")"
 
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Г-жа")

@@ -57,6 +57,13 @@ def test_number_permutation_has_no_collisions(spark):
     assert surrogates.with_surrogates(calls, "key").select("text").distinct().count() == 2000
 
 
+@pytest.mark.parametrize("before", ["“", "«", "—", "\u00a0", "："])
+def test_entities_are_found_after_any_punctuation_or_space(spark, before):
+    private = ["jan@mail.example", "+49 30 5550 1234", "4111 1111 1111 1111", "10.2.3.4", "AKIA" + "Q7" * 8]
+    rows = surrogates.with_surrogates(documents(spark, [f"Here{before}{p}" for p in private]), "key").orderBy("doc_id").collect()
+    assert [(r.n_replaced, r.text.startswith(f"Here{before}"), p in r.text) for r, p in zip(rows, private)] == [(1, True, False)] * 5
+
+
 def test_near_duplicates_group_chains_and_copies(spark):
     base = " ".join(WORDS)
     close, closer = base.replace("word5 ", "other "), base.replace("word5 ", "other ").replace("word300 ", "next ")
