@@ -33,7 +33,7 @@ PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}_%+-][\p{L}\p{N}._%+-]{0,63}@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "iban": NOT_IN_WORD + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?<=[A-Z]{2}\d{2}.{11,34})" + NOT_ON,
     "access_key": NOT_IN_WORD + r"(?:AKIA|ASIA)[A-Z0-9]{16}" + NOT_ON,
-    "secret": NOT_IN_WORD + r"(?:[0-9a-f]{32,128}|(?:gh[pousr]_|sk-|xox[abp]-)[A-Za-z0-9_-]{16,120})" + NOT_ON,
+    "secret": NOT_IN_WORD + r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:gh[pousr]_|sk-|xox[abp]-)[A-Za-z0-9_-]{16,120})" + NOT_ON,
     "ip": r"(?<![\p{L}\p{N}.])" + OCTET + r"(?:\." + OCTET + r"){3}(?![\p{L}\p{N}]|\.\d)",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
@@ -178,12 +178,18 @@ def _in_alphabet(e: Column, key: str, kept: Column) -> Column:
         F.transform(F.sequence(F.lit(1), F.length(e)), lambda i: at(i, digest)), ""))
 
 
+def _hex(e: Column, key: str) -> Column:
+    """Lower-case hexadecimal digits, as many as in ``e`` and the same for either case of it."""
+    return F.substr(_hash(key, "hex", F.lower(e)), F.lit(1), F.length(e))
+
+
 def _replace(e: Column, key: str) -> Column:
     """The surrogate of one entity that is not part of a name."""
     is_a = lambda kind: e.rlike("^(?:" + PATTERNS[kind] + ")$")
     return (F.when(e.contains("@"), _email(e, key))
             .when(is_a("access_key"), _in_alphabet(e, key, F.lit(4)))
-            .when(e.rlike("^[0-9a-f]{32,128}$") & ~e.rlike("^[0-9]+$"), F.substr(_hash(key, "hex", e), F.lit(1), F.length(e)))
+            .when(e.rlike("^[0-9a-f]{32,128}$") & ~e.rlike("^[0-9]+$"), _hex(e, key))
+            .when(e.rlike("^[0-9A-F]{32,128}$") & ~e.rlike("^[0-9]+$"), F.upper(_hex(e, key)))
             .when(is_a("iban"), _in_alphabet(e, key, F.lit(2)))
             .when(is_a("ip"), _ip(e, key))
             .when(is_a("ssn"), _bound(_new_digits(_digits_only(e), key, F.lit("ssn")), lambda d: _refill(e, d)))

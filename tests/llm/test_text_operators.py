@@ -64,6 +64,15 @@ def test_entities_are_found_after_any_punctuation_or_space(spark, before):
     assert [(r.n_replaced, r.text.startswith(f"Here{before}"), p in r.text) for r, p in zip(rows, private)] == [(1, True, False)] * 5
 
 
+def test_hexadecimal_secrets_keep_their_case(spark):
+    secrets = ["9233A8EC" * 5, "AB12" * 8, "9233a8ec" * 5]
+    rows = surrogates.with_surrogates(documents(spark, [f'TOKEN = "{s}"' for s in secrets]), "key").orderBy("doc_id").collect()
+    upper, short, lower = (r.text.split('"')[1] for r in rows)
+    assert upper == lower.upper() and lower == lower.lower() and short == short.upper()
+    assert [len(upper), len(short)] == [40, 32] and not {upper, short, lower} & set(secrets)
+    assert not set(upper + short) - set("0123456789ABCDEF")
+
+
 def test_near_duplicates_group_chains_and_copies(spark):
     base = " ".join(WORDS)
     close, closer = base.replace("word5 ", "other "), base.replace("word5 ", "other ").replace("word300 ", "next ")
