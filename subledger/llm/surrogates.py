@@ -221,13 +221,14 @@ def _candidate(w: Column, tried: Column, key: str) -> Column:
     return reduce(lambda c, o: c.when(*o), options[1:], F.when(*options[0]))
 
 
-def _assign_names(words: Column, key: str) -> Column:
-    """Map from each word to its surrogate: no two words share one, and none is a word of the names."""
-    originals = F.transform(words, lambda w: w["word"])
+def _assign_names(words: Column, text: Column, key: str) -> Column:
+    """Map from each word to its surrogate: no two words share one, and none is a word of the text."""
+    def in_text(c: Column) -> Column:
+        return text.contains(c) & F.regexp_like(text, F.concat(F.lit(NOT_IN_WORD), c, F.lit(NOT_ON)))
 
     def add(taken: Column, w: Column) -> Column:
         free = F.filter(F.transform(F.sequence(F.lit(0), F.lit(TRIES)), lambda i: _candidate(w, i, key)),
-                        lambda c: ~F.array_contains(originals, c) & ~F.exists(taken, lambda t: t["value"] == c))
+                        lambda c: ~F.exists(taken, lambda t: t["value"] == c) & ~in_text(c))
         return F.when(F.exists(taken, lambda t: t["key"] == w["word"]), taken).otherwise(F.concat(
             taken, F.array(F.struct(w["word"].alias("key"), F.try_element_at(free, F.lit(1)).alias("value")))))
 
@@ -244,7 +245,7 @@ def with_surrogates(documents: DataFrame, key: str, text: str = "text", count_in
     any_name = F.concat(F.lit(NOT_IN_WORD + "(?:"), F.array_join(F.map_keys(names), "|"), F.lit(")" + NOT_ON + "|"), F.lit(ENTITY))
     suspect = F.col(f"`{text}`").rlike(r"[0-9]|@|AKIA|ASIA|gh[pousr]_|sk-|xox") | (F.size(names) > 0)
     found = (documents.withColumn("_words", F.when(F.col(f"`{text}`").rlike(PERSON), _name_words(F.col(f"`{text}`"))))
-             .withColumn("_names", F.when(F.size(words) > 0, _assign_names(words, key)))
+             .withColumn("_names", F.when(F.size(words) > 0, _assign_names(words, F.col(f"`{text}`"), key)))
              .withColumn("_pattern", F.when(F.size(names) > 0, any_name).otherwise(F.lit(ENTITY)))
              .withColumn("_entities", F.when(suspect, F.regexp_extract_all(F.col(f"`{text}`"), F.col("_pattern"), F.lit(0)))))
     new = F.transform(F.col("_entities"), lambda e: F.coalesce(F.try_element_at(names, e), _replace(e, key)))

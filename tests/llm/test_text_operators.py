@@ -73,6 +73,13 @@ def test_hexadecimal_secrets_keep_their_case(spark):
     assert not set(upper + short) - set("0123456789ABCDEF")
 
 
+def test_surrogate_names_are_not_those_of_others_in_the_text(spark):
+    others = surrogates.GIVEN["f", "latin"].replace(" ", ", ")
+    row = surrogates.with_surrogates(documents(spark, [f"Mrs Anna Schmidt met {others}."]), "key").first()
+    assert row.text.endswith(f" met {others}.") and row.n_replaced == 2
+    assert row.text.split()[1] not in ["Anna", *others.split(", ")]
+
+
 def test_near_duplicates_group_chains_and_copies(spark):
     base = " ".join(WORDS)
     close, closer = base.replace("word5 ", "other "), base.replace("word5 ", "other ").replace("word300 ", "next ")
