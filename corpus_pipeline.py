@@ -38,7 +38,7 @@ def replace_personal_data(spark: SparkSession, documents: DataFrame, tables: str
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Place every document in length buckets and batches."""
-    return packing.pack(documents)
+    return packing.pack_tokens(documents)
 
 
 STAGES = [

@@ -7,10 +7,18 @@ one bucket then hold as many sequences as the token budget allows.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from subledger.llm.batches import use_small_batches
+from subledger.llm.tokenizing import tokenizer
+from subledger.session import new_work_dir
+from subledger.storage import materialize
+
 MAX_LENGTH = 32_768
 BUCKETS = 16
 BATCH_TOKENS = 1 << 20
@@ -85,6 +93,28 @@ def pack(documents: DataFrame, length: Column | None = None, max_length: int = M
                     (F.col("number") % in_batch).alias("slot")))
 
 
+def token_counts(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id`` and ``n_tokens``: the token ids of each text and one that ends it.
+
+    The counts are stored, because packing reads them several times.
+    """
+    def counts(texts: pa.Array) -> pa.Array:
+        return pa.array([len(ids) // 4 + 1 for ids in tokenizer(vocabulary).encode(texts.to_pylist())], pa.int64())
+
+    use_small_batches(documents.sparkSession)
+    counted = documents.select("doc_id", F.arrow_udf(counts, "long")("text").alias("n_tokens"))
+    return materialize(counted, f"{new_work_dir(documents.sparkSession, 'lengths')}/counts")
+
+
+def pack_tokens(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``pack`` by the token ids of ``text``.
+
+    ``vocabulary`` is a tokenizer file; by default ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack(token_counts(documents, vocabulary), F.col("n_tokens"))
+
+
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in the training batches."""
-    return pack(spark.read.parquet(f"{tables}/documents.parquet"))
+    return pack_tokens(spark.read.parquet(f"{tables}/documents.parquet"))

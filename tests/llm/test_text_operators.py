@@ -128,6 +128,15 @@ def test_packing_places_every_token_once(spark):
     assert all(r.length <= r.bucket and (r.slot + 1) * r.bucket <= 256 for r in rows)
 
 
+def test_packing_counts_token_ids(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [PROSE, "Привет, мир! " * 9, "", None]
+    rows = packing.pack_tokens(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.length for r in rows] == [len(library.encode(t or "", add_special_tokens=False).ids) + 1 for t in texts]
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(1)
     for size, top in ((0, 2), (1, 9), (7, 2 ** 40), (5000, 3), (5000, 40_000)):
