@@ -72,8 +72,11 @@ class PassageIndex:
         self._width = np.array([2 * (k + 1) for *_, k in self.items], dtype=np.int64)
         self._least = np.array([len(d) - Q + 1 - k * Q for _, d, k in self.items], dtype=np.int64)
 
-    def find(self, data: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """``(item index, start, end, edits)`` of the passages in folded bytes."""
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """``(item index, start, end, edits, text)`` of the passages in folded texts that start at ``offsets`` with a gap after each.
+
+        A passage is aligned with one text at a time, so no find reaches into a gap.
+        """
         if len(data) < Q or not self.items:
             return []
         hashes = _gram_hashes(data)
@@ -88,24 +91,27 @@ class PassageIndex:
         band = diagonal // step
         keys, counts = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_counts=True)
         keys = keys[counts >= self._least[keys >> 40]]
-        found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
+        ends = np.append(offsets[1:], len(data)) - len(GAP)
+        found: dict[tuple[int, int, int], tuple[int, int, int, int, int]] = {}
         for key in keys.tolist():
             i, j = key >> 40, key & ((1 << 40) - 1)
             _, passage, edits = self.items[i]
             low = j * (edits + 1) - (1 << 20)
-            start = max(0, low - edits)
-            region = data[start:max(0, low + 3 * (edits + 1) + len(passage) + edits)].tobytes()
-            if (hit := align(passage, region, edits)) is not None:
-                begin, end, cost = start + hit[0], start + hit[1], hit[2]
-                old = found.get((i, end // max(1, len(passage))))
-                if old is None or cost < old[3]:
-                    found[i, end // max(1, len(passage))] = (i, begin, end, cost)
+            first, last = max(0, low - edits), max(0, low + 3 * (edits + 1) + len(passage) + edits)
+            for at in range(int(np.searchsorted(ends, first, side="right")), int(np.searchsorted(offsets, last, side="left"))):
+                start = max(first, int(offsets[at]))
+                region = data[start:min(last, int(ends[at]))].tobytes()
+                if (hit := align(passage, region, edits)) is not None:
+                    begin, end, cost = start + hit[0], start + hit[1], hit[2]
+                    place = i, at, end // max(1, len(passage))
+                    if place not in found or cost < found[place][3]:
+                        found[place] = (i, begin, end, cost, at)
         return _without_overlaps(list(found.values()))
 
 
-def _without_overlaps(hits: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+def _without_overlaps(hits: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int]]:
     """Of overlapping finds of the same passage, the one with the fewest edits."""
-    kept: list[tuple[int, int, int, int]] = []
+    kept: list[tuple[int, int, int, int, int]] = []
     for hit in sorted(hits, key=lambda h: (h[3], h[0], h[1])):
         if not any(k[0] == hit[0] and k[1] < hit[2] and hit[1] < k[2] for k in kept):
             kept.append(hit)
@@ -143,8 +149,7 @@ def _matcher(index: PassageIndex):
     def matches(column: pa.Array) -> pa.Array:
         found: list[list[dict]] = [[] for _ in range(len(column))]
         for first, offsets, data in _joined(column):
-            for i, start, end, edits in index.find(data):
-                at = int(np.searchsorted(offsets, start, side="right")) - 1
+            for i, start, end, edits, at in index.find(data, offsets):
                 found[first + at].append({"item_id": index.items[i][0], "start_byte": start - int(offsets[at]),
                                           "end_byte": end - int(offsets[at]), "edits": edits})
         return pa.array(found, kind)

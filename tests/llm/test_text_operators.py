@@ -109,6 +109,15 @@ def test_passages_are_found_with_edits(spark, edit):
     assert decontamination.without_passages(documents(spark, texts), items).count() == 3
 
 
+def test_truncated_passage_belongs_to_the_text_that_it_begins(spark):
+    passage = "A quick brown fox jumps over the lazy dog while seven wizards box quietly behind the castle walls."
+    rows = documents(spark, [PROSE, f"{passage[3:]} {PROSE}", PROSE]).coalesce(1)
+    items = spark.createDataFrame([(9, passage)], "item_id long, text string")
+    found = decontamination.find_passages(rows, items).collect()
+    assert [(r.doc_id, r.start_byte, r.end_byte, r.edits) for r in found] == [(1, 0, len(passage) - 3, 3)]
+    assert {r.doc_id for r in decontamination.without_passages(rows, items).collect()} == {0, 2}
+
+
 def test_bounds_minimise_padding():
     rng = random.Random(3)
     histogram = {n: rng.randint(1, 9) for n in (2, 3, 7, 8, 20, 21)}
