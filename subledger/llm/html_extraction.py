@@ -35,6 +35,8 @@ VERBATIM = {"script", "style", "title", "textarea", "noscript", "iframe"}
 # Elements that do not interrupt a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Elements that can stand in a head; any other ends it, as pages may leave out its end tag.
+IN_HEAD = {"title", "style", "script", "noscript", "noframes", "template", "meta", "link", "base", "basefont", "bgsound"}
 # Parts of a list or table belong to the node around them.
 PARTS = {"li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "option", "figcaption", "legend"}
 # A new element of the first kind ends an open one of the second kinds.
@@ -105,7 +107,12 @@ def parse(page: str) -> Node:
             if tag not in INLINE:
                 stack[-1][1].parts.append("\n")
 
+    def end_head(body_begins: bool | str) -> None:
+        if body_begins and stack[-1][0] == "head":
+            close(1)
+
     while match := TAG.search(page, at):
+        end_head(page[at:match.start()].strip())
         add(page[at:match.start()])
         at = match.end()
         if not match[2]:
@@ -117,6 +124,7 @@ def parse(page: str) -> Node:
                     close(back)
                     break
             continue
+        end_head(tag not in IN_HEAD)
         if tag in VOID:
             add("\n" if tag in ("br", "hr") else "")
             continue
@@ -142,6 +150,7 @@ def parse(page: str) -> Node:
         stack.append((tag, node))
         hidden += tag in HIDDEN
         links += tag == "a"
+    end_head(page[at:].strip())
     add(page[at:])
     _total(root)
     return root

@@ -166,6 +166,15 @@ def test_main_text_leaves_furniture_out():
     assert texts == ["Title & more First bold, text. Second.", "", "", ""]
 
 
+@pytest.mark.parametrize("begin", ["<body>", "", "<body><img src=a.png>", "</head><body>"])
+def test_head_without_end_tag_hides_no_text(begin):
+    page = (f"<html><head><meta charset=utf-8><title>Tab</title><script>var a = 1</script>{begin}"
+            "<article><h1>Title</h1><p>First, text.<p>Second.</article></html>")
+    bare = "<head><title>Tab</title>Only words, no elements."
+    assert html_extraction.extract([page], html_extraction.train()) == ["Title First, text. Second."]
+    assert "".join(p for p in html_extraction.parse(bare).parts if isinstance(p, str)).split() == "Only words, no elements.".split()
+
+
 def test_classifiers_learn_and_respect_held_out(spark):
     rng = random.Random(5)
     good = [" ".join(rng.choices(WORDS, k=80)) + "." for _ in range(60)]
