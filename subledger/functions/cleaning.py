@@ -32,16 +32,17 @@ ZONE_ABBREVIATIONS = {
     "JST": "Asia/Tokyo",
 }
 
+# The patterns end in \z, as $ would also match before a final line break.
 # A decimal number as text: optional sign, digits with an optional fraction,
 # optional exponent. Rejects NaN, Infinity and Java suffixes such as 1d.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-WALL_CLOCK_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WALL_CLOCK_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 # ISO 8601 date, with a time of at least hours and minutes and a zone where given.
 ISO_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-5][0-9]([.][0-9]{1,9})?)?"
-               r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+               r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z")
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 # Text that carries its own zone: a trailing Z or a numeric offset.
-ZONED_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+ZONED_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def blank_to_null(c: Column) -> Column:

@@ -317,10 +317,6 @@ SELECT platform, max(event_timestamp) AS latest_event, count(*) AS events,
          AS latest_batch
 FROM bronze_events GROUP BY platform""")
 
-CROSS_PLATFORM_ID_COLLISIONS_SQL = with_layers("""
-SELECT a.event_id, a.event_timestamp AS apfel_timestamp, b.event_timestamp AS fenster_timestamp
-FROM bronze_a a JOIN bronze_b b ON a.event_id = b.event_id""")
-
 UNIQUE_KEY_CHECK_SQL = with_layers("""
 SELECT 'bronze_events_key' AS check_name, count(*) AS failures, count(*) = 0 AS passed
 FROM (SELECT 1 FROM bronze_events GROUP BY platform, event_id HAVING count(*) > 1)

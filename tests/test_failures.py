@@ -26,7 +26,7 @@ def _land_b(spark, rows):
 
 
 @pytest.mark.parametrize("field,value", [("amount", "abc"), ("amount", "12,5"),
-                                         ("event_timestamp", "yesterday-ish")])
+                                         ("event_timestamp", "yesterday-ish"), ("event_timestamp", "2025-02-10T10:00:00Z\n")])
 def test_feed_a_bad_values_fail(spark, field, value):
     row = list(GOOD_A)
     row[X.A_COLUMNS.index(field)] = value
@@ -44,6 +44,7 @@ def test_feed_a_bad_values_fail(spark, field, value):
     ("2025-04-06 02:30:00", "AEST", "daylight-saving overlap"),
     ("2025-02-10 10:00:00+02:00", "CET", "carries a zone"),
     ("10/02/2025 10:00", "CET", "unparseable"),
+    ("2025-02-10 10:00:00\n", "CET", "unparseable"),
 ])
 def test_feed_b_bad_times_fail(spark, ts, tz, why):
     row = list(GOOD_B)
@@ -52,6 +53,11 @@ def test_feed_b_bad_times_fail(spark, ts, tz, why):
         _land_b(spark, [GOOD_B, tuple(row)])
 
 
+def test_feed_b_number_with_line_break_fails(spark):
+    with pytest.raises(Exception, match="unparseable"):
+        _land_b(spark, [GOOD_B[:-1] + ("10.00\n",)])
+
+
 def test_feed_b_null_zone_fails_even_without_times(spark):
     row = ("y2", "", "", "new", "US", "premium_monthly", "USD", "10.00")
     with pytest.raises(Exception, match="unmapped time zone"):
@@ -87,6 +93,8 @@ def test_rates_bad_values_fail(spark):
         rates.land_rates(spark.createDataFrame([("2025-13-01", "USD", "0.9")], RATES_TEXT)).collect()
     with pytest.raises(Exception, match="unparseable"):
         rates.land_rates(spark.createDataFrame([("2025-01-01", "USD", "0,9")], RATES_TEXT)).collect()
+    with pytest.raises(Exception, match="unparseable"):
+        rates.land_rates(spark.createDataFrame([("2025-01-01\n", "USD", "0.9")], RATES_TEXT)).collect()
 
 
 def test_rates_case_and_conflicts_keep_highest(spark):
@@ -165,3 +173,12 @@ def test_schema_drift_flags_kinds_and_keys(spark):
            Q.schema_drift(feed_a.element_variants(payloads), FEED_A_KEYS, feed_a.NUMERIC_KEYS).collect()}
     assert got == {("event_id", "not_text"): (1, 1), ("extra", "unexpected"): (1, 1),
                    ("region", "missing"): (1, 1), ("amount", "not_number"): (1, 1)}
+
+
+def test_ids_used_by_both_platforms(spark):
+    from subledger.plans import quality as Q
+    columns = "event_id string, event_timestamp timestamp"
+    a, b, c = (dt.datetime(2025, 1, d) for d in (1, 2, 3))
+    left = spark.createDataFrame([("x", a), ("y", b), (None, c)], columns)
+    right = spark.createDataFrame([("x", c), ("z", b), (None, a)], columns)
+    assert [tuple(r) for r in Q.cross_platform_id_collisions(left, right).collect()] == [("x", a, c)]

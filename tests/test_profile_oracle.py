@@ -28,7 +28,6 @@ CASES = [
     ("rate_conflicts", jobs.rate_conflicts, Q.RATE_CONFLICTS_SQL),
     ("excluded_event_share", jobs.excluded_event_share, Q.EXCLUDED_EVENT_SHARE_SQL),
     ("data_freshness", jobs.data_freshness, Q.DATA_FRESHNESS_SQL),
-    ("cross_platform_id_collisions", jobs.cross_platform_id_collisions, Q.CROSS_PLATFORM_ID_COLLISIONS_SQL),
     ("unique_key_check", jobs.unique_key_check, Q.UNIQUE_KEY_CHECK_SQL),
     ("not_null_check", jobs.not_null_check, Q.NOT_NULL_CHECK_SQL),
     ("accepted_values_check", jobs.accepted_values_check, Q.ACCEPTED_VALUES_CHECK_SQL),
