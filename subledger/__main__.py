@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     run = sub.add_parser("run", help="land, load raw, rebuild bronze, publish and audit")
     run.add_argument("--root", required=True)
     run.add_argument("--mode", choices=("refresh", "append"), default="refresh")
+    run.add_argument("--set-aside", action="store_true", help="put broken records into the quarantine instead of failing")
     run.add_argument("--tables")
     run.add_argument("--payloads")
     run.add_argument("--records")
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             print("give --tables, or --payloads, --records and --rates", file=sys.stderr)
             return 2
-        report = Lakehouse(spark, args.root).run(*sources, mode=args.mode, preview_rows=args.preview)
+        report = Lakehouse(spark, args.root).run(*sources, mode=args.mode, preview_rows=args.preview, set_aside=args.set_aside)
         report.orderBy(*published_order(report)).show(args.preview, truncate=False)
         return 0
     fn = getattr(jobs, args.name, None)

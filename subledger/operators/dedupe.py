@@ -12,15 +12,19 @@ being collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per ``keys`` value (NULL is a value): greatest by ``order``, then the rest."""
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str], *over_all: Column) -> DataFrame:
+    """One row per ``keys`` value (NULL is a value): greatest by ``order``, then the rest.
+
+    ``over_all`` are named aggregates over all versions of the key, added as columns.
+    """
     rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_kept")
-    return df.groupBy(*keys).agg(best).select(*keys, "_kept.*").select(*df.columns)
+    grouped = df.groupBy(*keys).agg(best, *over_all)
+    return grouped.select(*keys, "_kept.*", *grouped.columns[len(keys) + 1:]).select(*df.columns, *grouped.columns[len(keys) + 1:])
 
 
 def surplus_copies(df: DataFrame) -> DataFrame:

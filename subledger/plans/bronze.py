@@ -38,8 +38,11 @@ def bronze_feed_a(landed_a: DataFrame) -> DataFrame:
     )
 
 
-def bronze_feed_b(landed_b: DataFrame) -> DataFrame:
-    """Platform B events, newest version per id, decoded into the canonical layout."""
+def bronze_feed_b(landed_b: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Platform B events, newest version per id, decoded into the canonical layout.
+
+    ``also`` names landed columns of the kept version to add to the layout.
+    """
     kept = latest_per_key(landed_b, ["id"], ["ts"])
     null = F.lit(None).cast("string")
     return kept.select(
@@ -62,7 +65,7 @@ def bronze_feed_b(landed_b: DataFrame) -> DataFrame:
         F.col("browser").alias("device_type"),
         null.alias("app_version"), null.alias("session_id"), null.alias("internal_ref"),
         F.lit("completed").alias("processing_status"),
-        F.lit(PLATFORM_B).alias("platform"),
+        F.lit(PLATFORM_B).alias("platform"), *also,
     )
 
 

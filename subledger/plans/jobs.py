@@ -11,9 +11,11 @@ later steps read the typed Parquet instead of re-parsing JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from subledger.plans import bronze as B
+from subledger.plans import corrections
 from subledger.plans import dims as D
 from subledger.plans import lifecycle as L
 from subledger.plans import money as M
@@ -21,7 +23,7 @@ from subledger.plans import profiling as P
 from subledger.plans import quality as Q
 from subledger.plans import report as R
 from subledger.plans.lakehouse import (
-    BRONZE_A, BRONZE_B, BRONZE_EVENTS, BRONZE_RATES, Lakehouse, SOURCES,
+    BRONZE_A, BRONZE_B, BRONZE_EVENTS, BRONZE_RATES, REPORT_VIEW, Lakehouse, SOURCES,
 )
 from subledger.schemas import FEED_A_KEYS, REPORT, SOURCE_A, SOURCE_B, SOURCE_RATES
 from subledger import storage
@@ -234,6 +236,14 @@ def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.monthly_report(lay.events, lay.rates)
 
 
+def report_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly report over all sound records; broken ones are stored in the quarantine for repair."""
+    lh = new_lakehouse(spark, "quarantined")
+    lh.land_sound(*_sources(spark, tables_dir))
+    lay = Layers(lh)
+    return R.monthly_report(lay.events, lay.rates)
+
+
 def dropped_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events lost from the report for want of a rate (warns above 0)."""
     lay = layers(spark, tables_dir, label="audit")
@@ -252,6 +262,18 @@ def publish_report_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _built(spark, tables_dir, "publish").publish_report_view()
 
 
+def report_in_new_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published report as a session that starts later reads it by name, numbered in the order it arrives."""
+    lh = _built(spark, tables_dir, "publish")
+    lh.publish_report_view()
+    later = configure_session(spark.newSession())
+    rows = later.table(REPORT_VIEW).withColumn("_arrived", F.monotonically_increasing_id())
+    position = F.row_number().over(Window.orderBy("_arrived")).cast("long")      # months times countries: a small table
+    path = lh.gold_path("report_positions")
+    rows.select(position.alias("position"), *R.REPORT_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def end_to_end_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main run in refresh mode; returns the published report."""
     return new_lakehouse(spark, "run-refresh").run(*_sources(spark, tables_dir), mode="refresh")
@@ -572,3 +594,44 @@ def refund_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lay = layers(spark, tables_dir, label="refunds")
     pairs = M.refunded_payments(lay.events, lay.rates, read_table(spark, tables_dir, REFUND_NOTICES))
     return M.refund_report(lay.events, lay.rates, _stored(lay.lh, pairs, "refunded_payments"))
+
+
+def missing_rate_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months without an exchange rate, and the MRR they would bring at the last known one (warns where none is known)."""
+    lay = layers(spark, tables_dir, label="rate-fallback")
+    fallback = _stored(lay.lh, M.missing_rate_fallback(lay.events, lay.rates), "missing_rate_fallback")
+    M.warn_without_earlier_rate(fallback)
+    return fallback
+
+
+def deferred_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue charged, earned and deferred per platform and month."""
+    lay = layers(spark, tables_dir, label="deferred")
+    return M.deferred_revenue(lay.events, lay.rates)
+
+
+def uncollected_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Platform A payments that never completed, and how many of those customers paid later."""
+    landed = layers(spark, tables_dir, (SOURCE_A,), "uncollected").landed(SOURCE_A)
+    return M.uncollected_payments(landed, B.bronze_feed_a(landed))
+
+
+def acquisition_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, renewals and revenue by affiliate (platform A) and campaign (platform B) of the first start."""
+    lay = layers(spark, tables_dir, label="channels")
+    a = lay.bronze_a.withColumn("channel", F.col("affiliate_id"))
+    b = B.bronze_feed_b(lay.landed(SOURCE_B), also=("campaign_src",)).withColumnRenamed("campaign_src", "channel")
+    return M.acquisition_channels(a.unionByName(b), lay.rates)
+
+
+# ---- corrections -----------------------------------------------------------
+
+def withdraw_batches(spark: SparkSession, tables_dir: str, first_batch: str = "fb-20250301-00",
+                     last_batch: str = "fb-20250331-23") -> DataFrame:
+    """Rebuild bronze without a range of platform B batches and list the events that changes; raw keeps them."""
+    lh = _raw_lakehouse(spark, tables_dir, (SOURCE_B,))
+    lh.rebuild_bronze(sources=(SOURCE_B,))
+    before = lh.bronze(BRONZE_B)
+    lh.withdraw_batches(first_batch, last_batch)
+    lh.rebuild_bronze(sources=(SOURCE_B,))
+    return _stored(lh, corrections.changed_events(before, lh.bronze(BRONZE_B)), "withdrawn_events")

@@ -3,14 +3,19 @@
 Folder layout below ``root`` (any path every executor can reach)::
 
     landing/<source>                 typed Parquet, replaced by each landing
-    raw/raw_<source>                 typed history, appended or refreshed
+    checked/<source>/sound=<t|f>     delivered records split by ``land_sound``; sound=false is the quarantine
+    raw/raw_<source>/<a|b>/load=<id> typed history, appended or refreshed
+    raw/_loads                       log: which loads the raw tables consist of
+    raw/_withdrawn                   log: delivery batches left out of bronze
     bronze/<table>/slot=<a|b>        two build slots per bronze table
     bronze/_builds                   append-only log: which slot is current
     gold/...                         exports
 
 Bronze is rebuilt into the slot that is *not* current and the log names the
 new slot only after all four bronze tables are complete, so a stopped rebuild
-never becomes visible and readers always see one consistent build. Landing
+never becomes visible and readers always see one consistent build. The raw tables
+change in the same way: a refresh fills the idle slot, an append adds a folder, and
+one log entry then makes the new loads of all sources visible at once. Landing
 validates and writes all three sources before any raw table is touched.
 """
 
@@ -18,12 +23,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from subledger import storage
 from subledger.plans import bronze as B
+from subledger.plans import quarantine
 from subledger.plans.report import dropped_record_audit, monthly_report, report_preview, warn_on_dropped
 from subledger.schemas import (
     LANDED_FEED_A, LANDED_FEED_B, LANDED_RATES, SOURCE_A, SOURCE_B, SOURCE_RATES,
@@ -53,6 +61,8 @@ class Lakehouse:
         self.spark = configure_session(spark)
         self.root = root.rstrip("/")
         self._slot: str | None = None
+        self.loads = storage.CommitLog(spark, f"{self.root}/raw/_loads")
+        self.withdrawn = storage.CommitLog(spark, f"{self.root}/raw/_withdrawn")
 
     # ---- paths -------------------------------------------------------------
     def landing_path(self, source: str) -> str:
@@ -109,6 +119,46 @@ class Lakehouse:
         ]
         return self.spark.createDataFrame(counts, "source string, rows bigint")
 
+    def land_sound(self, payloads: DataFrame, records: DataFrame, rate_rows: DataFrame) -> DataFrame:
+        """Land every record that strict landing accepts and set the others aside for repair.
+
+        Each delivery is read once and stored split by soundness. The quarantine keeps
+        what was delivered and the fields at fault (see ``quarantined``). Broken records
+        never stop the run; a declared key that is absent from all of platform A still does.
+        Returns ``source``, ``landed``, ``set_aside``.
+        """
+        obs = Observation("checked_feed_a")
+        checked = {SOURCE_A: quarantine.checked_feed_a(payloads).observe(obs, *feed_a.key_presence()),
+                   SOURCE_B: quarantine.checked_feed_b(records), SOURCE_RATES: quarantine.checked_rates(rate_rows)}
+        parts, counts = {}, []
+        for source, df in checked.items():
+            df.write.mode("overwrite").partitionBy("sound").parquet(self.checked_path(source))
+            parts[source] = self.spark.read.schema(df.schema).parquet(self.checked_path(source))
+        missing = feed_a.never_delivered(payloads, feed_a.absent_keys(obs.get))
+        if missing:
+            raise ValueError(f"platform A feed lacks declared keys in every element: {missing}")
+        types = {SOURCE_A: lambda df: df.select(*feed_a.typed_event_columns()), SOURCE_B: feed_b.land_feed_b, SOURCE_RATES: rates.land_rates}
+        for source, df in parts.items():
+            landed = self._land_counted(types[source](df.where("sound")), source)
+            aside = df.where("not sound").count()
+            storage.empty_folder(df.drop("sound"), f"{self.checked_path(source)}/sound=true")
+            (log.warning if aside else log.info)("%s: %d records set aside", source, aside)
+            counts.append((source, landed, aside))
+        return self.spark.createDataFrame(counts, "source string, landed bigint, set_aside bigint")
+
+    def checked_path(self, source: str) -> str:
+        return f"{self.root}/checked/{source}"
+
+    def quarantined(self, source: str) -> DataFrame:
+        """Records that the last ``land_sound`` set aside, as delivered, with their ``faulty_fields``."""
+        aside = f"{self.checked_path(source)}/sound=false"
+        if storage.exists(self.spark, aside):
+            return self.spark.read.parquet(aside)
+        return self.spark.read.parquet(f"{self.checked_path(source)}/sound=true")       # emptied once landed
+
+    def replace_quarantine(self, source: str, records: DataFrame) -> None:
+        records.write.mode("overwrite").parquet(f"{self.checked_path(source)}/sound=false")
+
     def landed(self, source: str) -> DataFrame:
         """The landed table of ``source``; fails unless a landing write completed."""
         path = self.landing_path(source)
@@ -125,13 +175,64 @@ class Lakehouse:
         """
         if mode not in ("append", "refresh"):
             raise ValueError(f"unknown load mode {mode!r}")
-        frames = {s: self.landed(s) for s in sources}
-        for s, df in frames.items():
-            df.write.mode("append" if mode == "append" else "overwrite").parquet(self.raw_path(s))
+        self.write_raw({s: self.landed(s) for s in sources}, mode)
         return self.raw_sizes(sources)
 
+    def write_raw(self, frames: dict[str, DataFrame], mode: str) -> None:
+        """Append to or replace several raw tables; readers see all of the change or nothing."""
+        current, load = self.loads.current(), uuid.uuid4().hex[:12]
+        changed = dict(current)
+        for source, df in frames.items():
+            slot = self._raw_slot(current, source)
+            if mode == "refresh":
+                slot = SLOTS[1] if slot == SLOTS[0] else SLOTS[0]
+            (df.withColumn("load", F.lit(load)).write.mode("overwrite" if mode == "refresh" else "append")
+             .option("partitionOverwriteMode", "static").partitionBy("load").parquet(f"{self.raw_path(source)}/{slot}"))
+            folder = f"{slot}/load={load}"
+            added = [folder] if storage.exists(self.spark, f"{self.raw_path(source)}/{folder}") else []     # no rows, no folder
+            changed[source] = added if mode == "refresh" else current.get(source, []) + added
+        self.loads.commit(changed)
+
+    @staticmethod
+    def _raw_slot(current: dict[str, list[str]], source: str) -> str:
+        return current[source][0].partition("/")[0] if current.get(source) else SLOTS[0]
+
     def raw(self, source: str) -> DataFrame:
-        return self.spark.read.schema(LANDED_SCHEMAS[source]).parquet(self.raw_path(source))
+        """All loaded rows of ``source``; fails if it was never loaded."""
+        folders = self.loads.current().get(source)
+        if folders is None:
+            raise FileNotFoundError(f"{source} was never loaded below {self.root}")
+        if not folders:
+            return self.spark.createDataFrame([], LANDED_SCHEMAS[source])
+        return self.spark.read.schema(LANDED_SCHEMAS[source]).parquet(*(f"{self.raw_path(source)}/{f}" for f in folders))
+
+    def forget_replaced_raw(self, sources: tuple[str, ...] = SOURCES) -> None:
+        """Empty the slots that the last refresh replaced, for instance after an erasure."""
+        current = self.loads.current()
+        for source in sources:
+            idle = SLOTS[1] if self._raw_slot(current, source) == SLOTS[0] else SLOTS[0]
+            storage.empty_folder(self.spark.createDataFrame([], LANDED_SCHEMAS[source]), f"{self.raw_path(source)}/{idle}")
+
+    # ---- withdrawn delivery batches ------------------------------------------
+    def withdraw_batches(self, first: str, last: str) -> None:
+        """Leave platform B batches from ``first`` to ``last`` out of bronze from its next rebuild on; raw keeps them."""
+        ranges = self.withdrawn.current()
+        self.withdrawn.commit({"first": [*ranges.get("first", []), first], "last": [*ranges.get("last", []), last]})
+
+    def restore_batches(self, first: str, last: str) -> None:
+        """Undo ``withdraw_batches`` of just these bounds."""
+        ranges = self.withdrawn.current()
+        kept = [r for r in zip(ranges.get("first", []), ranges.get("last", [])) if r != (first, last)]
+        self.withdrawn.commit({"first": [a for a, _ in kept], "last": [b for _, b in kept]})
+
+    def counted_raw(self, source: str) -> DataFrame:
+        """Raw rows that bronze is built from: all but those of withdrawn batches."""
+        rows = self.raw(source)
+        if source == SOURCE_B:
+            ranges = self.withdrawn.current()
+            for first, last in zip(ranges.get("first", []), ranges.get("last", [])):
+                rows = rows.where(F.col("batch_id").isNull() | ~F.col("batch_id").between(first, last))
+        return rows
 
     def raw_sizes(self, sources: tuple[str, ...] = SOURCES) -> DataFrame:
         sizes = [(f"raw_{s}", self.raw(s).count()) for s in sources]
@@ -144,30 +245,33 @@ class Lakehouse:
         last = self.spark.read.parquet(self.builds_path).orderBy(F.col("built_at").desc()).select("slot").first()
         return last["slot"] if last else None
 
-    def rebuild_bronze(self, from_layer: str = "raw") -> str:
+    def rebuild_bronze(self, from_layer: str = "raw", sources: tuple[str, ...] = SOURCES) -> str:
         """Rebuild the four bronze tables and their report from all of raw (or landing) into the idle slot.
 
-        Returns the slot that became current.
+        Sources that are not named count as empty. Returns the slot that became current.
         """
-        read = self.raw if from_layer == "raw" else self.landed
-        current = self.current_slot()
-        slot = SLOTS[1] if current == SLOTS[0] else SLOTS[0]
-
-        def write(name: str, df: DataFrame) -> DataFrame:
+        layer = self.counted_raw if from_layer == "raw" else self.landed
+        read = lambda source: layer(source) if source in sources else self.spark.createDataFrame([], LANDED_SCHEMAS[source])
+        return self.write_bronze({
+            BRONZE_A: lambda _: B.bronze_feed_a(read(SOURCE_A)),
+            BRONZE_B: lambda _: B.bronze_feed_b(read(SOURCE_B)),
+            BRONZE_RATES: lambda _: B.bronze_rates(read(SOURCE_RATES)),
+            BRONZE_EVENTS: lambda built: B.bronze_events(built[BRONZE_A], built[BRONZE_B]),     # from the stored tables, not recomputed
+            REPORT_TABLE: lambda built: monthly_report(built[BRONZE_EVENTS], built[BRONZE_RATES]),
+        })
+
+    def write_bronze(self, tables: dict[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> str:
+        """Write a complete build into the idle slot, then make it current; each table may use those before it."""
+        slot = SLOTS[1] if self.current_slot() == SLOTS[0] else SLOTS[0]
+        built: dict[str, DataFrame] = {}
+        for name, make in tables.items():
+            df = make(built)
             if name == BRONZE_EVENTS:
                 df = df.repartitionByRange("event_id")      # from stored tables, so sampling the range is cheap
             if name != REPORT_TABLE:
                 df = B.rates_storage_order(df) if name == BRONZE_RATES else B.events_storage_order(df)
-            (df.withColumn("slot", F.lit(slot)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("slot")
-             .parquet(self.bronze_path(name)))
-            return self._slot_table(name, slot)
-
-        a = write(BRONZE_A, B.bronze_feed_a(read(SOURCE_A)))
-        b = write(BRONZE_B, B.bronze_feed_b(read(SOURCE_B)))
-        rts = write(BRONZE_RATES, B.bronze_rates(read(SOURCE_RATES)))
-        events = write(BRONZE_EVENTS, B.bronze_events(a, b))     # from the stored tables, not recomputed
-        write(REPORT_TABLE, monthly_report(events, rts))
+            df.write.mode("overwrite").parquet(f"{self.bronze_path(name)}/slot={slot}")
+            built[name] = self._slot_table(name, slot)
         commit = self.spark.createDataFrame(
             [(slot, dt.datetime.now(dt.timezone.utc))], "slot string, built_at timestamp")
         commit.coalesce(1).write.mode("append").parquet(self.builds_path)
@@ -175,8 +279,15 @@ class Lakehouse:
         log.info("bronze rebuilt into slot %s", slot)
         return slot
 
+    def forget_replaced_bronze(self) -> None:
+        """Empty the slot of the build before the current one."""
+        current = self.current_slot()
+        idle = SLOTS[1] if current == SLOTS[0] else SLOTS[0]
+        for name in (*BRONZE_TABLES, REPORT_TABLE):
+            storage.empty_folder(self._slot_table(name, current), f"{self.bronze_path(name)}/slot={idle}")
+
     def _slot_table(self, table: str, slot: str) -> DataFrame:
-        return self.spark.read.parquet(self.bronze_path(table)).where(F.col("slot") == slot).drop("slot")
+        return self.spark.read.parquet(f"{self.bronze_path(table)}/slot={slot}")
 
     def has_bronze(self) -> bool:
         return (self._slot or self.current_slot()) is not None
@@ -188,7 +299,14 @@ class Lakehouse:
             raise FileNotFoundError(f"no bronze build below {self.root}")
         return self._slot_table(table, slot)
 
+    def stored_report(self) -> DataFrame:
+        """The report that was stored with the current bronze build."""
+        return self.bronze(REPORT_TABLE)
+
     # ---- gold --------------------------------------------------------------
+    def gold_path(self, table: str) -> str:
+        return f"{self.root}/gold/{table}"
+
     def publish_report_view(self, name: str = REPORT_VIEW) -> DataFrame:
         """Create or replace a catalog view of the report of the current bronze build, in published order.
 
@@ -203,14 +321,15 @@ class Lakehouse:
         return self.spark.table(name)
 
     def run(self, payloads: DataFrame, records: DataFrame, rate_rows: DataFrame,
-            mode: str = "refresh", preview_rows: int = 5) -> DataFrame:
+            mode: str = "refresh", preview_rows: int = 5, set_aside: bool = False) -> DataFrame:
         """Land, load raw, rebuild bronze, publish the report view, audit and preview.
 
+        A broken record fails the run before raw changes, or with ``set_aside`` goes to the quarantine.
         Re-running on the same input gives the same report in either mode: in
         append mode raw keeps every delivery and the bronze dedupe removes the
         repeats. A stopped run is recovered by running again from the start.
         """
-        self.land_all(payloads, records, rate_rows)
+        (self.land_sound if set_aside else self.land_all)(payloads, records, rate_rows)
         self.load_raw(mode)
         self.rebuild_bronze()
         report = self.publish_report_view()

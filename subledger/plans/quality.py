@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.canonical import month_bucket
-from subledger.functions.cleaning import (
-    DECIMAL_PATTERN, blank_to_null, date_midnight_utc, iso_instant, null_tokens_to_null, time_problems,
-)
+from subledger.functions.cleaning import blank_to_null, null_tokens_to_null
 from subledger.operators.fx import bounded_broadcast
 from subledger.plans.oracle import ZONE_CASE_SQL, with_layers
+from subledger.plans.quarantine import feed_a_faults, feed_b_faults, rate_faults
 from subledger.schemas import (
     FEED_A_KEYS, FEED_B_COLUMNS, PLATFORM_A, PLATFORM_B, SOURCE_A, SOURCE_B, SOURCE_RATES,
 )
@@ -116,43 +115,12 @@ def ingest_validation_failures(elements_a: DataFrame, records_b: DataFrame, rate
     ``elements_a``: platform A elements as delivered text (one row each);
     ``records_b`` and ``rate_rows``: the delivered text tables.
     """
-    def rows(df, source, record_id, checks):
-        parts = [F.when(bad, F.struct(F.lit(field).alias("field"), value.alias("value")))
-                 for field, bad, value in checks]
-        exploded = df.select(record_id.alias("record_id"), F.explode(F.array(*parts)).alias("f"))
-        return exploded.where(F.col("f").isNotNull()).select(
-            F.lit(source).alias("source"), "record_id", "f.field", "f.value")
-
-    a_checks = []
-    for k in ("event_timestamp", "customer_created_at"):
-        raw = blank_to_null(F.col(k))
-        a_checks.append((k, raw.isNotNull() & iso_instant(raw).isNull(), F.col(k)))
-    for k in ("amount", "tax_amount"):
-        raw = blank_to_null(F.col(k))
-        a_checks.append((k, raw.isNotNull() & ~raw.rlike(DECIMAL_PATTERN), F.col(k)))
-    a = rows(elements_a, SOURCE_A, blank_to_null(F.col("event_id")), a_checks)
-
-    b_text = records_b.select(*[null_tokens_to_null(F.col(c).cast("string")).alias(c) for c in FEED_B_COLUMNS],
-                              *[F.col(c).cast("string").alias(f"_raw_{c}") for c in ("ts", "signup_ts", "tz", "price", "tax")])
-    b_checked = time_problems(b_text, ["ts", "signup_ts"], "tz")
-    b_checks = [(c, F.col(f"_{c}_problem").isNotNull(), F.col(f"_raw_{c}")) for c in ("ts", "signup_ts")]
-    b_checks.append(("tz", F.col("_zone").isNull(),
-                     F.when(F.col("tz").isNotNull(), F.col("_raw_tz"))))
-    for c in ("price", "tax"):
-        b_checks.append((c, F.col(c).isNotNull() & ~F.col(c).rlike(DECIMAL_PATTERN), F.col(f"_raw_{c}")))
-    b = rows(b_checked, SOURCE_B, F.col("id"), b_checks)
-
-    r_text = rate_rows.select(*[null_tokens_to_null(F.col(c).cast("string")).alias(c)
-                                for c in ("date", "currency", "rate_to_eur")],
-                              F.col("date").cast("string").alias("_raw_date"),
-                              F.col("rate_to_eur").cast("string").alias("_raw_rate"))
-    r_checks = [
-        ("date", F.col("date").isNotNull() & date_midnight_utc(F.col("date")).isNull(), F.col("_raw_date")),
-        ("rate_to_eur", F.col("rate_to_eur").isNotNull() & ~F.col("rate_to_eur").rlike(DECIMAL_PATTERN),
-         F.col("_raw_rate")),
-    ]
-    r = rows(r_text, SOURCE_RATES, F.col("currency"), r_checks)
-    return a.unionByName(b).unionByName(r)
+    parts = [(SOURCE_A, blank_to_null(F.col("event_id")), *feed_a_faults(elements_a)),
+             (SOURCE_B, null_tokens_to_null(F.col("id")), *feed_b_faults(records_b)),
+             (SOURCE_RATES, null_tokens_to_null(F.col("currency")), *rate_faults(rate_rows))]
+    found = [df.select(F.lit(source).alias("source"), record_id.alias("record_id"), F.explode(faults).alias("fault"))
+             .select("source", "record_id", "fault.*") for source, record_id, df, faults in parts]
+    return found[0].unionByName(found[1]).unionByName(found[2])
 
 
 def late_event_restatements(delivered_a: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ object stores, local files).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -57,3 +60,38 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+class CommitLog:
+    """Named lists of text that change together: the newest complete entry counts, an unfinished one is never seen.
+
+    An entry is one small file. Tables use it to name the folders they consist of, so
+    that several tables change at once after all their folders are complete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def current(self) -> dict[str, list[str]]:
+        if not exists(self.spark, self.path):
+            return {}
+        entries = self.spark.read.schema("number long, at timestamp, lists map<string,array<string>>").parquet(self.path)
+        last = entries.orderBy(F.col("number").desc(), F.col("at").desc()).select("number", "lists").first()
+        return dict(last["lists"]) if last else {}
+
+    def commit(self, lists: dict[str, list[str]]) -> None:
+        """Make ``lists`` the current entry."""
+        number = self._entries() + 1
+        entry = self.spark.createDataFrame([(number, dt.datetime.now(dt.timezone.utc), lists)],
+                                           "number long, at timestamp, lists map<string,array<string>>")
+        entry.coalesce(1).write.mode("append").parquet(self.path)
+
+    def _entries(self) -> int:
+        if not exists(self.spark, self.path):
+            return 0
+        return self.spark.read.schema("number long").parquet(self.path).agg(F.max("number")).first()[0] or 0
+
+
+def empty_folder(schema_of: DataFrame, path: str) -> None:
+    """Replace what a table's folder holds by an empty table."""
+    schema_of.limit(0).write.mode("overwrite").parquet(path)

@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from subledger.plans import churn, jobs, lifecycle, money
+from subledger.plans import bronze, churn, jobs, lifecycle, money
 from subledger.schemas import PAYLOADS
+from subledger.sources import feed_a
 from tests import fixtures as X
 from tests.conftest import assert_same_rows
 
@@ -90,3 +91,54 @@ def test_bronze_of_one_feed_needs_no_other_table(spark, tmp_path):
     first, second = (jobs.bronze_feed_a(spark, str(tmp_path)) for _ in range(2))
     assert first.count() == second.count() == 8
     assert not set(first.inputFiles()) & set(second.inputFiles())       # rebuilt by each run
+
+
+def test_last_earlier_rate_fills_a_gap(spark, rates):
+    row = lambda name, month, kind, period, currency, amount: (name, dt.datetime(2025, month, 20), kind, "c", "DE", period, currency, amount, None, "apfel")
+    got = money.missing_rate_fallback(events(spark, [
+        row("a", 4, START, "monthly", "USD", 8.0), row("b", 4, RENEW, "yearly", "USD", 48.0), row("c", 4, CANCEL, "monthly", "USD", 9.0),
+        row("d", 4, START, "monthly", "USD", None), row("e", 2, START, "monthly", "USD", 1.0), row("f", 1, START, "monthly", "GBP", 1.0),
+        row("g", 4, START, "monthly", "EUR", 1.0), row("h", 4, START, "monthly", None, 1.0)]), rates)
+    assert_same_rows([tuple(r) for r in got.collect()], [
+        ("USD", dt.datetime(2025, 4, 1), 4, dt.datetime(2025, 2, 9), 0.75, 9.0), ("GBP", JAN, 1, None, None, None)])
+    assert money.warn_without_earlier_rate(got) == ["GBP"]
+
+
+def test_rate_later_in_the_gap_or_after_it_is_not_carried_back(spark):
+    usd = spark.createDataFrame([(MAR, "USD", 0.5)], "date timestamp, currency string, rate_to_eur double")
+    got = money.missing_rate_fallback(events(spark, [("a", dt.datetime(2025, 2, 3), START, "c", "DE", "monthly", "USD", 8.0, None, "apfel")]), usd)
+    assert [tuple(r) for r in got.collect()] == [("USD", FEB, 1, None, None, None)]
+
+
+def test_deferred_balance_ends_at_zero(spark, rates):
+    row = lambda name, month, kind, period, amount, platform: (name, dt.datetime(2025, month, 20), kind, "c", "DE", period, "EUR", amount, None, platform)
+    got = money.deferred_revenue(events(spark, [
+        row("a", 1, START, "yearly", 100.0, "apfel"), row("b", 4, RENEW, "monthly", 7.0, "apfel"), row("c", 2, CANCEL, "yearly", 50.0, "apfel"),
+        row("d", 3, RENEW, "yearly", -12.0, "fenster")]), rates).orderBy("platform", "report_month").collect()
+    a, b = ([tuple(r)[2:] for r in got if r.platform == p] for p in ("apfel", "fenster"))
+    assert a[:4] == [(100.0, 8.33, 91.67), (0.0, 8.33, 83.33), (0.0, 8.33, 75.0), (7.0, 15.33, 66.67)]
+    assert len(a) == len(b) == 12 and a[-1][-1] == b[-1][-1] == 0
+    assert b[0] == (-12.0, -1.0, -11.0) and got[-1].report_month == dt.datetime(2026, 2, 1)
+    assert money.deferred_revenue(events(spark, []), rates).collect() == []
+
+
+def test_events_with_a_completed_version_are_not_uncollected(spark):
+    row = lambda name, day, kind, status, who, amount="10", currency="EUR": (name, f"2025-02-{day} 10:00:00", kind, "DE", "premium", "monthly", currency, amount, status, who)
+    landed = feed_a.land_feed_a(spark.createDataFrame(X.payload_rows([
+        row("1", 10, START, "Completed", "ann"), row("1", 12, START, "failed", "ann"),
+        row("2", 10, START, "pending", "bob"), row("2", 11, "subscription_renewed", "FAILED", "bob", "5", "Euro"),
+        row("3", 12, RENEW, "failed", "bob", ""), row("4", 13, RENEW, "failed", "zoe"), row("5", 20, START, "completed", "zoe"),
+        row("6", 10, CANCEL, "failed", "zoe"), row("", 10, START, "failed", "zoe"), row("7", 10, START, "failed", "")],
+        [*X.A_COLUMNS, "customer_uuid"]), PAYLOADS))
+    got = money.uncollected_payments(landed, bronze.bronze_feed_a(landed))
+    assert [tuple(r) for r in got.collect()] == [(FEB, "failed", "EUR", 4, 25.0, 2, 1)]
+
+
+def test_customers_count_under_the_channel_of_their_first_start(spark, rates):
+    row = lambda name, day, kind, who, channel, amount=10.0: (name, dt.datetime(2025, 1, day), kind, who, "monthly", "EUR", amount, "apfel", channel)
+    got = money.acquisition_channels(spark.createDataFrame([
+        row("b", 5, START, "ann", "late"), row("a", 5, START, "ann", "first"), row("c", 6, RENEW, "ann", "other", 1.0), row("d", 7, CANCEL, "ann", "x"),
+        row("e", 5, START, "bob", None, None), row("f", 4, RENEW, "bob", "first"), row("g", 5, RENEW, "eve", "first"), row("h", 5, START, None, "first")],
+        "event_id string, event_timestamp timestamp, event_type string, customer_uuid string, renewal_period string, currency string, amount double, "
+        "platform string, channel string"), rates)
+    assert_same_rows([tuple(r) for r in got.collect()], [("apfel", "first", 1, 1, 21.0), ("apfel", None, 1, 0, 10.0)])
