@@ -2,31 +2,31 @@
 
 Bronze keeps, per (platform, event id), the greatest landed row under a total
 order (latest time, then the remaining landed columns). That choice is a
-``max``, which is associative and idempotent, so folding batches into a
-stored state gives exactly the full rebuild, in any batch order, and
-re-applying a batch after a restart changes nothing.
-
-The state stores the *landed* form of each kept row (normalisation is a pure
-projection applied on read), bucketed by a hash of the id. A batch rewrites
-only the buckets its ids fall in (dynamic partition overwrite).
-
-The report is maintained as additive per-group totals: for every touched id
-the old kept version is subtracted and the new one added. Sums are kept as
-decimals so adding and subtracting is exact; rounding happens on read.
+``max``, which is associative and idempotent, so the newest row over all stored
+batches is exactly that of a full rebuild, in any batch order.
+
+State is only ever added to. A batch writes its own newest rows and the change it
+causes in the report; writing that change is what makes the batch count, so a stop at
+any point leaves the state as it was and the batch is applied again. Readers merge
+the batches. After some batches they are folded into one base, as a new folder.
+
+The state stores the *landed* form of each row (normalisation is a pure projection
+applied on read). The report is maintained as additive per-group totals: for every id
+in a batch the version kept before is subtracted and the new one added. Sums are
+kept as decimals so adding and subtracting is exact; rounding happens on read.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger import storage
 from subledger.functions.canonical import CANCELLED, RENEWED, STARTED, round_money
 from subledger.operators.dedupe import latest_per_key
-from subledger.operators.fx import BROADCAST_ROW_LIMIT
+from subledger.operators.fx import BROADCAST_ROW_LIMIT, bounded_broadcast
 from subledger.plans import bronze as B
 from subledger.plans.report import report_pairs
 from subledger.schemas import (
@@ -39,7 +39,9 @@ log = logging.getLogger(__name__)
 GROUP = ["report_month", "platform", "subscription_type", "country"]
 TOTALS = ["pairs", "acquisitions", "renewals", "cancellations", "terms", "mrr_sum", "dropped"]
 SUM_TYPE = "decimal(38,12)"
-# Number of uncompacted batch deltas that triggers folding them into a snapshot.
+TOTALS_SCHEMA = ("report_month timestamp, platform string, subscription_type string, country string, pairs bigint, acquisitions bigint, "
+                 f"renewals bigint, cancellations bigint, terms bigint, mrr_sum {SUM_TYPE}, dropped bigint")
+# Number of batches that triggers folding them into a base.
 COMPACT_AFTER = 16
 
 
@@ -59,98 +61,58 @@ FEEDS = {
 class IncrementalBronze:
     """Bronze state, report totals and audit below ``root``, updated batch by batch.
 
-    ``buckets`` (default: the session's shuffle partition count) sets how many
-    hash buckets a new state stores its rows in; an existing state keeps its own; a batch rewrites the buckets its
-    ids fall in.
+    The totals hold for one rate table. If ``rates`` differ from those the state was
+    kept with, it is restated at the new ones first, all at once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rates: DataFrame, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, rates: DataFrame):
         self.spark = configure_session(spark)
         self.root = root.rstrip("/")
-        self.rates = storage.materialize(rates, f"{self.root}/rates")
-        self.few_rates = self.rates.count() <= BROADCAST_ROW_LIMIT
-        self.buckets = self._stored_buckets(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def _stored_buckets(self, wanted: int) -> int:
-        """The bucket count the state was created with; ``wanted`` is recorded for a new state."""
-        path = f"{self.root}/state/bucket_count"
-        if not storage.committed(self.spark, path):
-            self.spark.createDataFrame([(wanted,)], "buckets int").write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).first()["buckets"]
-
-    def state_path(self, platform: str) -> str:
-        return f"{self.root}/state/kept_{platform}"
-
-    def deltas_path(self, platform: str) -> str:
-        return f"{self.root}/state/report_deltas_{platform}"
-
-    def snapshots_path(self, platform: str) -> str:
-        return f"{self.root}/state/report_snapshots_{platform}"
-
-    def _snapshot(self, platform: str) -> int | None:
-        """Highest batch id folded into a committed totals snapshot, if any."""
-        done = [int(d.split("=", 1)[1]) for d in storage.child_dirs(self.spark, self.snapshots_path(platform))
-                if d.startswith("upto=") and storage.committed(
-                    self.spark, f"{self.snapshots_path(platform)}/{d}")]
-        return max(done) if done else None
-
-    def _bucket(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-
-    def _exists(self, path: str) -> bool:
-        return storage.exists(self.spark, path)
+        n, digest = rates.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("date", "currency", "rate_to_eur"))).first()
+        wanted = f"rates-{n}-{(digest or 0) & (2 ** 64 - 1):x}"
+        self.rates = storage.materialize(rates, f"{self.root}/{wanted}")
+        self.few_rates = n <= BROADCAST_ROW_LIMIT
+        generations = storage.CommitLog(spark, f"{self.root}/state/_current")
+        self.generation, = generations.current().get("rates", [wanted])
+        if self.generation != wanted:
+            for platform in FEEDS:
+                kept, last = self.kept(platform), max([-1, *self._parts(platform)])
+                self._write_base(f"{self.root}/state/{wanted}/{platform}/base={last}", platform, kept, None)
+            self.generation = wanted
+        if generations.current().get("rates") != [wanted]:
+            generations.commit({"rates": [wanted]})
+
+    # ---- stored parts --------------------------------------------------------
+    def _folder(self, platform: str) -> str:
+        return f"{self.root}/state/{self.generation}/{platform}"
+
+    def _parts(self, platform: str, before: int | None = None) -> dict[int, str]:
+        """Folders to merge, by batch id: the latest complete base and the complete batches after it."""
+        done = {}
+        for d in storage.child_dirs(self.spark, self._folder(platform)):
+            kind, _, number = d.partition("=")
+            if storage.committed(self.spark, f"{self._folder(platform)}/{d}/totals"):
+                done[(int(number), kind == "base")] = f"{self._folder(platform)}/{d}"
+        base = max((number for number, is_base in done if is_base), default=None)
+        return {number: path for (number, is_base), path in sorted(done.items())
+                if (number == base if is_base else base is None or number > base) and (before is None or number < before)}
+
+    def _kept(self, platform: str, parts: dict[int, str]) -> DataFrame:
+        """Versions stored in ``parts``, before merging."""
+        schema = FEEDS[platform].schema
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{p}/versions" for p in parts.values()))
 
     def kept(self, platform: str) -> DataFrame:
         """Kept landed rows of one platform (empty before the first batch)."""
         feed = FEEDS[platform]
-        path = self.state_path(platform)
-        if not self._exists(path):
-            return self.spark.createDataFrame([], feed.schema)
-        return self.spark.read.parquet(path).select(*feed.schema.names)
+        return latest_per_key(self._kept(platform, self._parts(platform)), [feed.key], [feed.order])
 
     def events(self) -> DataFrame:
         """Current bronze events of both platforms."""
         return B.bronze_events(B.bronze_feed_a(self.kept(PLATFORM_A)), B.bronze_feed_b(self.kept(PLATFORM_B)))
 
-    def _scratch(self, platform: str, name: str) -> str:
-        return f"{self.root}/scratch/{platform}/{self._run}/{name}"
-
-    def _plan_merge(self, platform: str, landed_batch: DataFrame):
-        """Old and new kept rows of the ids a batch touches, the merged buckets, the bucket list."""
-        feed = FEEDS[platform]
-        key = feed.key
-        self._run = uuid.uuid4().hex[:12]
-        batch = feed.keep(landed_batch.select(*feed.schema.names)).withColumn("_bucket", self._bucket(key))
-        batch_kept = storage.materialize(latest_per_key(batch, [key, "_bucket"], [feed.order]),
-                                         self._scratch(platform, "batch_kept"))
-        touched = [r["_bucket"] for r in batch_kept.select("_bucket").distinct().collect()]
-        path = self.state_path(platform)
-        empty = self.spark.createDataFrame([], feed.schema).withColumn("_bucket", F.lit(0))
-        if self._exists(path) and touched:
-            old_part = self.spark.read.parquet(path).where(F.col("_bucket").isin(touched)).select(*empty.columns)
-        else:
-            old_part = empty
-        keys = batch_kept.select(F.col(key).alias("_k")).distinct()
-        old_touched = storage.materialize(old_part.join(keys, old_part[key].eqNullSafe(keys["_k"]), "left_semi"),
-                                          self._scratch(platform, "old_touched"))
-        merged = storage.materialize(
-            latest_per_key(old_part.unionByName(batch_kept), [key, "_bucket"], [feed.order]),
-            self._scratch(platform, "merged"))
-        new_touched = merged.join(keys, merged[key].eqNullSafe(keys["_k"]), "left_semi")
-        return old_touched.drop("_bucket"), new_touched.drop("_bucket"), merged, touched
-
-    def _write_state(self, platform: str, merged: DataFrame, touched: list) -> None:
-        if touched:
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_bucket").parquet(self.state_path(platform)))
-        storage.remove(self.spark, f"{self.root}/scratch/{platform}/{self._run}")
-
-    def merge(self, platform: str, landed_batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Fold a batch of landed rows into the state; return (old, new) kept rows of touched ids."""
-        old, new, merged, touched = self._plan_merge(platform, landed_batch)
-        self._write_state(platform, merged, touched)
-        return old, new
-
     def _totals(self, kept_rows: DataFrame, platform: str, sign: int) -> DataFrame:
         events = FEEDS[platform].normalise(kept_rows)
         pairs = report_pairs(events, self.rates, rates_checked=self.few_rates)
@@ -170,70 +132,48 @@ class IncrementalBronze:
             (s * F.count_if(dropped)).alias("dropped"))
 
     def totals(self, platform: str) -> DataFrame:
-        """Per-group report totals of one platform.
-
-        The latest committed snapshot (the sum of all deltas up to its batch
-        id) plus the committed deltas of later batches.
-        """
-        parts = []
-        upto = self._snapshot(platform)
-        if upto is not None:
-            parts.append(self.spark.read.parquet(f"{self.snapshots_path(platform)}/upto={upto}").select(*GROUP, *TOTALS))
-        for d in storage.child_dirs(self.spark, self.deltas_path(platform)):
-            batch_path = f"{self.deltas_path(platform)}/{d}"
-            if d.startswith("batch=") and (upto is None or int(d.split("=", 1)[1]) > upto) \
-                    and storage.committed(self.spark, batch_path):
-                parts.append(self.spark.read.parquet(batch_path).select(*GROUP, *TOTALS))
+        """Per-group report totals of one platform."""
+        parts = self._parts(platform)
         if not parts:
-            return self.spark.createDataFrame(
-                [], "report_month timestamp, platform string, subscription_type string, country string, "
-                    f"pairs bigint, acquisitions bigint, renewals bigint, cancellations bigint, terms bigint, "
-                    f"mrr_sum {SUM_TYPE}, dropped bigint")
-        combined = parts[0]
-        for p in parts[1:]:
-            combined = combined.unionByName(p)
-        sums = [F.sum(c).cast(SUM_TYPE if c == "mrr_sum" else "long").alias(c) for c in TOTALS]
-        return combined.groupBy(*GROUP).agg(*sums)
-
-    def compact(self, platform: str, batch_id: int) -> None:
-        """Fold the deltas up to ``batch_id`` into one snapshot, then drop those delta files.
-
-        Readers ignore deltas at or below the newest committed snapshot, so a
-        stop between writing the snapshot and removing the deltas changes
-        nothing; a replayed older batch recomputes a zero delta there.
-        """
-        target = f"{self.snapshots_path(platform)}/upto={batch_id}"
-        previous = self._snapshot(platform)
-        self.totals(platform).coalesce(1).write.mode("overwrite").parquet(target)
-        for d in storage.child_dirs(self.spark, self.deltas_path(platform)):
-            if d.startswith("batch=") and int(d.split("=", 1)[1]) <= batch_id:
-                storage.remove(self.spark, f"{self.deltas_path(platform)}/{d}")
-        if previous is not None and previous < batch_id:
-            storage.remove(self.spark, f"{self.snapshots_path(platform)}/upto={previous}")
+            return self.spark.createDataFrame([], TOTALS_SCHEMA)
+        return _added_up(self.spark.read.schema(TOTALS_SCHEMA).parquet(*(f"{p}/totals" for p in parts.values())))
 
+    # ---- changes -------------------------------------------------------------
     def apply(self, platform: str, landed_batch: DataFrame, batch_id: int) -> int:
-        """Fold one batch into the state and record the report delta it causes.
+        """Add one batch to the state; returns the change in the dropped-event count.
 
-        Safe to repeat after a failure: the delta of ``batch_id`` is computed
-        and committed once, before the state changes; the state merge itself
-        is idempotent. Batch ids must increase, as streaming batch ids do.
-        Returns the change in the dropped-event count.
+        Writes in proportion to the batch. Repeating a batch changes nothing. Batch ids
+        must increase, as streaming batch ids do.
         """
-        delta_path = f"{self.deltas_path(platform)}/batch={batch_id}"
-        if storage.committed(self.spark, delta_path):
-            self.merge(platform, landed_batch)
+        if batch_id <= max(self._parts(platform), default=-1):
             return 0
-        old, new, merged, touched = self._plan_merge(platform, landed_batch)
-        delta = self._totals(old, platform, -1).unionByName(self._totals(new, platform, 1))
-        sums = [F.sum(c).cast(SUM_TYPE if c == "mrr_sum" else "long").alias(c) for c in TOTALS]
-        compact = delta.groupBy(*GROUP).agg(*sums)
-        compact.coalesce(1).write.mode("overwrite").parquet(delta_path)
-        self._write_state(platform, merged, touched)
-        rise = self.spark.read.parquet(delta_path).agg(F.sum("dropped")).first()[0]
-        if len(storage.child_dirs(self.spark, self.deltas_path(platform))) > COMPACT_AFTER:
-            self.compact(platform, batch_id)
+        feed, path = FEEDS[platform], f"{self._folder(platform)}/batch={batch_id}"
+        rows = feed.keep(landed_batch.select(*feed.schema.names))
+        new = storage.materialize(latest_per_key(rows, [feed.key], [feed.order]), f"{path}/versions")
+        ids = bounded_broadcast(new.select(F.col(feed.key).alias("_id")))
+        stored = self._kept(platform, self._parts(platform, batch_id))
+        old = storage.materialize(latest_per_key(stored.join(ids, stored[feed.key].eqNullSafe(ids["_id"]), "left_semi"), [feed.key], [feed.order]),
+                                  f"{path}/replaced")
+        merged = latest_per_key(old.unionByName(new), [feed.key], [feed.order])
+        change = self._totals(old, platform, -1).unionByName(self._totals(merged, platform, 1))
+        written = storage.materialize(_added_up(change).coalesce(1), f"{path}/totals")
+        rise = written.agg(F.sum("dropped")).first()[0]
+        storage.remove(self.spark, f"{path}/replaced")
+        if len(self._parts(platform)) > COMPACT_AFTER:
+            self.compact(platform)
         return int(rise or 0)
 
+    def compact(self, platform: str) -> None:
+        """Fold all batches so far into a new base; the folders it replaces stay, unread."""
+        last = max(self._parts(platform), default=None)
+        if last is not None:
+            self._write_base(f"{self._folder(platform)}/base={last}", platform, self.kept(platform), self.totals(platform))
+
+    def _write_base(self, path: str, platform: str, kept: DataFrame, totals: DataFrame | None) -> None:
+        """A base from kept rows; its totals, written last, make it count."""
+        rows = storage.materialize(kept, f"{path}/versions")
+        storage.materialize(_added_up(self._totals(rows, platform, 1)) if totals is None else totals, f"{path}/totals")
+
     def report(self) -> DataFrame:
         """The monthly report from the maintained totals."""
         t = self.totals(PLATFORM_A).unionByName(self.totals(PLATFORM_B)).where(F.col("pairs") > 0)
@@ -244,3 +184,8 @@ class IncrementalBronze:
     def dropped_count(self) -> DataFrame:
         t = self.totals(PLATFORM_A).unionByName(self.totals(PLATFORM_B))
         return t.agg(F.coalesce(F.sum("dropped"), F.lit(0)).cast("long").alias("dropped_count"))
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast(SUM_TYPE if c == "mrr_sum" else "long").alias(c) for c in TOTALS]
+    return parts.groupBy(*GROUP).agg(*sums)

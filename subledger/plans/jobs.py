@@ -576,6 +576,13 @@ def mrr_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.mrr_movements(lay.events, lay.rates)
 
 
+def mrr_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-month MRR per platform for the next twelve months."""
+    from subledger.plans import forecast
+    lay = layers(spark, tables_dir, label="forecast")
+    return forecast.mrr_forecast(forecast.mrr_series(L.end_of_month_mrr(lay.events, lay.rates), lay.events))
+
+
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each first-payment month's customers still paying N months later."""
     return L.cohort_retention(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "retention").events)
