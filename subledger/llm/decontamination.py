@@ -103,7 +103,7 @@ class PassageIndex:
                 region = data[start:min(last, int(ends[at]))].tobytes()
                 if (hit := align(passage, region, edits)) is not None:
                     begin, end, cost = start + hit[0], start + hit[1], hit[2]
-                    place = i, at, end // max(1, len(passage))
+                    place = i, at, end
                     if place not in found or cost < found[place][3]:
                         found[place] = (i, begin, end, cost, at)
         return _without_overlaps(list(found.values()))

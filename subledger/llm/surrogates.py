@@ -14,11 +14,13 @@ replaced on its own, and the parts are joined again, so other text never changes
   or that were given to another word, are passed over.
 
 The same entity gets the same surrogate in every document. Without the key the
-surrogates cannot be recomputed.
+surrogates can neither be recomputed nor turned back, so it must stay secret:
+``release_key`` takes it from a setting of the session, or draws one for the run.
 """
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +66,18 @@ FAMILY = {
 }
 LETTERS = "ABCDEFGHIJKLMNOP"
 TRIES = 12
+KEY_SETTING = "spark.subledger.surrogateKey"
+
+# Months and days that are also family names: they count as names only right after a title.
+CALENDAR = ("January February March April May June July August September October November December "
+            "Monday Tuesday Wednesday Thursday Friday Saturday Sunday Januar Februar März Mai Juni Juli Oktober Dezember "
+            "Montag Dienstag Mittwoch Donnerstag Freitag Samstag Sonntag")
+AFTER_TITLE = r"(?<=" + NOT_IN_WORD + "(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + r")\.? (?:|[\p{L}'’-]{1,40} |[\p{L}'’-]{1,40} [\p{L}'’-]{1,40} ))"
+
+
+def release_key(spark: SparkSession) -> str:
+    """The secret key of ``spark.subledger.surrogateKey``; unset, a random one, so that no later run repeats the surrogates."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def _hash(key: str, *parts: Column | str) -> Column:
@@ -159,8 +173,8 @@ def _syllables(digest: Column, count: int, script: str = "latin") -> Column:
 def _email(e: Column, key: str) -> Column:
     """An invented mailbox at an invented domain; equal mailboxes and domains stay equal."""
     box, domain = F.substring_index(F.lower(e), "@", 1), F.substring_index(F.lower(e), "@", -1)
-    return F.concat(_syllables(_hash(key, "mailbox", box), 8), F.lit("@"),
-                    _syllables(_hash(key, "domain", domain), 8), F.lit(".example"))
+    return F.concat(_syllables(_hash(key, "mailbox", box), 16), F.lit("@"),
+                    _syllables(_hash(key, "domain", domain), 12), F.lit(".example"))
 
 
 def _in_alphabet(e: Column, key: str, kept: Column) -> Column:
@@ -178,6 +192,19 @@ def _in_alphabet(e: Column, key: str, kept: Column) -> Column:
         F.transform(F.sequence(F.lit(1), F.length(e)), lambda i: at(i, digest)), ""))
 
 
+def _iban(e: Column, key: str) -> Column:
+    """An account in the same country, grouped alike, with the check digits that belong to it."""
+    def value(c: Column) -> Column:
+        return F.when(c.between("0", "9"), c.cast("int")).otherwise(F.ascii(c) - 55)
+
+    def checked(new: Column) -> Column:
+        moved = F.concat(F.replace(F.substr(new, F.lit(5), F.length(new)), F.lit(" ")), F.substr(new, F.lit(1), F.lit(2)), F.lit("00"))
+        rest = F.aggregate(F.split(moved, ""), F.lit(0), lambda a, c: F.when(c == "", a).otherwise(
+            (a * F.when(c.between("0", "9"), 10).otherwise(100) + value(c)) % 97))
+        return F.concat(F.substr(new, F.lit(1), F.lit(2)), _as_digits(98 - rest, F.lit(2)), F.substr(new, F.lit(5), F.length(new)))
+    return _bound(_in_alphabet(e, key, F.lit(2)), checked)
+
+
 def _hex(e: Column, key: str) -> Column:
     """Lower-case hexadecimal digits, as many as in ``e`` and the same for either case of it."""
     return F.substr(_hash(key, "hex", F.lower(e)), F.lit(1), F.length(e))
@@ -190,7 +217,7 @@ def _replace(e: Column, key: str) -> Column:
             .when(is_a("access_key"), _in_alphabet(e, key, F.lit(4)))
             .when(e.rlike("^[0-9a-f]{32,128}$") & ~e.rlike("^[0-9]+$"), _hex(e, key))
             .when(e.rlike("^[0-9A-F]{32,128}$") & ~e.rlike("^[0-9]+$"), F.upper(_hex(e, key)))
-            .when(is_a("iban"), _in_alphabet(e, key, F.lit(2)))
+            .when(is_a("iban"), _iban(e, key))
             .when(is_a("ip"), _ip(e, key))
             .when(is_a("ssn"), _bound(_new_digits(_digits_only(e), key, F.lit("ssn")), lambda d: _refill(e, d)))
             .when(is_a("phone"), _phone(e, key))
@@ -242,7 +269,8 @@ def with_surrogates(documents: DataFrame, key: str, text: str = "text", count_in
     NULL stays NULL and an empty text stays empty; both count 0.
     """
     words, names = F.col("_words"), F.col("_names")
-    any_name = F.concat(F.lit(NOT_IN_WORD + "(?:"), F.array_join(F.map_keys(names), "|"), F.lit(")" + NOT_ON + "|"), F.lit(ENTITY))
+    mentions = F.transform(F.map_keys(names), lambda w: F.when(w.isin(CALENDAR.split()), F.concat(F.lit(AFTER_TITLE), w)).otherwise(w))
+    any_name = F.concat(F.lit(NOT_IN_WORD + "(?:"), F.array_join(mentions, "|"), F.lit(")" + NOT_ON + "|"), F.lit(ENTITY))
     suspect = F.col(f"`{text}`").rlike(r"[0-9]|@|AKIA|ASIA|gh[pousr]_|sk-|xox") | (F.size(names) > 0)
     found = (documents.withColumn("_words", F.when(F.col(f"`{text}`").rlike(PERSON), _name_words(F.col(f"`{text}`"))))
              .withColumn("_names", F.when(F.size(words) > 0, _assign_names(words, F.col(f"`{text}`"), key)))
@@ -266,6 +294,6 @@ def anonymise(documents: DataFrame, key: str) -> DataFrame:
     return replaced.select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
-def anonymised_documents(spark: SparkSession, tables: str, key: str = "corpus-release-key") -> DataFrame:
+def anonymised_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with its personal data and secrets replaced."""
-    return with_surrogates(spark.read.parquet(f"{tables}/documents.parquet"), key)
+    return with_surrogates(spark.read.parquet(f"{tables}/documents.parquet"), release_key(spark))

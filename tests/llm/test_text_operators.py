@@ -80,6 +80,32 @@ def test_surrogate_names_are_not_those_of_others_in_the_text(spark):
     assert row.text.split()[1] not in ["Anna", *others.split(", ")]
 
 
+def test_months_are_names_only_after_a_title(spark):
+    rows = surrogates.with_surrogates(documents(spark, ["Mr May arrived in May. May I? Mr. Tom May and Tom left on Monday."]), "key").collect()
+    words = rows[0].text.split()
+    assert rows[0].text.count("May") == 2 and words[2:7] == ["arrived", "in", "May.", "May", "I?"]
+    assert words[1] == words[9] and words[8] == words[11] != "Tom" and words[-1] == "Monday."
+
+
+def test_account_numbers_keep_valid_check_digits(spark):
+    # Published example account numbers, none of them real.
+    given = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "FR1420041010050500013M02606"]
+    rows = surrogates.with_surrogates(documents(spark, given), "key").orderBy("doc_id").collect()
+    for old, r in zip(given, rows):
+        plain = r.text.replace(" ", "")
+        assert r.text != old and r.text[:2] == old[:2] and [c == " " for c in r.text] == [c == " " for c in old]
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_without_a_set_key_every_run_draws_its_own(spark):
+    assert surrogates.release_key(spark) != surrogates.release_key(spark)
+    spark.conf.set(surrogates.KEY_SETTING, "made up for the test")
+    try:
+        assert surrogates.release_key(spark) == "made up for the test"
+    finally:
+        spark.conf.unset(surrogates.KEY_SETTING)
+
+
 def test_near_duplicates_group_chains_and_copies(spark):
     base = " ".join(WORDS)
     close, closer = base.replace("word5 ", "other "), base.replace("word5 ", "other ").replace("word300 ", "next ")
@@ -189,3 +215,13 @@ def test_classifiers_learn_and_respect_held_out(spark):
     empty = labels.limit(0)
     assert 0 < quality_classifier.score(documents(spark, [None]), quality_classifier.train(rows, empty)).first().score < 1
     assert toxicity.score(documents(spark, [""]), toxicity.train(rows, empty)).first().score < 0.5
+
+
+@pytest.mark.parametrize("shift", range(0, 200, 7))
+def test_edited_copy_right_after_an_exact_one_is_found(shift):
+    passage = " ".join(WORDS[:14])
+    edited = passage[:20] + passage[21:50] + passage[51:80] + passage[81:]
+    data = np.frombuffer(("x" * shift + passage + edited + " end").encode(), dtype=np.uint8)
+    padded = decontamination.FOLD[np.concatenate([data, np.frombuffer(decontamination.GAP, dtype=np.uint8)])]
+    found = decontamination.PassageIndex([(1, passage)]).find(padded, np.array([0]))
+    assert [(f[1], f[3]) for f in found] == [(shift, 0), (shift + len(passage), 3)]
