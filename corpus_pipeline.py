@@ -13,8 +13,6 @@ from subledger.llm import decontamination, near_duplicates, packing, quality_rul
 from subledger.session import new_work_dir
 from subledger.storage import materialize
 
-SURROGATE_KEY = "corpus-release-key"
-
 
 def clean_lines(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Drop lines that are not prose, and documents that are short, repetitive or mostly such lines."""
@@ -33,7 +31,7 @@ def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, tables: s
 
 def replace_personal_data(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Replace personal data and secrets by surrogates."""
-    return surrogates.anonymise(documents, SURROGATE_KEY)
+    return surrogates.anonymise(documents, surrogates.release_key(spark))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
