@@ -10,9 +10,12 @@
    the chosen miss probability. Survivors that are not connected yet are verified
    on their full sets.
 
-A family beyond ``FAMILY_BLOCK`` classes is split over tasks. All blocks share a few
-of its members as pivots, which connect a group of copies in one linear pass; only
-classes that stay outside the family's main component are then compared with all.
+A family beyond ``FAMILY_BLOCK`` classes or ``BLOCK_BYTES`` of text is split over tasks.
+All blocks share a few of its members as pivots, which connect a group of copies in
+one linear pass. Classes that stay outside the family's main component are compared
+with all if they fit one block. Many such classes are documents on a shared template:
+those meet only where they share one of their rarest shingles, which similar sets
+always do, so the template itself brings nobody together.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.llm.batches import use_small_batches
@@ -36,7 +39,9 @@ MOST_HASHES = 256
 BATCH_HASHES = 32
 MISS_PROBABILITY = 1e-4
 FAMILY_BLOCK = 400
+BLOCK_BYTES = 32 << 20
 PIVOTS = 40
+WEIGHT_BITS = 18
 
 
 def band_shape(percent: int) -> tuple[int, int]:
@@ -139,31 +144,104 @@ def _links_within(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.select("unit", "digest", "signature", "text").groupBy("unit").applyInArrow(link, "a binary, b binary")
 
 
+def _n_blocks() -> Column:
+    """Blocks that a group of members needs."""
+    return F.ceil(F.greatest(F.count("*") / FAMILY_BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+
+
+def _upto(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Members of each ``family`` of two or more, with its ``count`` and ``blocks``."""
+    return members.join(members.groupBy("family").agg(F.count("*").alias("count"), _n_blocks().alias("blocks")).where("count > 1"), "family")
+
+
+def _block_links(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links inside the blocks of each family; all blocks of one share its pivots."""
+    pivot = F.pmod(F.xxhash64("digest", F.lit(1)), F.col("count")) < F.least(F.lit(PIVOTS), F.col("count") / 10)
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks"))
+    blocks = F.when((F.col("blocks") > 1) & pivot, _upto(F.col("blocks"))).otherwise(F.array(own))
+    return _links_within(members.withColumn("block", F.explode(blocks)).withColumn("unit", F.struct("family", "block")), words, percent)
+
+
+def _with_roots(members: DataFrame, links: DataFrame) -> DataFrame:
+    roots = component_roots(links).withColumnsRenamed({"node": "digest", "component": "root"})
+    return members.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+
+
+def _shingle_weights(members: DataFrame, words: int) -> np.ndarray:
+    """How often shingles occur in ``members``, summed over the shingles that share their first ``WEIGHT_BITS`` bits."""
+    def count(batches):
+        shingler, weights = Shingler(words), np.zeros(1 << WEIGHT_BITS, dtype=np.int64)
+        for batch in batches:
+            for found in shingler.sets(batch.column("text").to_pylist()):
+                weights += np.bincount(found >> np.uint64(64 - WEIGHT_BITS), minlength=len(weights))
+        used = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["slot", "weight"])
+
+    total = members.select("text").mapInArrow(count, "slot long, weight long").groupBy("slot").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(1 << WEIGHT_BITS, dtype=np.int64)
+    weights[total.column("slot").to_numpy()] = total.column("weight").to_numpy()
+    return weights
+
+
+def rarest(found: np.ndarray, weights: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set: so many that any set similar to it has one of them among its own rarest.
+
+    Two sets at the threshold share at least that percentage of each. Whatever the
+    order of all shingles, the first one shared is thus among the remaining ones and
+    one more. The weights only decide how few sets meet, never whether similar ones do.
+    """
+    order = np.lexsort((found, weights[found >> np.uint64(64 - WEIGHT_BITS)]))
+    return found[order[:len(found) - (percent * len(found) + 99) // 100 + 1]]
+
+
+def _rare_shingle_links(members: DataFrame, links: DataFrame, words: int, percent: int, work: str) -> DataFrame:
+    """Links between ``members`` that share one of their rarest shingles and are not yet connected by ``links``."""
+    weights = _shingle_weights(members, words)
+
+    def choose(texts: pa.Array) -> pa.Array:
+        return pa.array([rarest(found, weights, percent).view(np.int64) for found in Shingler(words).sets(texts.to_pylist())],
+                        pa.list_(pa.int64()))
+
+    def meetings(placed: DataFrame) -> DataFrame:
+        """Shingles at which classes of different components meet."""
+        met = rare.join(placed.select("digest", "root"), "digest")
+        apart = met.groupBy("shingle").agg(F.count("*").alias("classes"), F.min("root").alias("least"), F.max("root").alias("most"))
+        return met.join(apart.where("least <> most").select("shingle", "classes"), "shingle").select("digest", "shingle", "classes")
+
+    rare = materialize(members.select("digest", F.explode(F.arrow_udf(choose, "array<long>")("text")).alias("shingle")), f"{work}/rare")
+    # A group of copies meets at many shingles. Its most common one connects it, which settles most of the others.
+    favourite = meetings(members).groupBy("digest").agg(F.max(F.struct("classes", "shingle")).alias("most"))
+    gathered = _sized(members.drop("family", "count", "blocks").join(favourite.select("digest", F.col("most.shingle").alias("family")), "digest"))
+    links = materialize(links.union(_block_links(gathered, words, percent)), f"{work}/gathered-links")
+    members = _with_roots(members.select("digest", "signature", "text"), links)
+    left = materialize(meetings(members), f"{work}/meetings").join(members, "digest").withColumn("family", F.col("shingle"))
+    sizes = left.groupBy("family").agg(_n_blocks().alias("blocks"))
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks"))
+    cells = F.transform(_upto(F.col("blocks")), lambda other: F.struct(F.least(own, other).alias("row"), F.greatest(own, other).alias("column")))
+    cells = left.join(sizes, "family").withColumn("cell", F.explode(cells)).withColumn("unit", F.struct("family", "cell"))
+    return links.union(_links_within(cells, words, percent))
+
+
 def _family_links(members: DataFrame, words: int, percent: int, work: str) -> DataFrame:
     """Verified links between the classes of each ``family`` that connect all its similar classes."""
-    sizes = members.groupBy("family").count().where("count > 1")
-    members = materialize(members.join(sizes, "family").withColumn("blocks", F.ceil(F.col("count") / FAMILY_BLOCK)), f"{work}/members")
-    chance = F.pmod(F.xxhash64("digest", F.lit(1)), F.col("count"))
-    own = F.pmod(F.xxhash64("digest"), F.col("blocks"))
-    units = F.when((F.col("blocks") > 1) & (chance < PIVOTS), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
-    first = materialize(_links_within(members.withColumn("block", F.explode(units)).withColumn("unit", F.struct("family", "block")),
-                                      words, percent), f"{work}/links")
+    members = materialize(_sized(members), f"{work}/members")
+    links = materialize(_block_links(members, words, percent), f"{work}/links")
     large = members.where("blocks > 1")
     if large.isEmpty():
-        return first
-    roots = component_roots(first).withColumnsRenamed({"node": "digest", "component": "root"})
-    placed = large.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+        return links
+    placed = _with_roots(large, links)
     main = placed.groupBy("family", "root").count().groupBy("family").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     placed = materialize(placed.join(main, "family").withColumn("outside", F.col("root") != F.col("main")), f"{work}/large")
-    rest = placed.where("outside").groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("rest_blocks"))
-    placed = placed.join(rest, "family")
-    row = F.pmod(F.xxhash64("digest"), F.col("rest_blocks"))
-    column = F.pmod(F.xxhash64("digest"), F.col("blocks"))
-    upto = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
-    cells = F.array_distinct(F.concat(F.transform(upto(F.col("rest_blocks")), lambda r: F.struct(r.alias("row"), column.alias("column"))),
-                                      F.when(F.col("outside"), F.transform(upto(F.col("blocks")), lambda c: F.struct(row.alias("row"), c.alias("column"))))
-                                      .otherwise(F.array())))
-    return first.union(_links_within(placed.withColumn("cell", F.explode(cells)).withColumn("unit", F.struct("family", "cell")), words, percent))
+    placed = placed.join(placed.where("outside").groupBy("family").agg(_n_blocks().alias("rest_blocks")), "family")
+    columns = F.when(F.col("outside"), _upto(F.col("blocks"))).otherwise(F.array(F.pmod(F.xxhash64("digest"), F.col("blocks"))))
+    few = placed.where("rest_blocks = 1").withColumn("column", F.explode(columns)).withColumn("unit", F.struct("family", "column"))
+    links = materialize(links.union(_links_within(few, words, percent)), f"{work}/large-links")
+    many = placed.where("rest_blocks > 1")
+    return links if many.isEmpty() else _rare_shingle_links(many, links, words, percent, work)
 
 
 def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
