@@ -217,13 +217,17 @@ def _rare_shingle_links(members: DataFrame, links: DataFrame, words: int, percen
     favourite = meetings(members).groupBy("digest").agg(F.max(F.struct("classes", "shingle")).alias("most"))
     gathered = _sized(members.drop("family", "count", "blocks").join(favourite.select("digest", F.col("most.shingle").alias("family")), "digest"))
     links = materialize(links.union(_block_links(gathered, words, percent)), f"{work}/gathered-links")
-    members = _with_roots(members.select("digest", "signature", "text"), links)
-    left = materialize(meetings(members), f"{work}/meetings").join(members, "digest").withColumn("family", F.col("shingle"))
-    sizes = left.groupBy("family").agg(_n_blocks().alias("blocks"))
+    members = _with_roots(members.select("digest", "family", "signature", "text"), links)
+    left = materialize(meetings(members).join(members.select("digest", "family"), "digest"), f"{work}/meetings")
+    # Where few classes meet at many shingles, comparing them all at once sends fewer rows.
+    plans = left.groupBy("family").agg(F.count("*").alias("rows"), F.countDistinct("digest").alias("distinct"))
+    apart = plans.select("family", (F.col("distinct") * F.ceil(F.col("distinct") / FAMILY_BLOCK) > F.col("rows")).alias("apart"))
+    group = F.struct("family", F.when(F.col("apart"), F.col("shingle")).alias("shingle"))
+    left = left.join(apart, "family").select("digest", group.alias("group")).distinct().join(members.drop("family"), "digest")
     own = F.pmod(F.xxhash64("digest"), F.col("blocks"))
     cells = F.transform(_upto(F.col("blocks")), lambda other: F.struct(F.least(own, other).alias("row"), F.greatest(own, other).alias("column")))
-    cells = left.join(sizes, "family").withColumn("cell", F.explode(cells)).withColumn("unit", F.struct("family", "cell"))
-    return links.union(_links_within(cells, words, percent))
+    cells = left.join(left.groupBy("group").agg(_n_blocks().alias("blocks")), "group").withColumn("cell", F.explode(cells))
+    return links.union(_links_within(cells.withColumn("unit", F.struct("group", "cell")), words, percent))
 
 
 def _family_links(members: DataFrame, words: int, percent: int, work: str) -> DataFrame:
