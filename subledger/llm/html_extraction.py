@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 
 from subledger.llm.batches import use_small_batches
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Quotes count after an equals sign only. What is left open runs to the end of the page, so no position is scanned twice.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+                 r"""((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
@@ -87,6 +90,7 @@ def parse(page: str) -> Node:
     root = Node("body", frozenset(), 0)
     stack: list[tuple[str, Node]] = [("", root)]
     hidden = links = at = 0
+    opened: Counter[str] = Counter()
 
     def add(text: str) -> None:
         if text and not hidden:
@@ -102,6 +106,7 @@ def parse(page: str) -> Node:
         nonlocal hidden, links
         for _ in range(count):
             tag, _node = stack.pop()
+            opened[tag] -= 1
             hidden -= tag in HIDDEN
             links -= tag == "a"
             if tag not in INLINE:
@@ -119,7 +124,7 @@ def parse(page: str) -> Node:
             continue
         tag = match[2].lower()
         if match[1]:
-            for back in range(1, len(stack)):
+            for back in range(1, len(stack)) if opened[tag] else ():
                 if stack[-back][0] == tag:
                     close(back)
                     break
@@ -129,7 +134,7 @@ def parse(page: str) -> Node:
             add("\n" if tag in ("br", "hr") else "")
             continue
         ends = ENDS.get(tag) or ({"p"} if tag in ENDS_PARAGRAPH else set())
-        for back in range(1, len(stack)) if ends else ():
+        for back in range(1, len(stack)) if any(opened[t] for t in ends) else ():
             if stack[-back][0] in ends:
                 close(back)
                 break
@@ -148,6 +153,7 @@ def parse(page: str) -> Node:
                 node.below.append(child)
                 node = child
         stack.append((tag, node))
+        opened[tag] += 1
         hidden += tag in HIDDEN
         links += tag == "a"
     end_head(page[at:].strip())
