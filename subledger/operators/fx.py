@@ -24,9 +24,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def monthly_rates(rates: DataFrame) -> DataFrame:
-    """rate_currency, rate_month, rate_to_eur for every rate row (duplicates of a month kept)."""
+    """rate_currency, rate_date, rate_month, rate_to_eur for every rate row (duplicates of a month kept)."""
     return rates.select(
         F.col("currency").alias("rate_currency"),
+        F.col("date").alias("rate_date"),
         month_bucket(F.col("date")).alias("rate_month"),
         F.col("rate_to_eur"),
     )
@@ -46,7 +47,7 @@ def pair_with_rates(events: DataFrame, rates: DataFrame, fold_case: bool = False
                     rates_checked: bool = False) -> DataFrame:
     """Each event with every rate row of its currency and UTC month, or one NULL-rate pair.
 
-    Adds ``report_month``, ``rate_to_eur`` and ``effective_rate``. Two rate
+    Adds ``report_month``, ``rate_date``, ``rate_to_eur`` and ``effective_rate``. Two rate
     dates in one month pair an event twice, as the report defines. With
     ``fold_case`` both currencies are upper-cased before matching. Pass
     ``rates_checked`` when the caller has already bounded the rate table.

@@ -13,12 +13,13 @@ from subledger.plans.oracle import with_layers
 from subledger.schemas import EVENT_COLUMNS, PLATFORM_A, PLATFORM_B
 
 
-def bronze_feed_a(landed_a: DataFrame) -> DataFrame:
+def bronze_feed_a(landed_a: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Completed platform A events, newest completed version per event_id.
 
     The status filter runs before the dedupe, so a later failed revision never
     hides an earlier completed one. Ties on event time go to the greatest
-    remaining landed columns in schema order.
+    remaining landed columns in schema order. ``also`` names further columns
+    of the kept version to add to the layout.
     """
     completed = landed_a.where(F.upper("processing_status") == F.lit("COMPLETED"))
     kept = latest_per_key(completed, ["event_id"], ["event_timestamp"])
@@ -34,7 +35,7 @@ def bronze_feed_a(landed_a: DataFrame) -> DataFrame:
         "amount", "tax_amount", "discount_code", "affiliate_id", "device_type",
         "app_version", "session_id", "internal_ref",
         F.upper("processing_status").alias("processing_status"),
-        F.lit(PLATFORM_A).alias("platform"),
+        F.lit(PLATFORM_A).alias("platform"), *also,
     )
 
 

@@ -14,14 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from subledger.plans import audit_trail
 from subledger.plans import bronze as B
 from subledger.plans import corrections
 from subledger.plans import dims as D
 from subledger.plans import lifecycle as L
 from subledger.plans import money as M
+from subledger.plans import prices
 from subledger.plans import profiling as P
 from subledger.plans import quality as Q
+from subledger.plans import releases
 from subledger.plans import report as R
+from subledger.plans import retention
 from subledger.plans.lakehouse import (
     BRONZE_A, BRONZE_B, BRONZE_EVENTS, BRONZE_RATES, REPORT_VIEW, Lakehouse, SOURCES,
 )
@@ -309,6 +313,14 @@ def mrr_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.mrr_reconciliation(lay.events, lay.rates)
 
 
+def report_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event and rate that the monthly report counts, with the delivery that brought it."""
+    lay = layers(spark, tables_dir, label="audit-trail")
+    delivered = feed_a.land_feed_a_with_delivery(read_table(spark, tables_dir, PAYLOADS))
+    delivered = storage.materialize(delivered, f"{new_work_dir(spark, 'audit-trail')}/delivered")
+    return audit_trail.report_audit_trail(delivered, lay.landed(SOURCE_B), lay.rates)
+
+
 def _stored(lh: Lakehouse, df: DataFrame, name: str, layer: str = "gold") -> DataFrame:
     """Write ``df`` as table ``name`` of a layer of the lakehouse and read it back."""
     path = f"{lh.root}/{layer}/{name}"
@@ -434,6 +446,11 @@ def event_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.event_revision_history(lay.landed(SOURCE_A), lay.landed(SOURCE_B), lay.bronze_a, lay.bronze_b)
 
 
+def release_failure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts per app version, compared with the release before."""
+    return releases.release_failure_check(layers(spark, tables_dir, (SOURCE_A,), "releases").landed(SOURCE_A))
+
+
 # ---- checks over bronze ----------------------------------------------------
 
 def fx_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -576,6 +593,23 @@ def mrr_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.mrr_movements(lay.events, lay.rates)
 
 
+def fx_effect_on_mrr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly MRR changes of continuing customers, split into exchange rates and their own doing."""
+    lay = layers(spark, tables_dir, label="fx-effect")
+    return retention.fx_effect_on_mrr(lay.events, lay.rates)
+
+
+def net_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the MRR of a year ago that the same customers still bring."""
+    lay = layers(spark, tables_dir, label="net-retention")
+    return retention.net_revenue_retention(lay.events, lay.rates)
+
+
+def suspicious_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose amount does not fit their plan, currency and discount."""
+    return prices.suspicious_payments(layers(spark, tables_dir, (SOURCE_A, SOURCE_B), "prices").events)
+
+
 def mrr_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-of-month MRR per platform for the next twelve months."""
     from subledger.plans import forecast

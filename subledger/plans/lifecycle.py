@@ -54,14 +54,13 @@ def at_month_ends(intervals: DataFrame) -> DataFrame:
             .where((F.col("month_end") > F.col("covered_from")) & (F.col("month_end") < F.col("covered_until"))))
 
 
-def active_at_month_ends(events: DataFrame, rates: DataFrame) -> DataFrame | None:
-    """Each coverage interval once per month end it is active at, with its EUR monthly amount.
+def covered_month_ends(events: DataFrame) -> DataFrame | None:
+    """Each coverage interval once per month end it is active at; None without dated events.
 
     Month ends run from the month after the earliest to the month after the
     latest bronze event month. An interval is active at E when it starts
     before E and ends after E; one interval covers at most 13 month ends, so
-    the expansion is bounded per row. Intervals without a usable rate are
-    left out; ``term`` is NULL for a NULL amount. Returns None without events.
+    the expansion is bounded per row.
     """
     bounds = events.agg(F.min(month_bucket(F.col("event_timestamp"))).alias("lo"),
                         F.max(month_bucket(F.col("event_timestamp"))).alias("hi")).first()
@@ -69,12 +68,26 @@ def active_at_month_ends(events: DataFrame, rates: DataFrame) -> DataFrame | Non
         return None
     first_end = F.lit(bounds["lo"]).cast("timestamp") + F.expr("INTERVAL 1 MONTH")
     last_end = F.lit(bounds["hi"]).cast("timestamp") + F.expr("INTERVAL 1 MONTH")
-    active = (at_month_ends(subscription_coverage_intervals(events, detail=True))
-              .where((F.col("month_end") >= first_end) & (F.col("month_end") <= last_end)))
+    return (at_month_ends(subscription_coverage_intervals(events, detail=True))
+            .where((F.col("month_end") >= first_end) & (F.col("month_end") <= last_end)))
+
+
+def monthly_amount() -> Column:
+    """What an interval brings each month in its own currency: a twelfth of a yearly payment."""
+    return F.when(F.col("renewal_period") == F.lit("yearly"), F.col("amount") / F.lit(12.0)).otherwise(F.col("amount"))
+
+
+def active_at_month_ends(events: DataFrame, rates: DataFrame) -> DataFrame | None:
+    """``covered_month_ends`` with each interval's ``month_rate`` and ``term``, its monthly amount in EUR.
+
+    Intervals without a usable rate are left out; ``term`` is NULL for a NULL
+    amount. Returns None without events.
+    """
+    active = covered_month_ends(events)
+    if active is None:
+        return None
     priced = with_month_rate(active, rates, "covered_from").where(F.col("month_rate").isNotNull())
-    term = F.when(F.col("renewal_period") == F.lit("yearly"), F.col("amount") / F.lit(12.0) * F.col("month_rate")) \
-        .otherwise(F.col("amount") * F.col("month_rate"))
-    return priced.withColumn("term", term).drop("month_rate")
+    return priced.withColumn("term", monthly_amount() * F.col("month_rate"))
 
 
 def end_of_month_mrr(events: DataFrame, rates: DataFrame) -> DataFrame:
