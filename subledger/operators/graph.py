@@ -2,7 +2,8 @@
 
 Each step replaces a node's edges by edges to the smallest node it knows, so
 paths shorten geometrically: a chain of a thousand nodes settles in about ten
-rounds, and there is no round limit. Both steps are a grouped minimum (pre-
+rounds, and there is no round limit. It ends as soon as the edges form stars,
+which often holds from the start. Both steps are a grouped minimum (pre-
 aggregated per task) joined back to the edges, so a node with a third of all
 edges never has to fit one task. Every round's edges are written to the shared
 folder, which keeps the lineage short and lets a lost executor resume there.
@@ -36,6 +37,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(smallest.select("u", "m")).distinct()
 
 
+def _has_paths(edges: DataFrame) -> bool:
+    """True unless every larger end has one edge only and no smaller end is itself a larger one."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.agg(F.coalesce(F.max((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))), F.lit(False))).first()[0]
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` for every node of ``edges`` that is not the smallest of its component.
 
@@ -45,16 +54,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     work = new_work_dir(spark, "components")
-    current = materialize(edges.select("a", "b").where("a <> b").distinct(), f"{work}/edges-0")
-    seen, round_no = None, 0
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        log.info("component round %d: %d edges", round_no, state[0])
-        if tuple(state) == seen or state[0] == 0:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen, round_no = tuple(state), round_no + 1
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") != F.col("b")).alias("links"))
+    current, round_no = materialize(edges.where("links").select("a", "b").distinct(), f"{work}/edges-0"), 0
+    while _has_paths(current):
+        round_no += 1
+        log.info("component round %d", round_no)
         current = materialize(_small_star(_large_star(current)), f"{work}/edges-{round_no}")
         remove(spark, f"{work}/edges-{round_no - 1}")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -27,3 +27,11 @@ def test_shared_attributes(spark):
                                   "node string, attr string")
     found = {(r.node, r.component) for r in connected_components(nodes, edges).collect()}
     assert found == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "e")}
+
+
+def test_links_that_form_stars_need_no_rounds_and_others_settle(spark):
+    def roots(edges):
+        return {r.node: r.component for r in component_roots(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert roots([(1, 5), (5, 1), (7, 1), (3, 9), (4, 4), (None, 2), (2, None)]) == {5: 1, 7: 1, 9: 3}
+    assert roots([(5, 3), (5, 4), (9, 8), (8, 7)]) == {5: 3, 4: 3, 9: 7, 8: 7}
+    assert roots([]) == {}
