@@ -96,3 +96,11 @@ def test_conform_schema(spark):
     assert out.columns == ["date", "currency", "rate_to_eur"]
     with pytest.raises(Exception):
         K.conform_schema(df.drop("currency"), RATES_TEXT).collect()
+
+
+def test_zone_names_are_resolved_once_for_all_rows(spark):
+    rows = [("2025-07-01 12:00:00", "AEST"), ("2025-01-01 12:00:00", "PST"), ("2025-07-01 12:00:00", "GMT")]
+    utc = K.with_utc_times(spark.createDataFrame(rows, "ts string, tz string"), ["ts"])
+    assert [r["ts"] for r in utc.select(F.date_format("ts", "yyyy-MM-dd HH:mm").alias("ts")).collect()] == [
+        "2025-07-01 02:00", "2025-01-01 20:00", "2025-07-01 12:00"]
+    assert "convert_timezone" not in utc._jdf.queryExecution().optimizedPlan().toString()     # looks both zones up for every row
