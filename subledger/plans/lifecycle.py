@@ -109,10 +109,12 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     Every cohort has a row for each month up to the latest event month, also
     when nobody pays any more. Customers who lapse and return count again.
     """
+    customer, work = ["platform", "customer_uuid"], new_work_dir(events.sparkSession, "retention")
+    events = materialize(events.select(*customer, "event_id", "event_timestamp", "event_type", "renewal_period"),
+                         f"{work}/events")      # read several times below, derived once
     latest = events.agg(F.max(month_bucket(F.col("event_timestamp")))).first()[0]
-    customer = ["platform", "customer_uuid"]
     spans = materialize(subscription_coverage_intervals(events).select(*customer, "covered_from", "covered_until"),
-                        f"{new_work_dir(events.sparkSession, 'retention')}/spans")
+                        f"{work}/spans")
     cohorts = spans.groupBy(*customer).agg(month_bucket(F.min("covered_from")).alias("cohort_month"))
     age = F.months_between(F.lit(latest).cast("timestamp"), F.col("cohort_month")).cast("int")
     months = (cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))

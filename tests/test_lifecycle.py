@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from subledger.operators.graph import connected_components
 from subledger.operators.sequence import next_in_sequence
@@ -146,3 +148,19 @@ def test_churn_model_beats_base_rate_on_held_out_customers(spark, medium):
     base_loss = sum(loss(base, r.label) for r in scored) / len(scored)
     assert len(scored) > 100
     assert model_loss <= base_loss
+
+
+@pytest.mark.parametrize("job", [L.cohort_retention])
+def test_events_are_derived_once(spark, job):
+    derived = spark.sparkContext.accumulator(0)
+
+    def counted(event_id):
+        derived.add(1)
+        return event_id
+    kinds = ["SUBSCRIPTION_STARTED", "SUBSCRIPTION_RENEWED", "SUBSCRIPTION_CANCELLED"]
+    rows = [("apfel", f"c{i % 20}", f"e{i}", dt.datetime(2025, 1 + i // 20, 1 + i % 20), kinds[i * 7 % 3], "premium", "monthly")
+            for i in range(120)]
+    events = spark.createDataFrame(rows, "platform string, customer_uuid string, event_id string, event_timestamp timestamp, "
+                                         "event_type string, subscription_type string, renewal_period string")
+    job(events.withColumn("event_id", F.udf(counted, "string").asNondeterministic()("event_id"))).collect()
+    assert derived.value == len(rows)
