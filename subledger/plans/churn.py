@@ -25,6 +25,8 @@ from subledger.session import new_work_dir
 from subledger.storage import materialize
 
 FEATURES = ["platform", "subscription_type", "renewal_period", "event_type", "tenure"]
+# What the examples and their scores need of an event.
+USED = ["platform", "customer_uuid", "event_id", "event_timestamp", "event_type", "subscription_type", "renewal_period"]
 # Candidate L2 penalties of the logistic regression, chosen by cross-validation.
 REGULARIZATION_GRID = (0.01, 0.1, 1.0)
 
@@ -126,7 +128,9 @@ def running_subscriptions(examples: DataFrame, events: DataFrame) -> DataFrame:
 
 def churn_propensity(events: DataFrame) -> DataFrame:
     """Running subscriptions with their probability that the next event is a cancellation."""
-    examples = materialize(payment_examples(events), f"{new_work_dir(events.sparkSession, 'churn')}/examples")
+    work = new_work_dir(events.sparkSession, "churn")
+    events = materialize(events.select(*USED), f"{work}/events")       # read several times below, derived once
+    examples = materialize(payment_examples(events), f"{work}/examples")
     model = fit(examples)
     out = score(running_subscriptions(examples, events), model)
     return out.select("platform", "customer_uuid", "event_id", F.col("event_timestamp").alias("paid_at"),

@@ -12,6 +12,7 @@ from subledger.operators.graph import connected_components
 from subledger.operators.sequence import next_in_sequence
 from subledger.plans import jobs
 from subledger.plans import lifecycle as L
+from subledger.plans.churn import churn_propensity
 from tests.conftest import assert_matches_sql, assert_same_rows
 
 
@@ -150,7 +151,7 @@ def test_churn_model_beats_base_rate_on_held_out_customers(spark, medium):
     assert model_loss <= base_loss
 
 
-@pytest.mark.parametrize("job", [L.cohort_retention])
+@pytest.mark.parametrize("job", [L.cohort_retention, churn_propensity])
 def test_events_are_derived_once(spark, job):
     derived = spark.sparkContext.accumulator(0)
 
