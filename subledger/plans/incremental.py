@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from subledger import storage
 from subledger.functions.canonical import CANCELLED, RENEWED, STARTED, round_money
 from subledger.operators.dedupe import latest_per_key
-from subledger.operators.fx import BROADCAST_ROW_LIMIT, bounded_broadcast
+from subledger.operators.fx import BROADCAST_ROW_LIMIT
 from subledger.plans import bronze as B
 from subledger.plans.report import report_pairs
 from subledger.schemas import (
@@ -52,9 +52,9 @@ class _Feed:
 
 
 FEEDS = {
-    PLATFORM_A: _Feed(PLATFORM_A, "event_id", "event_timestamp", LANDED_FEED_A, B.bronze_feed_a,
+    PLATFORM_A: _Feed(PLATFORM_A, "event_id", "event_timestamp", LANDED_FEED_A, B.canonical_feed_a,
                       lambda df: df.where(F.upper("processing_status") == F.lit("COMPLETED"))),
-    PLATFORM_B: _Feed(PLATFORM_B, "id", "ts", LANDED_FEED_B, B.bronze_feed_b, lambda df: df),
+    PLATFORM_B: _Feed(PLATFORM_B, "id", "ts", LANDED_FEED_B, B.canonical_feed_b, lambda df: df),
 }
 
 
@@ -111,25 +111,27 @@ class IncrementalBronze:
 
     def events(self) -> DataFrame:
         """Current bronze events of both platforms."""
-        return B.bronze_events(B.bronze_feed_a(self.kept(PLATFORM_A)), B.bronze_feed_b(self.kept(PLATFORM_B)))
+        return B.bronze_events(*(feed.normalise(self.kept(platform)) for platform, feed in FEEDS.items()))
 
-    def _totals(self, kept_rows: DataFrame, platform: str, sign: int) -> DataFrame:
-        events = FEEDS[platform].normalise(kept_rows)
+    def _totals(self, kept_rows: DataFrame, platform: str) -> DataFrame:
+        """Report totals of kept rows; those with a negative ``_sign`` are subtracted."""
+        events = FEEDS[platform].normalise(kept_rows, also=("_sign",))
         pairs = report_pairs(events, self.rates, rates_checked=self.few_rates)
         kept = F.col("effective_rate").isNotNull()
-        s = F.lit(sign)
+        term = F.col("mrr_term").cast(SUM_TYPE)
         dropped = (F.col("currency").isNotNull() & (F.col("currency") != F.lit("EUR"))
                    & F.col("rate_to_eur").isNull())
+        count = lambda which: F.coalesce(F.sum(F.when(which, F.col("_sign"))), F.lit(0)).cast("long")
         return pairs.groupBy(F.col("report_month"), "platform", "subscription_type",
                              F.col("country_code").alias("country")).agg(
-            (s * F.count_if(kept)).alias("pairs"),
-            (s * F.count_if(kept & (F.col("event_type") == F.lit(STARTED)))).alias("acquisitions"),
-            (s * F.count_if(kept & (F.col("event_type") == F.lit(RENEWED)))).alias("renewals"),
-            (s * F.count_if(kept & (F.col("event_type") == F.lit(CANCELLED)))).alias("cancellations"),
-            (s * F.count_if(kept & F.col("mrr_term").isNotNull())).alias("terms"),
-            (s * F.coalesce(F.sum(F.when(kept, F.col("mrr_term").cast(SUM_TYPE))), F.lit(0).cast(SUM_TYPE)))
+            count(kept).alias("pairs"),
+            count(kept & (F.col("event_type") == F.lit(STARTED))).alias("acquisitions"),
+            count(kept & (F.col("event_type") == F.lit(RENEWED))).alias("renewals"),
+            count(kept & (F.col("event_type") == F.lit(CANCELLED))).alias("cancellations"),
+            count(kept & F.col("mrr_term").isNotNull()).alias("terms"),
+            F.coalesce(F.sum(F.when(kept, F.when(F.col("_sign") < 0, -term).otherwise(term))), F.lit(0).cast(SUM_TYPE))
             .cast(SUM_TYPE).alias("mrr_sum"),
-            (s * F.count_if(dropped)).alias("dropped"))
+            count(dropped).alias("dropped"))
 
     def totals(self, platform: str) -> DataFrame:
         """Per-group report totals of one platform."""
@@ -150,19 +152,34 @@ class IncrementalBronze:
         feed, path = FEEDS[platform], f"{self._folder(platform)}/batch={batch_id}"
         rows = feed.keep(landed_batch.select(*feed.schema.names))
         new = storage.materialize(latest_per_key(rows, [feed.key], [feed.order]), f"{path}/versions")
-        ids = bounded_broadcast(new.select(F.col(feed.key).alias("_id")))
-        stored = self._kept(platform, self._parts(platform, batch_id))
-        old = storage.materialize(latest_per_key(stored.join(ids, stored[feed.key].eqNullSafe(ids["_id"]), "left_semi"), [feed.key], [feed.order]),
-                                  f"{path}/replaced")
-        merged = latest_per_key(old.unionByName(new), [feed.key], [feed.order])
-        change = self._totals(old, platform, -1).unionByName(self._totals(merged, platform, 1))
-        written = storage.materialize(_added_up(change).coalesce(1), f"{path}/totals")
+        change = self._totals(self._replacements(platform, new, self._parts(platform, batch_id)), platform)
+        written = storage.materialize(change.coalesce(1), f"{path}/totals")
         rise = written.agg(F.sum("dropped")).first()[0]
-        storage.remove(self.spark, f"{path}/replaced")
         if len(self._parts(platform)) > COMPACT_AFTER:
             self.compact(platform)
         return int(rise or 0)
 
+    def _replacements(self, platform: str, new: DataFrame, parts: dict[int, str]) -> DataFrame:
+        """For every id in ``new``, the version kept from now on (``_sign`` 1) and the one kept before, if any (-1).
+
+        One grouping finds both. The stored versions of other ids take part in it
+        only where the ids are too many to broadcast.
+        """
+        feed = FEEDS[platform]
+        versions = new.withColumn("_new", F.lit(True))
+        if parts:
+            stored = self._kept(platform, parts)
+            if new.count() <= BROADCAST_ROW_LIMIT:
+                ids = F.broadcast(new.select(F.col(feed.key).alias("_id")))
+                stored = stored.join(ids, stored[feed.key].eqNullSafe(ids["_id"]), "left_semi")
+            versions = versions.unionByName(stored.withColumn("_new", F.lit(False)))
+        version = F.struct(feed.order, *(c for c in feed.schema.names if c not in (feed.key, feed.order)))
+        both = versions.groupBy(feed.key).agg(
+            F.max(version).alias("after"), F.max(F.when(~F.col("_new"), version)).alias("before"), F.bool_or("_new").alias("_hit"))
+        signed = F.array(*(F.struct(F.col(side).alias("row"), F.lit(sign).alias("_sign")) for side, sign in (("after", 1), ("before", -1))))
+        return (both.where("_hit").select(feed.key, F.explode(signed).alias("side")).where("side.row is not null")
+                .select(feed.key, "side.row.*", "side._sign"))
+
     def compact(self, platform: str) -> None:
         """Fold all batches so far into a new base; the folders it replaces stay, unread."""
         last = max(self._parts(platform), default=None)
@@ -172,7 +189,7 @@ class IncrementalBronze:
     def _write_base(self, path: str, platform: str, kept: DataFrame, totals: DataFrame | None) -> None:
         """A base from kept rows; its totals, written last, make it count."""
         rows = storage.materialize(kept, f"{path}/versions")
-        storage.materialize(_added_up(self._totals(rows, platform, 1)) if totals is None else totals, f"{path}/totals")
+        storage.materialize(self._totals(rows.withColumn("_sign", F.lit(1)), platform) if totals is None else totals, f"{path}/totals")
 
     def report(self) -> DataFrame:
         """The monthly report from the maintained totals."""

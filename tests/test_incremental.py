@@ -65,3 +65,11 @@ def test_new_rates_restate_the_report(spark, tmp_path):
     state.apply("fenster", second, 1)
     assert state.report().first()["mrr_eur"] == 36.0
     assert incremental.IncrementalBronze(spark, str(tmp_path), new).report().first()["mrr_eur"] == 36.0
+
+
+def test_events_are_grouped_once_per_platform(spark, tmp_path):
+    state = incremental.IncrementalBronze(spark, str(tmp_path), spark.createDataFrame([(dt.datetime(2025, 2, 1), "USD", 0.5)], RATES))
+    state.apply("fenster", landed(spark, ("a", 10, "10"), ("b", 10, "10")), 0)
+    state.apply("fenster", landed(spark, ("a", 12, "30")), 1)
+    plan = state.events()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortAggregate") == 4         # before and after one shuffle, for each platform
