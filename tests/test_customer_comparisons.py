@@ -92,6 +92,12 @@ def test_audit_trail_adds_up_to_the_report(spark, small):
     assert trail.where("delivery is null").isEmpty()
 
 
+def test_audit_trail_needs_no_bronze_build(spark, small, monkeypatch):
+    monkeypatch.setattr(jobs, "_STAGED", {})
+    jobs.report_audit_trail(spark, small)
+    assert [staging.lh.has_bronze() for staging in jobs._STAGED.values()] == [False]
+
+
 def test_audit_trail_names_the_first_envelope_of_the_kept_version(spark):
     early, late = dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 2)
     made = [(7, late, "e", 10, "completed", 1.0), (9, early, "e", 10, "completed", 1.0), (8, early, "e", 10, "completed", 1.0),
