@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from subledger.plans import corrections
+from subledger.plans import bronze, corrections
 from subledger.plans.dims import dim_customer
 from subledger.plans.lakehouse import BRONZE_B, BRONZE_EVENTS, Lakehouse
 from subledger.schemas import FEED_B_TEXT, PAYLOADS, RATES_TEXT, SOURCE_A, SOURCE_B, SOURCE_RATES
@@ -131,3 +131,11 @@ def test_failed_load_changes_no_raw_table(spark, lake):
     assert lake.raw(SOURCE_A).count() == 2 * len(before[SOURCE_A])
     lake.load_raw("refresh")
     assert {s: rows(lake.raw(s)) for s in before} == before
+
+
+def test_unified_events_are_stored_without_moving_them_between_tasks(spark, lake, monkeypatch):
+    plans = []
+    monkeypatch.setattr(bronze, "events_storage_order", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    lake.land_all(*frames(spark, X.EXAMPLE_A, X.EXAMPLE_B))
+    report_of(lake)
+    assert len(plans) == 3 and "Union" in plans[-1] and "Repartition" not in plans[-1]
