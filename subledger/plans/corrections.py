@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +38,11 @@ def plain_address(mail: Column) -> Column:
     return F.lower(F.regexp_replace(mail, r"(?U)^\s+|\s+\z", ""))
 
 
+def _person(customer: str, mail: str) -> Column:
+    """Whom a row concerns: its customer, or the address where it names no customer."""
+    return F.coalesce(F.concat(F.lit("customer "), F.col(customer)), F.concat(F.lit("address "), plain_address(F.col(mail))))
+
+
 def erase_customers(lake: Lakehouse, requests: DataFrame) -> DataFrame:
     """Erase the people behind the addresses in ``requests`` (column ``email``) from every stored table.
 
@@ -59,20 +63,28 @@ def erase_customers(lake: Lakehouse, requests: DataFrame) -> DataFrame:
     asked = bounded_broadcast(storage.materialize(asked, f"{work}/requests"))
 
     layouts = {SOURCE_A: PERSONAL, SOURCE_B: PERSONAL_B}
-    stored = {s: [lake.raw(s), *([lake.landed(s)] if storage.committed(spark, lake.landing_path(s)) else [])] for s in layouts}
-    known = {}
-    for source, (customer, mail, *_) in layouts.items():
-        rows = reduce(DataFrame.union, (df.select(customer, plain_address(F.col(mail)).alias("_address")) for df in stored[source]))
-        found = rows.join(asked, "_address", "left_semi").where(F.col(customer).isNotNull()).select(F.col(customer).alias("_customer")).distinct()
-        known[source] = bounded_broadcast(storage.materialize(found, f"{work}/{source}"))
+    built = {SOURCE_A: BRONZE_A, SOURCE_B: BRONZE_B}
+    affected = {}
+    for source, personal in layouts.items():
+        stored = [(lake.raw(source), personal), (lake.bronze(built[source]), PERSONAL)]
+        if storage.committed(spark, lake.landing_path(source)):
+            stored.append((lake.landed(source), personal))
+        rows = reduce(DataFrame.union, (df.select(_person(*cols[:2]).alias("_affected"), plain_address(F.col(cols[1])).alias("_address"))
+                                        for df, cols in stored))
+        found = rows.join(asked, "_address", "left_semi").select("_affected").distinct()
+        affected[source] = bounded_broadcast(storage.materialize(found, f"{work}/{source}"))
 
     def erased(df: DataFrame, source: str, personal: list[str]) -> DataFrame:
-        customer, mail = personal[:2]
-        marked = (df.withColumn("_mail", plain_address(F.col(mail)))
-                  .join(asked.withColumnRenamed("_address", "_asked"), F.col("_mail") == F.col("_asked"), "left")
-                  .join(known[source], F.col(customer) == F.col("_customer"), "left"))
-        affected = reduce(or_, (F.col(c).isNotNull() for c in ("_asked", "_customer")))
-        return marked.select(*(F.when(~affected, F.col(c)).alias(c) if c in personal else F.col(c) for c in df.columns))
+        """Rows of affected people without their ``personal`` columns; one lookup a row, as a person has one name here."""
+        marked = df.withColumn("_who", _person(*personal[:2])).join(affected[source], F.col("_who") == F.col("_affected"), "left")
+        return marked.select(*(F.when(F.col("_affected").isNull(), F.col(c)).alias(c) if c in personal else F.col(c) for c in df.columns))
+
+    def erased_aside(df: DataFrame, source: str, personal: list[str]) -> DataFrame:
+        """The same for quarantined records, whose addresses count although nobody landed them."""
+        marked = (df.withColumn("_mail", plain_address(F.col(personal[1])))
+                  .join(asked.withColumnRenamed("_address", "_asked"), F.col("_mail") == F.col("_asked"), "left"))
+        cleared = marked.select(*(F.when(F.col("_asked").isNull(), F.col(c)).alias(c) if c in personal else F.col(c) for c in df.columns))
+        return erased(cleared, source, personal)
 
     current = {t: lake.bronze(t) for t in (BRONZE_A, BRONZE_B, BRONZE_RATES)}
     report = lake.stored_report()
@@ -92,7 +104,7 @@ def erase_customers(lake: Lakehouse, requests: DataFrame) -> DataFrame:
             if source == SOURCE_A:
                 unreadable = F.arrays_overlap("faulty_fields", F.array(F.lit("body"), F.lit("element")))
                 aside, personal = aside.withColumn("delivered", F.when(~unreadable, F.col("delivered"))), [*personal, "delivered"]
-            lake.replace_quarantine(source, storage.materialize(erased(aside, source, personal), f"{work}/checked_{source}"))
+            lake.replace_quarantine(source, storage.materialize(erased_aside(aside, source, personal), f"{work}/checked_{source}"))
         if storage.committed(spark, lake.landing_path(source)):
             clean = storage.materialize(erased(lake.landed(source), source, layouts[source]), f"{work}/landed_{source}")
             clean.write.mode("overwrite").parquet(lake.landing_path(source))

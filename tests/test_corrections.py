@@ -133,6 +133,19 @@ def test_failed_load_changes_no_raw_table(spark, lake):
     assert {s: rows(lake.raw(s)) for s in before} == before
 
 
+def test_erasure_looks_each_stored_row_up_once(spark, lake, monkeypatch):
+    lake.land_all(*frames(spark, X.EXAMPLE_A, X.EXAMPLE_B))
+    report_of(lake)
+    plans, write = [], lake.write_raw
+
+    def watched(tables, mode):
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in tables.values())
+        write(tables, mode)
+    monkeypatch.setattr(lake, "write_raw", watched)
+    corrections.erase_customers(lake, spark.createDataFrame([("nobody@inbox.test",)], "email string"))     # an address made up for the test
+    assert [p.count("Join ") for p in plans] == [1, 1]
+
+
 def test_unified_events_are_stored_without_moving_them_between_tasks(spark, lake, monkeypatch):
     plans = []
     monkeypatch.setattr(bronze, "events_storage_order", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
