@@ -5,10 +5,10 @@ order (latest time, then the remaining landed columns). That choice is a
 ``max``, which is associative and idempotent, so the newest row over all stored
 batches is exactly that of a full rebuild, in any batch order.
 
-State is only ever added to. A batch writes its own newest rows and the change it
-causes in the report; writing that change is what makes the batch count, so a stop at
-any point leaves the state as it was and the batch is applied again. Readers merge
-the batches. After some batches they are folded into one base, as a new folder.
+State is only ever added to. A batch writes the versions it brings in, those they
+replace and the change this causes in the report; writing that change is what makes the
+batch count, so a stop at any point leaves the state as it was and the batch is applied
+again. Readers merge the batches. After some batches they are folded into one base, as a new folder.
 
 The state stores the *landed* form of each row (normalisation is a pure projection
 applied on read). The report is maintained as additive per-group totals: for every id
@@ -22,6 +22,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from subledger import storage
 from subledger.functions.canonical import CANCELLED, RENEWED, STARTED, round_money
@@ -41,6 +42,8 @@ TOTALS = ["pairs", "acquisitions", "renewals", "cancellations", "terms", "mrr_su
 SUM_TYPE = "decimal(38,12)"
 TOTALS_SCHEMA = ("report_month timestamp, platform string, subscription_type string, country string, pairs bigint, acquisitions bigint, "
                  f"renewals bigint, cancellations bigint, terms bigint, mrr_sum {SUM_TYPE}, dropped bigint")
+# Marks stored versions that a batch brought in (1, or NULL in a base) and those it replaced (-1).
+SIGN = StructField("_sign", IntegerType())
 # Number of batches that triggers folding them into a base.
 COMPACT_AFTER = 16
 
@@ -86,7 +89,7 @@ class IncrementalBronze:
     def _folder(self, platform: str) -> str:
         return f"{self.root}/state/{self.generation}/{platform}"
 
-    def _parts(self, platform: str, before: int | None = None) -> dict[int, str]:
+    def _parts(self, platform: str) -> dict[int, str]:
         """Folders to merge, by batch id: the latest complete base and the complete batches after it."""
         done = {}
         for d in storage.child_dirs(self.spark, self._folder(platform)):
@@ -95,14 +98,15 @@ class IncrementalBronze:
                 done[(int(number), kind == "base")] = f"{self._folder(platform)}/{d}"
         base = max((number for number, is_base in done if is_base), default=None)
         return {number: path for (number, is_base), path in sorted(done.items())
-                if (number == base if is_base else base is None or number > base) and (before is None or number < before)}
+                if (number == base if is_base else base is None or number > base)}
 
     def _kept(self, platform: str, parts: dict[int, str]) -> DataFrame:
-        """Versions stored in ``parts``, before merging."""
+        """Versions stored in ``parts``, before merging, without those noted as replaced."""
         schema = FEEDS[platform].schema
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{p}/versions" for p in parts.values()))
+        stored = self.spark.read.schema(StructType([*schema, SIGN])).parquet(*(f"{p}/versions" for p in parts.values()))
+        return stored.where(F.col("_sign").isNull() | (F.col("_sign") > 0)).drop("_sign")
 
     def kept(self, platform: str) -> DataFrame:
         """Kept landed rows of one platform (empty before the first batch)."""
@@ -144,40 +148,42 @@ class IncrementalBronze:
     def apply(self, platform: str, landed_batch: DataFrame, batch_id: int) -> int:
         """Add one batch to the state; returns the change in the dropped-event count.
 
-        Writes in proportion to the batch. Repeating a batch changes nothing. Batch ids
-        must increase, as streaming batch ids do.
+        Writes in proportion to the batch, which is read more than once and so should be
+        stored. Repeating a batch changes nothing. Batch ids must increase, as streaming
+        batch ids do.
         """
         if batch_id <= max(self._parts(platform), default=-1):
             return 0
         feed, path = FEEDS[platform], f"{self._folder(platform)}/batch={batch_id}"
         rows = feed.keep(landed_batch.select(*feed.schema.names))
-        new = storage.materialize(latest_per_key(rows, [feed.key], [feed.order]), f"{path}/versions")
-        change = self._totals(self._replacements(platform, new, self._parts(platform, batch_id)), platform)
+        changes = storage.materialize(self._replacements(platform, rows, self._parts(platform)), f"{path}/versions")
+        change = self._totals(changes, platform)
         written = storage.materialize(change.coalesce(1), f"{path}/totals")
         rise = written.agg(F.sum("dropped")).first()[0]
         if len(self._parts(platform)) > COMPACT_AFTER:
             self.compact(platform)
         return int(rise or 0)
 
-    def _replacements(self, platform: str, new: DataFrame, parts: dict[int, str]) -> DataFrame:
-        """For every id in ``new``, the version kept from now on (``_sign`` 1) and the one kept before, if any (-1).
+    def _replacements(self, platform: str, rows: DataFrame, parts: dict[int, str]) -> DataFrame:
+        """The versions that ``rows`` bring in (``_sign`` 1) and the stored ones they replace (-1).
 
         One grouping finds both. The stored versions of other ids take part in it
-        only where the ids are too many to broadcast.
+        only where the rows are too many to broadcast their ids.
         """
         feed = FEEDS[platform]
-        versions = new.withColumn("_new", F.lit(True))
-        if parts:
-            stored = self._kept(platform, parts)
-            if new.count() <= BROADCAST_ROW_LIMIT:
-                ids = F.broadcast(new.select(F.col(feed.key).alias("_id")))
-                stored = stored.join(ids, stored[feed.key].eqNullSafe(ids["_id"]), "left_semi")
-            versions = versions.unionByName(stored.withColumn("_new", F.lit(False)))
+        if not parts:
+            return latest_per_key(rows, [feed.key], [feed.order]).withColumn("_sign", F.lit(1))
+        stored = self._kept(platform, parts)
+        if rows.count() <= BROADCAST_ROW_LIMIT:
+            ids = F.broadcast(rows.select(F.col(feed.key).alias("_id")))
+            stored = stored.join(ids, stored[feed.key].eqNullSafe(ids["_id"]), "left_semi")
+        versions = rows.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
         version = F.struct(feed.order, *(c for c in feed.schema.names if c not in (feed.key, feed.order)))
-        both = versions.groupBy(feed.key).agg(
-            F.max(version).alias("after"), F.max(F.when(~F.col("_new"), version)).alias("before"), F.bool_or("_new").alias("_hit"))
+        newest = versions.groupBy(feed.key).agg(
+            F.max(F.when(F.col("_new"), version)).alias("after"), F.max(F.when(~F.col("_new"), version)).alias("before"))
         signed = F.array(*(F.struct(F.col(side).alias("row"), F.lit(sign).alias("_sign")) for side, sign in (("after", 1), ("before", -1))))
-        return (both.where("_hit").select(feed.key, F.explode(signed).alias("side")).where("side.row is not null")
+        return (newest.where(F.col("after").isNotNull() & (F.col("before").isNull() | (F.col("after") > F.col("before"))))
+                .select(feed.key, F.explode(signed).alias("side")).where("side.row is not null")
                 .select(feed.key, "side.row.*", "side._sign"))
 
     def compact(self, platform: str) -> None:

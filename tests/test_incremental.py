@@ -73,3 +73,13 @@ def test_events_are_grouped_once_per_platform(spark, tmp_path):
     state.apply("fenster", landed(spark, ("a", 12, "30")), 1)
     plan = state.events()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortAggregate") == 4         # before and after one shuffle, for each platform
+
+
+def test_a_batch_moves_its_events_between_tasks_once(spark, tmp_path):
+    state = incremental.IncrementalBronze(spark, str(tmp_path), spark.createDataFrame([(dt.datetime(2025, 2, 1), "USD", 0.5)], RATES))
+    state.apply("fenster", landed(spark, ("a", 10, "10"), ("b", 10, "10"), ("c", 10, "10")), 0)
+    state.apply("fenster", landed(spark, ("a", 12, "30"), ("a", 11, "20"), ("b", 9, "99"), ("d", 9, "5")), 1)
+    stored = spark.read.parquet(f"{state._parts('fenster')[1]}/versions")
+    # Older copies change nothing and are not stored; what a batch replaces is, so that the report needs no second grouping.
+    assert sorted((r.id, r.price, r._sign) for r in stored.collect()) == [("a", 10.0, -1), ("a", 30.0, 1), ("d", 5.0, 1)]
+    assert sorted((r.event_id, r.amount) for r in state.events().collect()) == [("a", 30.0), ("b", 10.0), ("c", 10.0), ("d", 5.0)]
